@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,11 +34,18 @@ def build_session(master: str | None = None, app_name: str = "casewatch", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that must cut lineage or keep state write there, so the folder must
-    be visible to every executor.  It is never guessed: unset is an error."""
+    Jobs that must cut lineage or keep state write there, so on a cluster the
+    folder must be visible to every executor and must be configured.  Only a
+    local-mode session (one machine) without the setting gets a fresh
+    temporary folder of its own."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    root = tempfile.mkdtemp(prefix="casewatch-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 
