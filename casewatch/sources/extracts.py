@@ -39,15 +39,24 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFra
         .option("recursiveFileLookup", "false")
         .text(folder)
     )
-    return number_lines(text)
+    return number_lines(tag_text(text))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Attach file name and 1-based line number to a text-source DataFrame and
-    decode its bytes as Latin-1."""
-    t = text.select(
+def tag_text(text: DataFrame) -> DataFrame:
+    """Text-source rows with their file name and split offset (works on
+    streaming sources too)."""
+    return text.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
+        "value",
+    )
+
+
+def number_lines(tagged: DataFrame) -> DataFrame:
+    """1-based line numbers for tagged text rows, bytes decoded as Latin-1."""
+    t = tagged.select(
+        "file_name",
+        "_block",
         F.monotonically_increasing_id().alias("_rid"),
         F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
     )
@@ -131,11 +140,16 @@ def scan_extract_folder(
     kept and over-long lines skipped."""
     lines = read_lines(spark, folder, glob)
     headers = file_headers(lines)
+    check_headers(headers, required)
+    return scan_lines(lines, headers, columns)
+
+
+def check_headers(headers: dict[str, list[str]], required: tuple[str, ...] = (ID_COLUMN,)) -> None:
+    """Raise ``ValueError`` naming the first file (by name) lacking a required column."""
     for name in sorted(headers):
         missing = [c for c in required if c not in headers[name]]
         if missing:
             raise ValueError(f"extract file {name} has no {', '.join(missing)} column")
-    return scan_lines(lines, headers, columns)
 
 
 def scan_lines(lines: DataFrame, headers: dict[str, list[str]], columns: tuple[str, ...] = RAW_FIELDS) -> ExtractScan:
