@@ -43,30 +43,53 @@ ORDER_COLUMNS: tuple[str, ...] = ("src_file", "src_line")
 VALUE_COLUMNS: tuple[str, ...] = CASE_COLUMNS[1:]
 
 
-def case_columns(raw: DataFrame | None = None) -> dict[str, Column]:
-    """Column spec of the case table: target name -> expression over raw text fields.
+# Raw field behind each case column.
+SOURCE_FIELDS: dict[str, str] = {
+    "case_id": "NU_NOTIFIC",
+    "notified_on": "DT_NOTIFIC",
+    "sex": "CS_SEXO",
+    "outcome": "EVOLUCAO",
+    "classification": "CLASSI_FIN",
+    "icu": "UTI",
+    "covid_vaccinated": "VACINA_COV",
+    "flu_vaccinated": "VACINA",
+    "state": "SG_UF",
+}
+# Case columns decoded from a short code through a code book.
+CODED = ("sex", "outcome", "classification", "icu", "covid_vaccinated", "flu_vaccinated")
+
+
+def _field(raw: DataFrame | None, name: str) -> Column:
+    if raw is not None and name not in raw.columns:
+        return F.lit(None).cast("string")
+    return F.col(name)
+
+
+def decoders(source: dict[str, Column]) -> dict[str, Column]:
+    """Code-book decoding of the coded case columns from their raw text.
 
     Missing codes take their default before decoding (sex I, classification 4,
-    others 9); unknown codes decode to NULL.  A raw field absent from ``raw``
-    (e.g. the COVID vaccine field of older extracts) is read as NULL."""
-
-    present = set(raw.columns) if raw is not None else None
+    others 9); unknown codes decode to NULL."""
+    return {
+        "sex": decode_text_code(source["sex"], SEX_LABELS, default="I"),
+        "outcome": decode_number_code(source["outcome"], OUTCOME_LABELS, default=9),
+        "classification": decode_number_code(source["classification"], CLASSIFICATION_LABELS, default=4),
+        "icu": decode_number_code(source["icu"], YES_NO_LABELS, default=9),
+        "covid_vaccinated": decode_number_code(source["covid_vaccinated"], YES_NO_LABELS, default=9),
+        "flu_vaccinated": decode_number_code(source["flu_vaccinated"], YES_NO_LABELS, default=9),
+    }
 
-    def field(name: str) -> Column:
-        if present is not None and name not in present:
-            return F.lit(None).cast("string")
-        return F.col(name)
 
+def case_columns(raw: DataFrame | None = None) -> dict[str, Column]:
+    """Column spec of the case table: target name -> expression over raw text
+    fields.  A raw field absent from ``raw`` (e.g. the COVID vaccine field of
+    older extracts) is read as NULL."""
+    source = {name: _field(raw, f) for name, f in SOURCE_FIELDS.items()}
     return {
-        "case_id": parse_whole_number(field("NU_NOTIFIC")),
-        "notified_on": parse_date(field("DT_NOTIFIC")),
-        "sex": decode_text_code(field("CS_SEXO"), SEX_LABELS, default="I"),
-        "outcome": decode_number_code(field("EVOLUCAO"), OUTCOME_LABELS, default=9),
-        "classification": decode_number_code(field("CLASSI_FIN"), CLASSIFICATION_LABELS, default=4),
-        "icu": decode_number_code(field("UTI"), YES_NO_LABELS, default=9),
-        "covid_vaccinated": decode_number_code(field("VACINA_COV"), YES_NO_LABELS, default=9),
-        "flu_vaccinated": decode_number_code(field("VACINA"), YES_NO_LABELS, default=9),
-        "state": null_rule(field("SG_UF")),
+        "case_id": parse_whole_number(source["case_id"]),
+        "notified_on": parse_date(source["notified_on"]),
+        **decoders(source),
+        "state": null_rule(source["state"]),
     }
 
 
@@ -95,11 +118,36 @@ def first_per_key(df: DataFrame, key: str = "case_id", order: tuple[str, ...] =
 def clean_raw_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, decoded case rows, one per valid notification id, the first received.
 
-    ``keep`` names extra raw columns to carry from the kept row."""
+    ``keep`` names extra raw columns to carry from the kept row.  The id and
+    date are parsed before the de-duplication shuffle (they are needed for it,
+    and a date is smaller than its text); the codes cross the shuffle as their
+    short raw text and are decoded to labels only for the surviving rows."""
     extra = tuple(c for c in keep if c not in ORDER_COLUMNS)
-    rows = valid_rows(raw, ORDER_COLUMNS + extra)
-    firsts = first_per_key(rows)
-    return firsts.select(*CASE_COLUMNS, *extra)
+    prepared = prepare_rows(raw, extra).where(F.col("case_id").isNotNull())
+    return decode_prepared(first_per_key(prepared), extra)
+
+
+def prepare_rows(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Provenance, parsed id and date, raw code text and state: the compact
+    form rows take through shuffles and staging before decoding."""
+    source = {name: _field(raw, f) for name, f in SOURCE_FIELDS.items()}
+    return raw.select(
+        *ORDER_COLUMNS,
+        parse_whole_number(source["case_id"]).alias("case_id"),
+        parse_date(source["notified_on"]).alias("notified_on"),
+        *[source[c].alias(f"_raw_{c}") for c in CODED],
+        null_rule(source["state"]).alias("state"),
+        *extra,
+    )
+
+
+def decode_prepared(prepared: DataFrame, extra: tuple[str, ...] = (), keep_order: bool = False) -> DataFrame:
+    """Case columns from prepared rows (codes decoded to labels)."""
+    decoded = decoders({c: F.col(f"_raw_{c}") for c in CODED})
+    order = ORDER_COLUMNS if keep_order else ()
+    return prepared.select(
+        *order, "case_id", "notified_on", *[decoded[c].alias(c) for c in CODED], "state", *extra
+    )
 
 
 def dedupe_first(raw: DataFrame) -> DataFrame:

@@ -22,7 +22,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.operators.cleaning import CASE_COLUMNS, CASE_SCHEMA, ORDER_COLUMNS, clean_columns, first_per_key
+from casewatch.operators.cleaning import (
+    CASE_COLUMNS,
+    CASE_SCHEMA,
+    ORDER_COLUMNS,
+    decode_prepared,
+    first_per_key,
+    prepare_rows,
+)
 
 LOAD_COLUMN = "load"
 
@@ -90,24 +97,26 @@ class LoadResult:
 
 
 def stage_rows(raw: DataFrame, stage_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Clean every raw row once and write it, split by id validity, in a single
-    pass over the input: valid rows as typed case rows with provenance, the
-    others with all their raw fields (the quarantine).  Later steps read this
-    columnar copy instead of re-parsing the input, and its lineage is cut."""
+    """Prepare every raw row once and write it, split by id validity, in a
+    single pass over the input: valid rows in compact form (parsed id and date,
+    raw code text, provenance), the others with all their raw fields (the
+    quarantine).  Later steps read this columnar copy instead of re-parsing
+    the input, and its lineage is cut here."""
     raw_fields = [c for c in raw.columns if c not in ORDER_COLUMNS]
-    cleaned = clean_columns(raw, ORDER_COLUMNS + tuple(raw_fields))
-    case_cols = [c for c in CASE_COLUMNS]
-    out = cleaned.select(
-        *ORDER_COLUMNS,
-        *case_cols,
-        *[F.when(F.col("case_id").isNull(), F.col(c)).alias(c) for c in raw_fields],
+    prepared = prepare_rows(raw, tuple(raw_fields))
+    compact = [c for c in prepare_rows(raw).columns]
+    out = prepared.select(
+        *compact,
+        *[F.when(F.col("case_id").isNull(), F.col(c)).alias(f"_src_{c}") for c in raw_fields],
         F.when(F.col("case_id").isNotNull(), "valid").otherwise("rejected").alias("part"),
     )
     out.write.mode("overwrite").partitionBy("part").parquet(stage_dir)
     # An explicit schema keeps ``part`` as text and reads an empty input back as empty.
     staged = raw.sparkSession.read.schema(out.schema).parquet(stage_dir)
-    valid = staged.where(F.col("part") == "valid").select(*ORDER_COLUMNS, *case_cols)
-    rejected = staged.where(F.col("part") == "rejected").select(*ORDER_COLUMNS, *raw_fields)
+    valid = staged.where(F.col("part") == "valid").select(*compact)
+    rejected = staged.where(F.col("part") == "rejected").select(
+        *ORDER_COLUMNS, *[F.col(f"_src_{c}").alias(c) for c in raw_fields]
+    )
     return valid, rejected
 
 
@@ -121,7 +130,7 @@ def load_raw_rows(
     table.create()
     work = os.path.join(work_dir, load_id)
     valid, rejected = stage_rows(raw, os.path.join(work, "staged"))
-    firsts = first_per_key(valid)
+    firsts = decode_prepared(first_per_key(valid), keep_order=True)
     fresh = new_cases(firsts, table.read(exclude_load=load_id))
     fresh.write.mode("overwrite").parquet(os.path.join(work, "inserted"))
     inserted = raw.sparkSession.read.schema(fresh.schema).parquet(os.path.join(work, "inserted"))
