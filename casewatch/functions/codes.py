@@ -45,11 +45,14 @@ def decode_number_code(c: str | Column, labels: dict[int, str], default: int | N
     code = null_rule(c)
     if default is not None:
         code = F.coalesce(code, F.lit(str(default)))
+    # Fast path: codes written canonically ('1', '2', ...) decode by a literal
+    # map lookup; other spellings ('2.0', '02') take the numeric rule.
+    canonical = F.create_map(*[x for key, label in labels.items() for x in (F.lit(str(key)), F.lit(label))])
     value = parse_number(code)
-    out = None
+    by_value = None
     for key, label in labels.items():
-        out = F.when(value == key, label) if out is None else out.when(value == key, label)
-    return out
+        by_value = F.when(value == key, label) if by_value is None else by_value.when(value == key, label)
+    return F.coalesce(F.try_element_at(canonical, code), by_value)
 
 
 def code_equals(c: str | Column, number: int) -> Column:

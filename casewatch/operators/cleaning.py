@@ -204,19 +204,28 @@ def quarantine_rows(raw: DataFrame, keep_raw_fields: bool = False) -> DataFrame:
 def ignored_corrections(raw: DataFrame) -> DataFrame:
     """Later rows of an id whose cleaned values differ from the kept first row.
 
-    ``changed`` lists the differing columns in table order (two NULLs are equal)."""
-    rows = valid_rows(raw)
-    firsts = first_per_key(rows).select(
+    ``changed`` lists the differing columns in table order (two NULLs are
+    equal).  Both sides travel through the shuffles in compact form and are
+    decoded after the join; the join with one kept row per id lets adaptive
+    execution split a hot id's rows across tasks."""
+    prepared = prepare_rows(raw).where(F.col("case_id").isNotNull())
+    compact = [c for c in prepared.columns if c not in ORDER_COLUMNS and c != "case_id"]
+    firsts = first_per_key(prepared).select(
         "case_id",
         F.col("src_file").alias("kept_src_file"),
         F.col("src_line").alias("kept_src_line"),
-        *[F.col(c).alias(f"_kept_{c}") for c in VALUE_COLUMNS],
+        *[F.col(c).alias(f"_kept{c}") for c in compact],
     )
-    joined = rows.join(firsts, "case_id").where(
+    joined = prepared.join(firsts, "case_id").where(
         (F.col("src_file") != F.col("kept_src_file")) | (F.col("src_line") != F.col("kept_src_line"))
     )
+    mine = decoders({c: F.col(f"_raw_{c}") for c in CODED})
+    kept = decoders({c: F.col(f"_kept_raw_{c}") for c in CODED})
+    pairs = {c: (mine[c], kept[c]) for c in CODED}
+    pairs["notified_on"] = (F.col("notified_on"), F.col("_keptnotified_on"))
+    pairs["state"] = (F.col("state"), F.col("_keptstate"))
     changed = F.filter(
-        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_kept_{c}")), F.lit(c)) for c in VALUE_COLUMNS]),
+        F.array(*[F.when(~pairs[c][0].eqNullSafe(pairs[c][1]), F.lit(c)) for c in VALUE_COLUMNS]),
         lambda x: x.isNotNull(),
     )
     return (
