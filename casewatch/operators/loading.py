@@ -32,6 +32,7 @@ from casewatch.operators.cleaning import (
 )
 
 LOAD_COLUMN = "load"
+PROVENANCE_SCHEMA = "src_file STRING, src_line BIGINT"
 
 
 def new_load_id() -> str:
@@ -57,7 +58,7 @@ class CaseTable:
     def create(self) -> "CaseTable":
         """Create the table with its fixed schema if it is absent."""
         if not self.exists():
-            empty = self.spark.createDataFrame([], CASE_SCHEMA)
+            empty = self.spark.createDataFrame([], f"{CASE_SCHEMA}, {PROVENANCE_SCHEMA}")
             empty.write.mode("ignore").parquet(self._load_path("L0"))
         return self
 
@@ -72,13 +73,20 @@ class CaseTable:
             df = self.spark.read.parquet(path).select(*CASE_COLUMNS).unionByName(df)
         return df
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """Rows appended by one load."""
-        return self.spark.read.schema(CASE_SCHEMA).parquet(self._load_path(load_id))
+    def read_load(self, load_id: str, provenance: bool = False) -> DataFrame:
+        """Rows appended by one load (with ``src_file``/``src_line`` on request)."""
+        df = self.spark.read.schema(f"{CASE_SCHEMA}, {PROVENANCE_SCHEMA}").parquet(self._load_path(load_id))
+        return df if provenance else df.select(*CASE_COLUMNS)
 
     def write_load(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Write ``rows`` as the load's sub-folder, replacing a previous attempt."""
-        rows.select(*CASE_COLUMNS).write.mode("overwrite").parquet(self._load_path(load_id))
+        """Write ``rows`` as the load's sub-folder, replacing a previous attempt.
+
+        Each stored row keeps the file and line it came from when known."""
+        prov = [
+            (F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c)
+            for c, t in (("src_file", "string"), ("src_line", "bigint"))
+        ]
+        rows.select(*CASE_COLUMNS, *prov).write.mode("overwrite").parquet(self._load_path(load_id))
         return self.read_load(load_id)
 
 
@@ -132,10 +140,8 @@ def load_raw_rows(
     valid, rejected = stage_rows(raw, os.path.join(work, "staged"))
     firsts = decode_prepared(first_per_key(valid), keep_order=True)
     fresh = new_cases(firsts, table.read(exclude_load=load_id))
-    fresh.write.mode("overwrite").parquet(os.path.join(work, "inserted"))
-    inserted = raw.sparkSession.read.schema(fresh.schema).parquet(os.path.join(work, "inserted"))
-    appended = table.write_load(inserted, load_id)
-    audit = load_audit(valid, rejected, inserted, file_col)
+    appended = table.write_load(fresh, load_id)
+    audit = load_audit(valid, rejected, table.read_load(load_id, provenance=True), file_col)
     return LoadResult(load_id, appended, audit, rejected)
 
 

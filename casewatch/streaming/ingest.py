@@ -8,6 +8,7 @@ first row per id, anti-join on the table as it stands, append), then writes,
 all keyed by the batch id:
 
 * ``<state>/audit/batch=<id>``   per-file rows read, distinct valid ids, rows inserted
+* ``<state>/quarantine/batch=<id>`` rows without a valid id, with all their raw fields
 * ``<state>/daily/batch=<id>``   per-date case, death, ICU and vaccine counts of the rows appended
 * ``<state>/metrics/batch=<id>`` headline metrics of the whole table after the batch
 
@@ -88,6 +89,7 @@ class ExtractStream:
                 *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("raw_rows", "valid_ids", "inserted")],
             )
             audit.write.mode("overwrite").parquet(self._path("audit", f"batch={batch_id}"))
+            result.quarantine.write.mode("overwrite").parquet(self._path("quarantine", f"batch={batch_id}"))
             daily_summary(result.appended).write.mode("overwrite").parquet(self._path("daily", f"batch={batch_id}"))
             metrics = headline_from_summary(self.summary(upto=batch_id))
             metrics.write.mode("overwrite").parquet(self._path("metrics", f"batch={batch_id}"))
