@@ -380,3 +380,24 @@ SELECT g.growth_percent,
   {{'deaths': deaths, 'total': total}} AS counts
 FROM g, t
 """
+
+
+def week_start(date_col: str) -> F.Column:
+    """Sunday that starts the date's epidemiological week (Sunday to Saturday)."""
+    return F.date_sub(F.col(date_col), F.dayofweek(date_col) - 1)
+
+
+def weekly_cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per epidemiological week (starting Sunday) and state as stored,
+    the unit of surveillance bulletins; undated cases are left out and an
+    unknown state is a group of its own."""
+    df = cases(spark, data_dir).where(F.col("notified_on").isNotNull())
+    return df.groupBy(week_start("notified_on").alias("week_start"), "state").agg(
+        F.count(F.lit(1)).alias("cases")
+    )
+
+
+WEEKLY_CASES_BY_STATE_SQL = """
+SELECT (notified_on - dayofweek(notified_on)::INTEGER)::DATE AS week_start, state, count(*)::BIGINT AS cases
+FROM stored_cases WHERE notified_on IS NOT NULL GROUP BY ALL
+"""

@@ -434,3 +434,95 @@ def _profile_sql() -> str:
 
 
 COLUMN_PROFILE_SQL = _profile_sql()
+
+
+# ---------------------------------------------------------------- reporting delay and age
+
+
+def onset_to_notification_delay(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per month of notification, over cleaned cases (first row per id) with
+    both dates: how many, and the mean, approximate median, approximate 90th
+    percentile and largest delay in days from symptom onset to notification.
+    The delay distribution tells how far back late notifications revise
+    recent counts."""
+    firsts = C.clean_raw_rows(raw(spark, data_dir), keep=("DT_SIN_PRI",))
+    d = firsts.select(
+        month_start("notified_on").alias("month"),
+        days_between("notified_on", parse_date("DT_SIN_PRI")).alias("delay"),
+    ).where(F.col("delay").isNotNull())
+    q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
+    return d.groupBy("month").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.avg("delay").alias("mean_delay_days"),
+        q.alias("_q"),
+        F.max("delay").cast("int").alias("max_delay_days"),
+    ).select(
+        "month",
+        "cases",
+        "mean_delay_days",
+        F.col("_q")[0].cast("int").alias("p50_delay_days"),
+        F.col("_q")[1].cast("int").alias("p90_delay_days"),
+        "max_delay_days",
+    )
+
+
+ONSET_TO_NOTIFICATION_DELAY_COUNTS_SQL = f"""
+SELECT date_trunc('month', notified_on)::DATE AS month, count(*)::BIGINT AS cases,
+  avg(notified_on - {R.date('DT_SIN_PRI')})::DOUBLE AS mean_delay_days,
+  max(notified_on - {R.date('DT_SIN_PRI')})::INTEGER AS max_delay_days
+FROM ({R.first_rows()}) WHERE notified_on - {R.date('DT_SIN_PRI')} IS NOT NULL GROUP BY 1
+"""
+
+# Age bands in years: (label, lowest age, highest age or None for open-ended).
+AGE_BANDS: tuple[tuple[str, int, int | None], ...] = (
+    ("0-4", 0, 4),
+    ("5-19", 5, 19),
+    ("20-39", 20, 39),
+    ("40-59", 40, 59),
+    ("60-79", 60, 79),
+    ("80+", 80, None),
+)
+
+
+def age_years(age: str = "NU_IDADE_N", unit: str = "TP_IDADE") -> F.Column:
+    """Age in whole years: the age when its unit is years (3), 0 when days (1)
+    or months (2); NULL for a missing, negative or non-whole age or unit."""
+    value = parse_whole_number(age)
+    u = parse_whole_number(unit)
+    return F.when(value >= 0, F.when(u == 3, value).when(u.isin(1, 2), F.lit(0)))
+
+
+def age_band(years: F.Column) -> F.Column:
+    out = None
+    for label, lo, hi in AGE_BANDS:
+        cond = years >= lo if hi is None else (years >= lo) & (years <= hi)
+        out = F.when(cond, label) if out is None else out.when(cond, label)
+    return out
+
+
+def age_band_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned cases (first row per id) per month of notification and age band;
+    unknown ages and undated cases form groups of their own."""
+    firsts = C.clean_raw_rows(raw(spark, data_dir), keep=("NU_IDADE_N", "TP_IDADE"))
+    return (
+        firsts.select(month_start("notified_on").alias("month"), age_band(age_years()).alias("age_band"))
+        .groupBy("month", "age_band")
+        .agg(F.count(F.lit(1)).alias("cases"))
+    )
+
+
+def _age_band_sql() -> str:
+    years = (
+        f"CASE WHEN {R.whole('NU_IDADE_N')} >= 0 THEN CASE WHEN {R.whole('TP_IDADE')} = 3 THEN {R.whole('NU_IDADE_N')} "
+        f"WHEN {R.whole('TP_IDADE')} IN (1, 2) THEN 0 END END"
+    )
+    arms = " ".join(
+        f"WHEN y >= {lo}{'' if hi is None else f' AND y <= {hi}'} THEN '{label}'" for label, lo, hi in AGE_BANDS
+    )
+    return f"""
+SELECT date_trunc('month', notified_on)::DATE AS month, CASE {arms} END AS age_band, count(*)::BIGINT AS cases
+FROM (SELECT *, {years} AS y FROM ({R.first_rows()})) GROUP BY ALL
+"""
+
+
+AGE_BAND_MONTHLY_SQL = _age_band_sql()
