@@ -90,10 +90,18 @@ class CaseTable:
         return self.read_load(load_id)
 
 
-def new_cases(cleaned_firsts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Cleaned first rows whose id the stored table does not hold (left anti-join
-    on case_id; adaptive execution picks broadcast or shuffle from the sizes)."""
-    return cleaned_firsts.join(stored.select("case_id"), "case_id", "left_anti")
+def new_cases(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming rows whose case_id the stored table does not hold.
+
+    A left anti-join can only broadcast its right (stored) side, so a large
+    table would be shuffled in full on every load.  Instead the stored ids are
+    first reduced to those that also arrive (a semi-join whose incoming side
+    adaptive execution broadcasts when its runtime size allows, leaving the
+    stored side a plain scan), and the anti-join runs against that small set.
+    With a large incoming side both joins fall back to shuffle joins."""
+    ids = incoming.select("case_id")
+    already = stored.select("case_id").join(ids, "case_id", "left_semi")
+    return incoming.join(already, "case_id", "left_anti")
 
 
 @dataclass

@@ -26,6 +26,7 @@ from casewatch.functions.numbers import parse_whole_number
 from casewatch.functions.percent import guarded_percent
 from casewatch.operators import cleaning as C
 from casewatch.operators import profiling as P
+from casewatch.operators.loading import new_cases
 from casewatch.operators.rates import rate
 from casewatch.operators.series import count_when
 from casewatch.plans import rules_sql as R
@@ -112,10 +113,8 @@ def new_case_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = raw(spark, data_dir).select(parse_whole_number("NU_NOTIFIC").alias("case_id")).where(
         F.col("case_id").isNotNull()
     )
-    stored = read_table(spark, data_dir, "stored_cases").select("case_id")
-    # distinct() and the anti-join both hash-partition on case_id, so the join
-    # reuses the aggregate's partitioning for that side.
-    return ids.distinct().join(stored, "case_id", "left_anti")
+    stored = read_table(spark, data_dir, "stored_cases")
+    return new_cases(ids.distinct(), stored)
 
 
 NEW_CASE_KEYS_SQL = f"""
