@@ -4,7 +4,7 @@ from casewatch.plans import raw_rows as rr
 from tests.oracle import assert_same, duck, rows_of
 
 ORDERED = {"raw_value_counts"}
-NAMES = sorted(n[:-4].lower() for n in dir(rr) if n.endswith("_SQL") and not n.startswith("_"))
+NAMES = sorted(n[:-4].lower() for n in dir(rr) if n.endswith("_SQL") and hasattr(rr, n[:-4].lower()))
 
 
 @pytest.mark.parametrize("name", NAMES)
