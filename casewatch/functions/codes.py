@@ -59,3 +59,8 @@ def code_equals(c: str | Column, number: int) -> Column:
     """True when the field, read by the null and number rules, equals ``number``
     (never NULL)."""
     return F.coalesce(parse_number(_col(c)) == number, F.lit(False))
+
+
+def case_flag(c: str | Column, value: str) -> Column:
+    """1 when the label equals ``value``, else 0 (NULL gives 0)."""
+    return F.when(_col(c) == value, 1).otherwise(0)

@@ -34,3 +34,15 @@ def month_start(c: str | Column) -> Column:
 def days_between(end: str | Column, start: str | Column) -> Column:
     """Signed whole days from start to end; NULL when either is NULL."""
     return F.datediff(_col(end), _col(start))
+
+
+# Text formats used when writing dates and times: report dates, file-name
+# stamps and report time stamps.
+DATE_TEXT = "yyyy-MM-dd"
+STAMP_TEXT = "yyyyMMdd_HHmmss"
+MINUTE_TEXT = "yyyy-MM-dd HH:mm"
+
+
+def format_date(c: str | Column, pattern: str = DATE_TEXT) -> Column:
+    """Date or timestamp as text in ``pattern``; NULL stays NULL."""
+    return F.date_format(_col(c), pattern)

@@ -12,17 +12,19 @@ from casewatch.functions.nulls import null_rule
 from casewatch.functions.numbers import is_integer_text, is_number_text
 from casewatch.operators.loading import CaseTable, LoadResult, load_raw_rows, new_load_id
 from casewatch.operators.profiling import inferred_type
+from casewatch.session import new_work_dir
 from casewatch.sources.extracts import ENCODING, SEP, as_raw_rows, scan_extract_folder
 from casewatch.sources.tables import RAW_FIELDS, read_table
 
 
 def scan_extract_files(spark: SparkSession, folder: str, report_dir: str | None = None) -> DataFrame:
     """All data lines of the folder's extract files as text fields with
-    provenance; with ``report_dir`` the per-file scan report (including
-    over-long lines skipped) is written there."""
+    provenance.  The per-file scan report (header width, data lines, rows
+    kept, over-long lines skipped) is written to ``report_dir`` (a new folder
+    under the shared checkpoint folder by default; an existing folder is an
+    error)."""
     scan = scan_extract_folder(spark, folder)
-    if report_dir is not None:
-        scan.report.write.mode("overwrite").parquet(report_dir)
+    scan.report.write.mode("errorifexists").parquet(report_dir or new_work_dir(spark, "scan-report"))
     return scan.rows
 
 

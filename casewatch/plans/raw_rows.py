@@ -30,6 +30,7 @@ from casewatch.operators.loading import new_cases
 from casewatch.operators.rates import rate
 from casewatch.operators.series import count_when
 from casewatch.plans import rules_sql as R
+from casewatch.session import new_work_dir
 from casewatch.sources.tables import RAW_FIELDS, read_table
 
 
@@ -59,15 +60,16 @@ DEDUPE_FIRST_SQL = f"SELECT case_id, src_file, src_line FROM ({R.first_rows()})"
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Raw rows that cleaning drops, with the reason and the row kept instead.
 
-    With ``quarantine_dir`` the rejected rows, with all their raw fields, are
-    also written there as Parquet."""
-    rows = raw(spark, data_dir)
-    if quarantine_dir is not None:
-        C.quarantine_rows(rows, keep_raw_fields=True).write.mode("overwrite").parquet(quarantine_dir)
-        return spark.read.parquet(quarantine_dir).select(
-            "src_file", "src_line", "reason", "case_id", "kept_src_file", "kept_src_line"
-        )
-    return C.quarantine_rows(rows)
+    The rejected rows, with all their raw fields, are written as a Parquet
+    quarantine table to ``quarantine_dir`` (a new folder under the shared
+    checkpoint folder by default; an existing folder is an error), and read
+    back from there."""
+    target = quarantine_dir or new_work_dir(spark, "quarantine")
+    table = C.quarantine_rows(raw(spark, data_dir), keep_raw_fields=True)
+    table.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(table.schema).parquet(target).select(
+        "src_file", "src_line", "reason", "case_id", "kept_src_file", "kept_src_line"
+    )
 
 
 QUARANTINE_REJECTED_ROWS_SQL = f"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casewatch.functions.dates import month_start
 from casewatch.operators.series import count_when
 from casewatch.plans.case_table import DEATH, YES, headline_from_summary
+from casewatch.session import new_work_dir
 from casewatch.sources.tables import read_table
 
 
@@ -63,11 +64,11 @@ def report_payload(cases: DataFrame, days: int = 30, months: int = 12) -> DataFr
 
 
 def build_report_payload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The payload of the case table; with ``out_dir`` it is also written there
-    as one JSON document."""
+    """The payload of the case table, also written as one JSON document to
+    ``out_dir`` (a new folder under the shared checkpoint folder by default;
+    an existing folder is an error)."""
     payload = report_payload(read_table(spark, data_dir, "stored_cases"))
-    if out_dir is not None:
-        payload.coalesce(1).write.mode("overwrite").json(out_dir)
+    payload.coalesce(1).write.mode("errorifexists").json(out_dir or new_work_dir(spark, "report-payload"))
     return payload
 
 

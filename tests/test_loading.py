@@ -36,3 +36,18 @@ def test_append_rows(spark, small_dir, tmp_work):
 
 def test_monthly_revision(spark, sf_dir):
     assert_same(L.monthly_revision(spark, sf_dir), sf_dir, L.MONTHLY_REVISION_SQL)
+
+
+def test_format_and_flag_helpers(spark):
+    import datetime as dt
+
+    from casewatch.functions.codes import case_flag
+    from casewatch.functions.dates import MINUTE_TEXT, STAMP_TEXT, format_date
+
+    df = spark.createDataFrame([(dt.datetime(2025, 11, 14, 14, 36, 14), "Óbito"), (None, None)], "t timestamp, o string")
+    rows = df.select(
+        format_date("t").alias("d"), format_date("t", STAMP_TEXT).alias("s"), format_date("t", MINUTE_TEXT).alias("m"),
+        case_flag("o", "Óbito").alias("f"),
+    ).collect()
+    assert tuple(rows[0]) == ("2025-11-14", "20251114_143614", "2025-11-14 14:36", 1)
+    assert tuple(rows[1]) == (None, None, None, 0)
