@@ -110,21 +110,27 @@ class LoadResult:
     appended: DataFrame
     audit: DataFrame
     quarantine: DataFrame
+    skipped: DataFrame | None = None
 
 
-def stage_rows(raw: DataFrame, stage_dir: str) -> tuple[DataFrame, DataFrame]:
+def stage_rows(raw: DataFrame, stage_dir: str, skip_col: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Prepare every raw row once and write it, split by id validity, in a
     single pass over the input: valid rows in compact form (parsed id and date,
     raw code text, provenance), the others with all their raw fields (the
     quarantine).  Later steps read this columnar copy instead of re-parsing
-    the input, and its lineage is cut here."""
-    raw_fields = [c for c in raw.columns if c not in ORDER_COLUMNS]
-    prepared = prepare_rows(raw, tuple(raw_fields))
+    the input, and its lineage is cut here.  Rows flagged by ``skip_col``
+    (lines that could not be read) are kept as provenance only, to be counted.
+    Returns (valid, rejected, skipped)."""
+    raw_fields = [c for c in raw.columns if c not in ORDER_COLUMNS and c != skip_col]
+    prepared = prepare_rows(raw, tuple(raw_fields) + ((skip_col,) if skip_col else ()))
     compact = [c for c in prepare_rows(raw).columns]
+    part = F.when(F.col("case_id").isNotNull(), "valid").otherwise("rejected")
+    if skip_col:
+        part = F.when(F.col(skip_col), "skipped").otherwise(part)
     out = prepared.select(
         *compact,
         *[F.when(F.col("case_id").isNull(), F.col(c)).alias(f"_src_{c}") for c in raw_fields],
-        F.when(F.col("case_id").isNotNull(), "valid").otherwise("rejected").alias("part"),
+        part.alias("part"),
     )
     out.write.mode("overwrite").partitionBy("part").parquet(stage_dir)
     # An explicit schema keeps ``part`` as text and reads an empty input back as empty.
@@ -133,11 +139,17 @@ def stage_rows(raw: DataFrame, stage_dir: str) -> tuple[DataFrame, DataFrame]:
     rejected = staged.where(F.col("part") == "rejected").select(
         *ORDER_COLUMNS, *[F.col(f"_src_{c}").alias(c) for c in raw_fields]
     )
-    return valid, rejected
+    skipped = staged.where(F.col("part") == "skipped").select(*ORDER_COLUMNS)
+    return valid, rejected, skipped
 
 
 def load_raw_rows(
-    raw: DataFrame, table: CaseTable, work_dir: str, load_id: str | None = None, file_col: str = "src_file"
+    raw: DataFrame,
+    table: CaseTable,
+    work_dir: str,
+    load_id: str | None = None,
+    file_col: str = "src_file",
+    skip_col: str | None = None,
 ) -> LoadResult:
     """Incremental load: clean, keep the first row per id, append ids not yet
     stored, and count per file the rows read, distinct valid ids and rows
@@ -145,12 +157,12 @@ def load_raw_rows(
     load_id = load_id or new_load_id()
     table.create()
     work = os.path.join(work_dir, load_id)
-    valid, rejected = stage_rows(raw, os.path.join(work, "staged"))
+    valid, rejected, skipped = stage_rows(raw, os.path.join(work, "staged"), skip_col)
     firsts = decode_prepared(first_per_key(valid), keep_order=True)
     fresh = new_cases(firsts, table.read(exclude_load=load_id))
     appended = table.write_load(fresh, load_id)
     audit = load_audit(valid, rejected, table.read_load(load_id, provenance=True), file_col)
-    return LoadResult(load_id, appended, audit, rejected)
+    return LoadResult(load_id, appended, audit, rejected, skipped)
 
 
 def load_audit(valid: DataFrame, rejected: DataFrame, inserted: DataFrame, file_col: str = "src_file") -> DataFrame:

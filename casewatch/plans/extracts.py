@@ -38,17 +38,32 @@ def load_folder(spark: SparkSession, folder: str, table: CaseTable, work_dir: st
     counts (``<work_dir>/<load>/audit``).  A rerun inserts nothing."""
     load_id = load_id or new_load_id()
     scan = scan_extract_folder(spark, folder)
-    result = load_raw_rows(as_raw_rows(scan.rows), table, work_dir, load_id, file_col="file_name")
-    files = scan.report.select("file_name")
-    audit = files.join(result.audit, "file_name", "left").select(
+    result = load_raw_rows(
+        as_raw_rows(scan.flagged), table, work_dir, load_id, file_col="file_name", skip_col="too_long"
+    )
+    # One row per landed file, header-only files included.
+    files = spark.createDataFrame(
+        [(f, len(h)) for f, h in sorted(scan.headers.items())], "file_name string, header_columns int"
+    )
+    audit = files.select("file_name").join(result.audit, "file_name", "left").select(
         "file_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("raw_rows", "valid_ids", "inserted")],
     )
     audit_dir = os.path.join(work_dir, load_id, "audit")
     audit.write.mode("overwrite").parquet(audit_dir)
-    result.quarantine.write.mode("overwrite").parquet(os.path.join(work_dir, load_id, "quarantine"))
-    scan.report.write.mode("overwrite").parquet(os.path.join(work_dir, load_id, "scan_report"))
     audit = spark.read.schema(audit.schema).parquet(audit_dir)
+    result.quarantine.write.mode("overwrite").parquet(os.path.join(work_dir, load_id, "quarantine"))
+    skipped = result.skipped.groupBy(F.col("src_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("skipped_long")
+    )
+    report = files.join(audit, "file_name").join(skipped, "file_name", "left").select(
+        "file_name",
+        "header_columns",
+        (F.col("raw_rows") + F.coalesce("skipped_long", F.lit(0))).alias("data_lines"),
+        F.col("raw_rows").alias("kept_rows"),
+        F.coalesce("skipped_long", F.lit(0)).alias("skipped_long"),
+    )
+    report.write.mode("overwrite").parquet(os.path.join(work_dir, load_id, "scan_report"))
     return LoadResult(load_id, result.appended, audit, result.quarantine)
 
 

@@ -32,7 +32,26 @@ ID_COLUMN = "NU_NOTIFIC"
 _QUOTED = r'"[^"]*(?:""[^"]*)*"'
 
 
-def read_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+# Broadcast the per-split table only up to this many rows (one row per input
+# split: about a million at 100 TB with 128 MB splits, i.e. tens of MB).
+MAX_BROADCAST_SPLITS = 2_000_000
+
+
+@dataclass
+class NumberedLines:
+    lines: DataFrame  # file_name, line_no, line
+    splits: DataFrame  # file_name, _block, _first, _before, _first_line (cached, one row per split)
+
+    def headers(self) -> dict[str, list[str]]:
+        """File name -> header names: each file's first line, from the split
+        table (no pass over the lines).  One short row per file reaches the driver."""
+        rows = self.splits.where(F.col("_block") == 0).select(
+            "file_name", split_header(F.col("_first_line")).alias("names")
+        )
+        return {r.file_name: list(r.names) for r in rows.collect()}
+
+
+def read_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> NumberedLines:
     """(file_name, line_no, line) for every line of every matching file."""
     text = (
         spark.read.option("pathGlobFilter", glob)
@@ -52,23 +71,37 @@ def tag_text(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(tagged: DataFrame) -> DataFrame:
-    """1-based line numbers for tagged text rows, bytes decoded as Latin-1."""
+def number_lines(tagged: DataFrame) -> NumberedLines:
+    """1-based line numbers for tagged text rows, bytes decoded as Latin-1.
+
+    ``monotonically_increasing_id`` numbers each split's lines in order; a
+    per-split aggregate (first id, line count, first line) turns split
+    offsets into line numbers and yields every file's header."""
     t = tagged.select(
         "file_name",
         "_block",
         F.monotonically_increasing_id().alias("_rid"),
         F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
     )
-    splits = t.groupBy("file_name", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    splits = t.groupBy("file_name", "_block").agg(
+        F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"), F.min_by("line", "_rid").alias("_first_line")
+    )
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
-        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
-    )
-    # One row per input split: adaptive execution broadcasts it when small.
-    return t.join(splits, ["file_name", "_block"]).select(
+        "file_name",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        "_first_line",
+    ).cache()
+    # The split table's row count is its size bound; past the limit the join
+    # shuffles instead of broadcasting.
+    small = splits.count() <= MAX_BROADCAST_SPLITS
+    side = F.broadcast(splits.drop("_first_line")) if small else splits.drop("_first_line")
+    lines = t.join(side, ["file_name", "_block"]).select(
         "file_name", (F.col("_before") + F.col("_rid") - F.col("_first") + 1).alias("line_no"), "line"
     )
+    return NumberedLines(lines, splits)
 
 
 def field_count(line: Column) -> Column:
@@ -82,15 +115,10 @@ def split_header(line: Column) -> Column:
 
 @dataclass
 class ExtractScan:
-    rows: DataFrame
-    report: DataFrame
+    rows: DataFrame  # kept data lines: file_name, line_no, raw columns
+    report: DataFrame  # per file: header_columns, data_lines, kept_rows, skipped_long
     headers: dict[str, list[str]]
-
-
-def file_headers(lines: DataFrame) -> dict[str, list[str]]:
-    """File name -> header names (line 1), collected: one short row per file."""
-    rows = lines.where(F.col("line_no") == 1).select("file_name", split_header(F.col("line")).alias("names"))
-    return {r.file_name: list(r.names) for r in rows.collect()}
+    flagged: DataFrame  # every data line with ``too_long`` (for single-pass staging)
 
 
 def bind_fields(lines: DataFrame, headers: dict[str, list[str]], columns: tuple[str, ...]) -> tuple[DataFrame, Column]:
@@ -138,10 +166,10 @@ def scan_extract_folder(
     Raises ``ValueError`` naming the first file whose header lacks a required
     column.  ``report`` gives, per file, its header width, data lines, rows
     kept and over-long lines skipped."""
-    lines = read_lines(spark, folder, glob)
-    headers = file_headers(lines)
+    numbered = read_lines(spark, folder, glob)
+    headers = numbered.headers()
     check_headers(headers, required)
-    return scan_lines(lines, headers, columns)
+    return scan_lines(numbered.lines, headers, columns)
 
 
 def check_headers(headers: dict[str, list[str]], required: tuple[str, ...] = (ID_COLUMN,)) -> None:
@@ -163,6 +191,7 @@ def scan_lines(lines: DataFrame, headers: dict[str, list[str]], columns: tuple[s
     widths = spark.createDataFrame(
         [(f, len(h)) for f, h in sorted(headers.items())], "file_name string, header_columns int"
     )
+    flagged = bound.select("file_name", "line_no", *columns, too_long.alias("too_long"))
     report = widths.join(per_file, "file_name", "left").select(
         "file_name",
         "header_columns",
@@ -170,7 +199,7 @@ def scan_lines(lines: DataFrame, headers: dict[str, list[str]], columns: tuple[s
         (F.coalesce("data_lines", F.lit(0)) - F.coalesce("skipped_long", F.lit(0))).alias("kept_rows"),
         F.coalesce("skipped_long", F.lit(0)).alias("skipped_long"),
     )
-    return ExtractScan(rows, report, headers)
+    return ExtractScan(rows, report, headers, flagged)
 
 
 def as_raw_rows(scan_rows: DataFrame) -> DataFrame:

@@ -27,12 +27,11 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from casewatch.operators.cleaning import CASE_COLUMNS
 from casewatch.operators.loading import CaseTable, load_raw_rows
 from casewatch.plans.case_table import daily_summary, headline_from_summary
-from casewatch.sources.extracts import as_raw_rows, check_headers, file_headers, number_lines, scan_lines, tag_text
+from casewatch.sources.extracts import as_raw_rows, check_headers, number_lines, scan_lines, tag_text
 
 SUMMARY_SCHEMA = "date DATE, cases BIGINT, deaths BIGINT, icu_cases BIGINT, vaccinated BIGINT"
 AUDIT_SCHEMA = "file_name STRING, raw_rows BIGINT, valid_ids BIGINT, inserted BIGINT"
@@ -73,16 +72,18 @@ class ExtractStream:
             daily_summary(self.table.read()).write.mode("overwrite").parquet(base)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        numbered = number_lines(batch)
         try:
-            headers = file_headers(lines)
+            headers = numbered.headers()
             if not headers:
                 return
             check_headers(headers)
-            scan = scan_lines(lines, headers)
+            scan = scan_lines(numbered.lines, headers)
             load_id = self.load_id(batch_id)
             work = self._path("work")
-            result = load_raw_rows(as_raw_rows(scan.rows), self.table, work, load_id, file_col="file_name")
+            result = load_raw_rows(
+                as_raw_rows(scan.flagged), self.table, work, load_id, file_col="file_name", skip_col="too_long"
+            )
             files = self.spark.createDataFrame([(f,) for f in sorted(headers)], "file_name string")
             audit = files.join(result.audit, "file_name", "left").select(
                 "file_name",
@@ -94,7 +95,7 @@ class ExtractStream:
             metrics = headline_from_summary(self.summary(upto=batch_id))
             metrics.write.mode("overwrite").parquet(self._path("metrics", f"batch={batch_id}"))
         finally:
-            lines.unpersist()
+            numbered.splits.unpersist()
 
     def run_available(self, timeout_seconds: float | None = None) -> None:
         """Process every file present now, in batches, then stop."""

@@ -72,6 +72,9 @@ def test_load_first_row_wins_and_rerun_appends_nothing(spark, landed, tmp_work):
     assert {tuple(r) for r in result.appended.collect()} == EXPECTED
     audit = {r.file_name: (r.raw_rows, r.valid_ids, r.inserted) for r in result.audit.collect()}
     assert audit == {"a.csv": (8, 5, 5), "b.csv": (2, 2, 1), "c.csv": (0, 0, 0)}
+    report = {r.file_name: tuple(r)[1:] for r in spark.read.parquet(
+        os.path.join(tmp_work, "work", result.load_id, "scan_report")).collect()}
+    assert report == {"a.csv": (9, 9, 8, 1), "b.csv": (9, 2, 2, 0), "c.csv": (2, 0, 0, 0)}
     again = X.load_folder(spark, landed, table, os.path.join(tmp_work, "work"))
     assert again.appended.count() == 0
     assert table.read().count() == 6
