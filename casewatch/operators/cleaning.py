@@ -169,11 +169,13 @@ def quarantine_rows(raw: DataFrame, keep_raw_fields: bool = False) -> DataFrame:
     """Raw rows that cleaning does not keep, with the reason.
 
     ``missing_id``: NU_NOTIFIC is missing; ``invalid_id``: present but not a whole
-    number; ``duplicate``: an earlier row has the same id (the kept row is named)."""
-    raw_cols = [c for c in raw.columns if c not in ORDER_COLUMNS] if keep_raw_fields else []
+    number; ``duplicate``: an earlier row has the same id (the kept row is named).
+
+    Duplicates are found on compact columns (provenance and id); with
+    ``keep_raw_fields`` the raw fields are attached to the rejected rows only,
+    so the wide text of kept rows never crosses a shuffle."""
     tagged = raw.select(
         *ORDER_COLUMNS,
-        *raw_cols,
         null_rule("NU_NOTIFIC").isNull().alias("_missing"),
         parse_whole_number("NU_NOTIFIC").alias("case_id"),
     )
@@ -183,22 +185,18 @@ def quarantine_rows(raw: DataFrame, keep_raw_fields: bool = False) -> DataFrame:
         F.lit(None).cast("bigint").alias("case_id"),
         F.lit(None).cast("string").alias("kept_src_file"),
         F.lit(None).cast("bigint").alias("kept_src_line"),
-        *raw_cols,
     )
     dup = (
         tagged.where(F.col("case_id").isNotNull())
         .join(kept_rows(raw), "case_id")
         .where((F.col("src_file") != F.col("kept_src_file")) | (F.col("src_line") != F.col("kept_src_line")))
-        .select(
-            *ORDER_COLUMNS,
-            F.lit("duplicate").alias("reason"),
-            "case_id",
-            "kept_src_file",
-            "kept_src_line",
-            *raw_cols,
-        )
+        .select(*ORDER_COLUMNS, F.lit("duplicate").alias("reason"), "case_id", "kept_src_file", "kept_src_line")
     )
-    return bad.unionByName(dup)
+    rejected = bad.unionByName(dup)
+    if not keep_raw_fields:
+        return rejected
+    raw_cols = [c for c in raw.columns if c not in ORDER_COLUMNS]
+    return rejected.join(raw, list(ORDER_COLUMNS)).select(*rejected.columns, *raw_cols)
 
 
 def ignored_corrections(raw: DataFrame) -> DataFrame:
