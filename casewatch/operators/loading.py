@@ -32,6 +32,7 @@ from casewatch.operators.cleaning import (
 )
 
 LOAD_COLUMN = "load"
+YEAR_COLUMN = "notified_year"
 PROVENANCE_SCHEMA = "src_file STRING, src_line BIGINT"
 
 
@@ -59,7 +60,8 @@ class CaseTable:
         """Create the table with its fixed schema if it is absent."""
         if not self.exists():
             empty = self.spark.createDataFrame([], f"{CASE_SCHEMA}, {PROVENANCE_SCHEMA}")
-            empty.write.mode("ignore").parquet(self._load_path("L0"))
+            path = os.path.join(self._load_path("L0"), f"{YEAR_COLUMN}=__HIVE_DEFAULT_PARTITION__")
+            empty.write.mode("ignore").parquet(path)
         return self
 
     def read(self, exclude_load: str | None = None) -> DataFrame:
@@ -73,6 +75,20 @@ class CaseTable:
             df = self.spark.read.parquet(path).select(*CASE_COLUMNS).unionByName(df)
         return df
 
+    def read_between(self, start: str, end: str) -> DataFrame:
+        """Rows notified from ``start`` to ``end`` (ISO dates, inclusive).  The
+        year predicate prunes the table's year folders; the date predicate is
+        pushed to Parquet, whose row groups are sorted by date."""
+        lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+        in_range = F.col("notified_on").between(lo, hi)
+        stored = self.spark.read.parquet(self.root).where(
+            F.col(YEAR_COLUMN).between(F.year(lo), F.year(hi)) & in_range
+        )
+        df = stored.select(*CASE_COLUMNS)
+        for path in self.base_paths:
+            df = self.spark.read.parquet(path).where(in_range).select(*CASE_COLUMNS).unionByName(df)
+        return df
+
     def read_load(self, load_id: str, provenance: bool = False) -> DataFrame:
         """Rows appended by one load (with ``src_file``/``src_line`` on request)."""
         df = self.spark.read.schema(f"{CASE_SCHEMA}, {PROVENANCE_SCHEMA}").parquet(self._load_path(load_id))
@@ -81,12 +97,22 @@ class CaseTable:
     def write_load(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Write ``rows`` as the load's sub-folder, replacing a previous attempt.
 
-        Each stored row keeps the file and line it came from when known."""
+        Each stored row keeps the file and line it came from when known.  Rows
+        are filed by notification year and sorted by date within each file, so
+        date-range reads prune folders and skip row groups.  The load folder is
+        replaced whole (static overwrite), whatever years an earlier attempt wrote."""
         prov = [
             (F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c)
             for c, t in (("src_file", "string"), ("src_line", "bigint"))
         ]
-        rows.select(*CASE_COLUMNS, *prov).write.mode("overwrite").parquet(self._load_path(load_id))
+        out = rows.select(*CASE_COLUMNS, *prov, F.year("notified_on").alias(YEAR_COLUMN))
+        (
+            out.sortWithinPartitions(YEAR_COLUMN, "notified_on")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(YEAR_COLUMN)
+            .parquet(self._load_path(load_id))
+        )
         return self.read_load(load_id)
 
 

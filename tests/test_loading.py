@@ -51,3 +51,17 @@ def test_format_and_flag_helpers(spark):
     ).collect()
     assert tuple(rows[0]) == ("2025-11-14", "20251114_143614", "2025-11-14 14:36", 1)
     assert tuple(rows[1]) == (None, None, None, 0)
+
+
+def test_table_is_filed_by_year_and_date_reads_prune(spark, small_dir, tmp_work):
+    root = os.path.join(tmp_work, "years")
+    L.load_new_cases(spark, small_dir, table_root=root)
+    loads = [d for d in os.listdir(root) if d.startswith("load=") and d != "load=L0"]
+    years = os.listdir(os.path.join(root, loads[0]))
+    assert any(y.startswith("notified_year=20") for y in years)
+    table = CaseTable(spark, root, (table_path(small_dir, "stored_cases"),))
+    window = table.read_between("2021-03-01", "2021-05-31")
+    expected = table.read().where("notified_on BETWEEN DATE'2021-03-01' AND DATE'2021-05-31'")
+    assert sorted(map(tuple, window.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "notified_year" in plan
