@@ -13,7 +13,14 @@ from casewatch.functions.numbers import is_integer_text, is_number_text
 from casewatch.operators.loading import CaseTable, LoadResult, load_raw_rows, new_load_id
 from casewatch.operators.profiling import inferred_type
 from casewatch.session import new_work_dir
-from casewatch.sources.extracts import ENCODING, SEP, as_raw_rows, scan_extract_folder
+from casewatch.sources.extracts import (
+    ENCODING,
+    SEP,
+    as_raw_rows,
+    read_lines,
+    scan_extract_folder,
+    scan_lines,
+)
 from casewatch.sources.tables import RAW_FIELDS, read_table
 
 
@@ -125,13 +132,19 @@ def _types(long: DataFrame, keys: list[str]) -> DataFrame:
 def profile_extract_files(spark: SparkSession, folder: str, sample_rows: int = 10) -> DataFrame:
     """Per file and header column: position, non-null count over all kept rows,
     type sampled from the first ``sample_rows`` kept rows, the first file's type
-    for the same column, and whether they drift apart."""
-    scan = scan_extract_folder(spark, folder)
+    for the same column, and whether they drift apart.  Files lacking the id
+    column are profiled too: finding such drift is the point."""
+    numbered = read_lines(spark, folder)
+    headers = numbered.headers()
+    # Every header column of any file: the known fields first, then others.
+    extra = sorted({c for h in headers.values() for c in h} - set(RAW_FIELDS))
+    columns = tuple(RAW_FIELDS) + tuple(extra)
+    scan = scan_lines(numbered.lines, headers, columns)
     positions = spark.createDataFrame(
-        [(f, i, c) for f, h in scan.headers.items() for i, c in enumerate(h) if c in RAW_FIELDS],
+        [(f, i, c) for f, h in scan.headers.items() for i, c in enumerate(h)],
         "file_name string, position int, column_name string",
     )
-    long = _long(scan.rows, RAW_FIELDS)
+    long = _long(scan.rows, columns)
     non_null = long.groupBy("file_name", "column_name").agg(F.count(null_rule("value")).alias("non_null"))
     first = Window.partitionBy("file_name").orderBy("line_no")
     sample_lines = scan.rows.select("file_name", "line_no").withColumn("_k", F.row_number().over(first)).where(

@@ -107,12 +107,13 @@ def test_empty_folder_appends_nothing(spark, tmp_work):
 def test_profile_and_drift(spark, tmp_work):
     folder = os.path.join(tmp_work, "p")
     _write(folder, "f1.csv", "NU_NOTIFIC;UTI;SG_UF\n1;1;SP\n2;2;RJ")
-    _write(folder, "f2.csv", "SG_UF;NU_NOTIFIC;UTI\nSP;3;1\nRJ;4;NA")
+    _write(folder, "f2.csv", "SG_UF;NU_NOTIFIC;UTI;EXTRA\nSP;3;1;x\nRJ;4;NA;")
     prof = {(r.file_name, r.column_name): r for r in X.profile_extract_files(spark, folder).collect()}
     assert prof[("f2.csv", "SG_UF")].position == 0
     assert prof[("f1.csv", "UTI")].sample_type == "integer"
     assert prof[("f2.csv", "UTI")].sample_type == "float" and prof[("f2.csv", "UTI")].drift
     assert prof[("f2.csv", "UTI")].non_null == 1
+    assert prof[("f2.csv", "EXTRA")].position == 3 and prof[("f2.csv", "EXTRA")].baseline_type is None
     drift = [tuple(r) for r in X.type_drift(spark, folder).collect()]
     assert drift == [("f2.csv", "UTI", "integer", "float")]
     typed = X.csv_inferred_scan(spark, folder)
