@@ -10,19 +10,22 @@ all keyed by the batch id:
 * ``<state>/audit/batch=<id>``   per-file rows read, distinct valid ids, rows inserted
 * ``<state>/quarantine/batch=<id>`` rows without a valid id, with all their raw fields
 * ``<state>/daily/batch=<id>``   per-date case, death, ICU and vaccine counts of the rows appended
+* ``<state>/summary/batch=<id>`` the same counts for the whole table after the batch:
+  the previous snapshot plus this batch's counts (one row per date)
 * ``<state>/metrics/batch=<id>`` headline metrics of the whole table after the batch
 
 A batch replayed after a failure overwrites its own outputs and its own table
 load, and its anti-join ignores its own earlier attempt, so no row or count
-is added twice.  Daily counts and metrics are kept incrementally from a
-daily summary of the table taken once when the stream is first started,
-plus the per-batch deltas: a batch never rescans the whole table.
+is added twice.  Daily counts and metrics are kept incrementally: a summary
+of the table is taken once when the stream is first started (snapshot -1),
+and each batch adds its own counts to the latest earlier snapshot, so a batch
+reads one small snapshot and never rescans the table or older batches.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +47,7 @@ class ExtractStream:
     table: CaseTable
     state_dir: str
     max_files_per_trigger: int | None = None
+    _last_snapshot: int | None = field(default=None, init=False, repr=False)
 
     # -------------------------------------------------------------- paths
 
@@ -64,7 +68,7 @@ class ExtractStream:
 
     def _ensure_base(self) -> None:
         """Daily summary of the table as it stood before the first batch."""
-        base = self._path("base_summary")
+        base = self._path("summary", "batch=-1")
         try:
             self.spark.read.parquet(base).schema
         except AnalysisException:
@@ -91,8 +95,19 @@ class ExtractStream:
             )
             audit.write.mode("overwrite").parquet(self._path("audit", f"batch={batch_id}"))
             result.quarantine.write.mode("overwrite").parquet(self._path("quarantine", f"batch={batch_id}"))
-            daily_summary(result.appended).write.mode("overwrite").parquet(self._path("daily", f"batch={batch_id}"))
-            metrics = headline_from_summary(self.summary(upto=batch_id))
+            delta_dir = self._path("daily", f"batch={batch_id}")
+            daily_summary(result.appended).write.mode("overwrite").parquet(delta_dir)
+            delta = self.spark.read.schema(SUMMARY_SCHEMA).parquet(delta_dir)
+            summary = (
+                self.summary(before=batch_id)
+                .unionByName(delta)
+                .groupBy("date")
+                .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("cases", "deaths", "icu_cases", "vaccinated")])
+            )
+            summary_dir = self._path("summary", f"batch={batch_id}")
+            summary.write.mode("overwrite").parquet(summary_dir)
+            self._last_snapshot = batch_id
+            metrics = headline_from_summary(self.spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir))
             metrics.write.mode("overwrite").parquet(self._path("metrics", f"batch={batch_id}"))
         finally:
             numbered.splits.unpersist()
@@ -123,13 +138,19 @@ class ExtractStream:
             return self.spark.createDataFrame([], ddl)
         return self.spark.read.schema(ddl).parquet(self._path(name))
 
-    def summary(self, upto: int | None = None) -> DataFrame:
-        """Daily summary of the whole table: base plus the batches' deltas."""
-        deltas = self._batches("daily", SUMMARY_SCHEMA)
-        if upto is not None:
-            deltas = deltas.where(F.col("batch") <= upto)
-        base = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._path("base_summary"))
-        return base.unionByName(deltas.drop("batch"))
+    def summary(self, before: int | None = None) -> DataFrame:
+        """Daily summary of the whole table: the latest snapshot (earlier than
+        batch ``before`` when given).  The batch number is a folder name, so
+        only the chosen snapshot's files are read."""
+        snaps = self._batches("summary", SUMMARY_SCHEMA)
+        known = self._last_snapshot
+        if before is not None:
+            snaps = snaps.where(F.col("batch") < before)
+            known = known if known is not None and known < before else None
+        if known is None:
+            # Looked up once after a start; later batches remember it.
+            known = snaps.select("batch").distinct().agg(F.max("batch")).first()[0]
+        return snaps.where(F.col("batch") == known).drop("batch")
 
     def appended(self) -> DataFrame:
         """All rows the stream appended to the table."""
