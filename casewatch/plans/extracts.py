@@ -71,6 +71,7 @@ def load_folder(spark: SparkSession, folder: str, table: CaseTable, work_dir: st
         F.coalesce("skipped_long", F.lit(0)).alias("skipped_long"),
     )
     report.write.mode("overwrite").parquet(os.path.join(work_dir, load_id, "scan_report"))
+    scan.release()
     return LoadResult(load_id, result.appended, audit, result.quarantine)
 
 

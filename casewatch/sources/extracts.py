@@ -119,6 +119,12 @@ class ExtractScan:
     report: DataFrame  # per file: header_columns, data_lines, kept_rows, skipped_long
     headers: dict[str, list[str]]
     flagged: DataFrame  # every data line with ``too_long`` (for single-pass staging)
+    splits: DataFrame | None = None  # cached per-split table; ``release`` frees it
+
+    def release(self) -> None:
+        """Free the cached per-split table once the scan's outputs are written."""
+        if self.splits is not None:
+            self.splits.unpersist()
 
 
 def bind_fields(lines: DataFrame, headers: dict[str, list[str]], columns: tuple[str, ...]) -> tuple[DataFrame, Column]:
@@ -169,7 +175,9 @@ def scan_extract_folder(
     numbered = read_lines(spark, folder, glob)
     headers = numbered.headers()
     check_headers(headers, required)
-    return scan_lines(numbered.lines, headers, columns)
+    scan = scan_lines(numbered.lines, headers, columns)
+    scan.splits = numbered.splits
+    return scan
 
 
 def check_headers(headers: dict[str, list[str]], required: tuple[str, ...] = (ID_COLUMN,)) -> None:
