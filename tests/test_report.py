@@ -56,3 +56,15 @@ def test_run_sql(spark, sf_dir):
     rows = R.run_sql(spark, sf_dir, "SELECT count(*) AS n FROM stored_cases WHERE state = :s", {"s": "SP"}).collect()
     assert rows[0].n >= 0
     assert R.run_sql(spark, sf_dir).columns == ["outcome", "cases"]
+
+
+def test_latest_periods_skip_gaps_and_keep_partial_month(spark):
+    from casewatch.operators.series import latest_periods, monthly
+
+    # Made-up notification dates: a gap in 2023 and a last month with one day of data.
+    dates = [dt.date(2022, m, 10) for m in range(1, 13)] + [dt.date(2024, 1, 5), dt.date(2024, 3, 1)]
+    df = spark.createDataFrame([(d,) for d in dates] + [(None,)], "notified_on date")
+    months = [r.month for r in latest_periods(monthly(df, "notified_on", {"cases": None}), "month", 12).collect()]
+    assert months == [dt.date(2022, m, 1) for m in range(3, 13)] + [dt.date(2024, 1, 1), dt.date(2024, 3, 1)]
+    few = latest_periods(monthly(df.limit(3), "notified_on", {"cases": None}), "month", 12).count()
+    assert few <= 3
