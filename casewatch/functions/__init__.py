@@ -7,10 +7,12 @@ from casewatch.functions.codes import (
     OUTCOME_LABELS,
     SEX_LABELS,
     YES_NO_LABELS,
+    case_flag,
+    code_equals,
     decode_number_code,
     decode_text_code,
 )
-from casewatch.functions.dates import days_between, month_start, parse_date
+from casewatch.functions.dates import days_between, format_date, month_start, parse_date
 from casewatch.functions.nulls import NULL_TOKENS, is_null_token, null_rule
 from casewatch.functions.numbers import is_number_text, is_integer_text, parse_number, parse_whole_number
 from casewatch.functions.percent import format_percent, guarded_percent
@@ -21,9 +23,12 @@ __all__ = [
     "OUTCOME_LABELS",
     "SEX_LABELS",
     "YES_NO_LABELS",
+    "case_flag",
+    "code_equals",
     "days_between",
     "decode_number_code",
     "decode_text_code",
+    "format_date",
     "format_percent",
     "guarded_percent",
     "is_integer_text",
