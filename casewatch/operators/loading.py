@@ -158,7 +158,8 @@ def stage_rows(raw: DataFrame, stage_dir: str, skip_col: str | None = None) -> t
         *[F.when(F.col("case_id").isNull(), F.col(c)).alias(f"_src_{c}") for c in raw_fields],
         part.alias("part"),
     )
-    out.write.mode("overwrite").partitionBy("part").parquet(stage_dir)
+    # Static overwrite: a retried load replaces every part of its earlier attempt.
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(stage_dir)
     # An explicit schema keeps ``part`` as text and reads an empty input back as empty.
     staged = raw.sparkSession.read.schema(out.schema).parquet(stage_dir)
     valid = staged.where(F.col("part") == "valid").select(*compact)
