@@ -89,6 +89,19 @@ class CaseTable:
             df = self.spark.read.parquet(path).where(in_range).select(*CASE_COLUMNS).unionByName(df)
         return df
 
+    def history(self) -> DataFrame:
+        """One row per load of this table folder: rows appended, distinct source
+        files, and the earliest and latest notification date appended (one
+        aggregate over the load column; base paths are not loads)."""
+        stored = self.spark.read.schema(f"{CASE_SCHEMA}, {PROVENANCE_SCHEMA}, {LOAD_COLUMN} STRING, {YEAR_COLUMN} INT")
+        df = stored.parquet(self.root)
+        return df.groupBy(LOAD_COLUMN).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("src_file").alias("files"),
+            F.min("notified_on").alias("first_notified_on"),
+            F.max("notified_on").alias("last_notified_on"),
+        )
+
     def read_load(self, load_id: str, provenance: bool = False) -> DataFrame:
         """Rows appended by one load (with ``src_file``/``src_line`` on request)."""
         df = self.spark.read.schema(f"{CASE_SCHEMA}, {PROVENANCE_SCHEMA}").parquet(self._load_path(load_id))

@@ -124,3 +124,13 @@ def test_header_audit_matches_duckdb(spark, sf_dir):
     from tests.oracle import assert_same
 
     assert_same(X.header_audit(spark, sf_dir), sf_dir, X.HEADER_AUDIT_SQL)
+
+
+def test_load_history(spark, landed, tmp_work):
+    table = CaseTable(spark, os.path.join(tmp_work, "h"))
+    first = X.load_folder(spark, landed, table, os.path.join(tmp_work, "hw"))
+    X.load_folder(spark, landed, table, os.path.join(tmp_work, "hw"))
+    hist = {r.load: r for r in table.history().collect()}
+    assert hist[first.load_id].rows == 6 and hist[first.load_id].files == 2
+    assert str(hist[first.load_id].first_notified_on) == "2024-01-05"
+    assert sum(r.rows for r in hist.values()) == 6
