@@ -129,7 +129,7 @@ class CaseTable:
         return self.read_load(load_id)
 
 
-def new_cases(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def new_cases(incoming: DataFrame, stored: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Incoming rows whose case_id the stored table does not hold.
 
     A left anti-join can only broadcast its right (stored) side, so a large
@@ -137,8 +137,9 @@ def new_cases(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     first reduced to those that also arrive (a semi-join whose incoming side
     adaptive execution broadcasts when its runtime size allows, leaving the
     stored side a plain scan), and the anti-join runs against that small set.
-    With a large incoming side both joins fall back to shuffle joins."""
-    ids = incoming.select("case_id")
+    With a large incoming side both joins fall back to shuffle joins.
+    ``ids`` may supply the incoming ids from a cheaper plan than ``incoming``."""
+    ids = incoming.select("case_id") if ids is None else ids.select("case_id")
     already = stored.select("case_id").join(ids, "case_id", "left_semi")
     return incoming.join(already, "case_id", "left_anti")
 
@@ -199,7 +200,8 @@ def load_raw_rows(
     work = os.path.join(work_dir, load_id)
     valid, rejected, skipped = stage_rows(raw, os.path.join(work, "staged"), skip_col)
     firsts = decode_prepared(first_per_key(valid), keep_order=True)
-    fresh = new_cases(firsts, table.read(exclude_load=load_id))
+    # Incoming ids by a hash aggregate of the staged rows, not by re-running the window.
+    fresh = new_cases(firsts, table.read(exclude_load=load_id), ids=valid.select("case_id").distinct())
     appended = table.write_load(fresh, load_id)
     audit = load_audit(valid, rejected, table.read_load(load_id, provenance=True), file_col)
     return LoadResult(load_id, appended, audit, rejected, skipped)
