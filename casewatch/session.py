@@ -20,6 +20,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.ui.enabled": "false",
 }
 
+# Temporary folders of local-mode sessions without a checkpoint folder, by application.
+_local_roots: dict[str, str] = {}
+
 
 def build_session(master: str | None = None, app_name: str = "casewatch", conf: dict[str, str] | None = None) -> SparkSession:
     """A SparkSession with the recommended settings; ``conf`` overrides them."""
@@ -38,13 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder must be visible to every executor and must be configured.  Only a
     local-mode session (one machine) without the setting gets a fresh
     temporary folder of its own."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _local_roots.get(spark.sparkContext.applicationId)
     if root:
         return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="casewatch-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    root = _local_roots[spark.sparkContext.applicationId] = tempfile.mkdtemp(prefix="casewatch-")
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
