@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.llm.staging import row_key, staged
+from casewatch.llm.staging import row_key, shuffled_join, staged
 
 RUN_LINES = 3
 LONG_LINE_WORDS = 50  # a line of so many words is a run by itself
@@ -53,7 +53,7 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words:
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"))
     found = staged(_fingerprints(docs.select(place.alias("place"), "text"), run_lines, long_line_words), "fingerprints")
     shared = staged(found.groupBy("fingerprint").agg(F.count("*").alias("places")).where("places > 1").select("fingerprint"), "shared")
-    runs = found.join(shared, "fingerprint").select("place", F.explode(F.expr(f"""
+    runs = shuffled_join(found, shared, "fingerprint").select("place", F.explode(F.expr(f"""
         concat(
             transform(
                 IF(size(near) >= {run_lines}, sequence(1, size(near) - {run_lines - 1}), array()),
@@ -63,7 +63,7 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words:
         )""")).alias("run")).select("run.run", F.struct("place", F.col("run.lines").alias("lines")).alias("spot"))
     runs = staged(runs, "runs")
     first = staged(runs.groupBy("run").agg(F.min("spot").alias("first"), F.max("spot").alias("last")).where("first != last").select("run", "first"), "first")
-    later = runs.join(first, "run").where("spot > first").select("spot.place.row_key", F.explode("spot.lines").alias("line"))
+    later = shuffled_join(runs, first, "run").where("spot > first").select("spot.place.row_key", F.explode("spot.lines").alias("line"))
     return later.distinct().groupBy("row_key").agg(F.collect_list("line").alias("lines"))
 
 
@@ -78,7 +78,7 @@ def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_w
     if there is one) counts what went; other columns and all rows stay."""
     gone = staged(repeated_lines(docs.select("doc_id", "text"), run_lines, long_line_words), "repeated")
     rows = docs.select(F.struct(*docs.columns).alias("doc"), row_key(F.col("doc_id"), F.col("text")).alias("row_key"))
-    cut = rows.join(gone, "row_key", "left").select("doc", "lines", F.when(F.col("lines").isNotNull(), F.split("doc.text", "\n", -1)).alias("parts"))
+    cut = shuffled_join(rows, gone, "row_key", "left").select("doc", "lines", F.when(F.col("lines").isNotNull(), F.split("doc.text", "\n", -1)).alias("parts"))
     rest = F.expr("array_join(transform(array_except(sequence(0, size(parts) - 1), lines), i -> parts[i]), '\n')")
     new = {"text": F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(rest), "n_dropped_lines": F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines"))}
     return cut.select(*(new.get(name, F.col("doc")[name]).alias(name) for name in dict.fromkeys([*docs.columns, "n_dropped_lines"])))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from casewatch.llm.components import components
-from casewatch.llm.staging import row_key, staged
+from casewatch.llm.staging import row_key, shuffled_join, staged
 
 HASH_SEED = 42
 
@@ -92,8 +92,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, doc_id:
     linked = copies.join(labels, copies.fingerprint == labels.node)
     groups = linked.groupBy("label").agg(F.min("least").alias("group"))
     grouped = labels.join(groups, "label").select(F.col("node").alias("fingerprint"), "group")
-    resolved = copies.join(grouped, "fingerprint", "left").select("fingerprint", F.coalesce("group", "least").alias("group"))
-    return marks.join(staged(resolved, "groups"), "fingerprint").select(
+    resolved = shuffled_join(copies, grouped, "fingerprint", "left").select("fingerprint", F.coalesce("group", "least").alias("group"))
+    return shuffled_join(marks, staged(resolved, "groups"), "fingerprint").select(
         "doc_id",
         "row_key",
         "fingerprint",
@@ -109,4 +109,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) ->
     groups = near_duplicates(docs, shingle_words, max_bits)
     chosen = staged(groups.where("representative").select("row_key").distinct(), "chosen")
     rows = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), F.struct(*docs.columns).alias("doc"))
-    return rows.join(chosen, "row_key").dropDuplicates(["row_key"]).select("doc.*")
+    return shuffled_join(rows, chosen, "row_key").dropDuplicates(["row_key"]).select("doc.*")
