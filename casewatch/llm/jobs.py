@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import byte_bpe, decontamination, line_dedup, quality, simhash
+from casewatch.llm import byte_bpe, decontamination, line_dedup, quality, simhash, suffix_dedup, token_counts
 from casewatch.sources.tables import read_table
 
 
@@ -74,3 +74,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without runs of lines that stand earlier in the
     corpus, and how many lines went."""
     return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, and the word pieces they split into."""
+    counts = token_counts.count_tokens(spark, F.col("text"), tokenizer_file("word_bpe_49k.json"))
+    return read_table(spark, data_dir, "documents").select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with passages of 50 words or more that stand in an earlier one:
+    the passages, how many words they have, and where they were found."""
+    found = suffix_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
+    size = F.aggregate("passages", F.lit(0).cast("long"), lambda total, passage: total + passage["end"] - passage["start"])
+    return found.select("doc_id", size.alias("n_repeated_words"), "passages", "sources")
