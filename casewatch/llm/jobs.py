@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import byte_bpe, decontamination, line_dedup, quality, simhash, suffix_dedup, token_counts
+from casewatch.llm import byte_bpe, decontamination, kneser_ney, line_dedup, quality, simhash, suffix_dedup, token_counts
 from casewatch.sources.tables import read_table
 
 
@@ -88,3 +88,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = suffix_dedup.repeated_passages(read_table(spark, data_dir, "documents"))
     size = F.aggregate("passages", F.lit(0).cast("long"), lambda total, passage: total + passage["end"] - passage["start"])
     return found.select("doc_id", size.alias("n_repeated_words"), "passages", "sources")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log probability under a model of the corpus.  One in seven
+    documents is held out from training, to show how the model does on new text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    model = kneser_ney.train(docs.where(~held_out))
+    return kneser_ney.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "scores.n_tokens",
+        "scores.n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "scores.base_score",
+        "scores.score",
+    )
