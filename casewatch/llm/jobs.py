@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import byte_bpe, decontamination, kneser_ney, line_dedup, quality, simhash, suffix_dedup, token_counts
+from casewatch.llm import byte_bpe, decontamination, kneser_ney, line_dedup, main_text, quality, simhash, suffix_dedup, token_counts
 from casewatch.sources.tables import read_table
 
 
@@ -105,3 +105,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "scores.base_score",
         "scores.score",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text and the number of its characters."""
+    pages = read_table(spark, data_dir, "pages")
+    return pages.select("page_id", "url", main_text.extract(F.col("html")).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
