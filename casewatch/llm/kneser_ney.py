@@ -84,7 +84,7 @@ class PairModel:
         d = self.pair_discounts
         total = np.maximum(1, lead["n"])
         left_over = np.where(lead["n"] > 0, (d[1] * lead["once"] + d[2] * lead["twice"] + d[3] * lead["more"]) / total, 1.0)
-        likely = (count - d[np.minimum(count, 3)]) / total[lead_of] + left_over[lead_of] * alone[which]
+        likely = (count - d[np.minimum(count, 3).astype(int)]) / total[lead_of] + left_over[lead_of] * alone[which]
         sums = lambda values: np.add.reduceat(values, first[:-1])
         return np.diff(first), sums((word["n"] > 0)[which].astype(np.int64)), sums(base[which]), sums(np.log10(likely))
 
@@ -92,11 +92,12 @@ class PairModel:
 def _buckets(n_keys: int, low: int, high: int) -> np.ndarray:
     """Lowest keys of buckets that share a range evenly."""
     n = n_keys // BUCKET_KEYS + 1
-    return np.array([low + (high - low) * i // n for i in range(n)], np.int64)
+    width = -(-(high - low) // n)
+    return np.array([key for i in range(n) if (key := low + width * i) < high], np.int64)
 
 
 def _bucketed(rows: DataFrame, files: SortedFiles) -> DataFrame:
-    width = int(files.starts[1] - files.starts[0]) if len(files.starts) > 1 else 1 << 62
+    width = int(files.starts[1]) - int(files.starts[0]) if len(files.starts) > 1 else 1 << 62
     place = F.floor((F.col("key").cast("decimal(20,0)") - F.lit(int(files.starts[0]))) / F.lit(width))
     return rows.withColumn("bucket", F.least(place, F.lit(len(files.starts) - 1)).cast("int"))
 
@@ -124,7 +125,7 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
         return np.concatenate([before[b] + np.searchsorted(vocabulary.column(b, "key"), hashes[low:high]) for b, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if low < high])
 
     starts = _buckets(n_tokens, 0, (n_words + 2) << 32)
-    pairs = SortedFiles(new_folder(spark, "pairs"), ("n",), starts)
+    pairs = SortedFiles(new_folder(spark, "pairs"), ("n",), starts, np.float32)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 
 @dataclass
 class SortedFiles:
-    """``folder`` has a file for each bucket and column; all numbers have 64 bits.
-    ``starts`` are the lowest keys of the buckets, in order."""
+    """``folder`` has a file for each bucket and column.  Keys have 64 bits, the
+    columns' numbers are of type ``kind``.  ``starts`` are the lowest keys of the
+    buckets, in order."""
 
     folder: str
     columns: tuple[str, ...]
     starts: np.ndarray
+    kind: type = np.int64
     _open: dict[tuple[int, str], np.ndarray] = field(default_factory=dict, repr=False)
 
     def __getstate__(self) -> dict:
@@ -36,12 +38,15 @@ class SortedFiles:
 
     def column(self, bucket: int, name: str) -> np.ndarray:
         if (bucket, name) not in self._open:
-            self._open[bucket, name] = _mapped(self.folder, f"{bucket}-{name}")
+            self._open[bucket, name] = _mapped(self.folder, f"{bucket}-{name}", self._kind(name))
         return self._open[bucket, name]
 
+    def _kind(self, name: str) -> type:
+        return np.int64 if name == "key" else self.kind
+
     def find(self, keys: np.ndarray) -> dict[str, np.ndarray]:
         """For keys in ascending order: their numbers, 0 where the table lacks them."""
-        found = {name: np.zeros(len(keys), np.int64) for name in self.columns}
+        found = {name: np.zeros(len(keys), self.kind) for name in self.columns}
         edges = np.searchsorted(keys, self.starts[1:])
         for bucket, (low, high) in enumerate(zip([0, *edges], [*edges, len(keys)], strict=True)):
             if low < high and len(stored := self.column(bucket, "key")):
@@ -67,7 +72,7 @@ class SortedFiles:
                         current = buckets[low]
                         streams = [_create(self.folder, f"{current}-{name}") for name in ("key", *self.columns)]
                     for name, (_, stream, _, _) in zip(("key", *self.columns), streams, strict=False):
-                        stream.write(np.ascontiguousarray(batch[name].to_numpy()[low:high], np.int64).tobytes())
+                        stream.write(np.ascontiguousarray(batch[name].to_numpy()[low:high], self._kind(name)).tobytes())
                 yield batch
             _finish(streams)
 
@@ -87,18 +92,18 @@ def _finish(streams: list[tuple]) -> None:
         files.move(part, path)
 
 
-def _mapped(folder: str, name: str) -> np.ndarray:
+def _mapped(folder: str, name: str, kind: type) -> np.ndarray:
     files, path = FileSystem.from_uri(folder)
     info = files.get_file_info(f"{path}/{name}")
     if info.type == FileType.NotFound or not info.size:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, kind)
     if isinstance(files, LocalFileSystem):
-        return np.memmap(info.path, np.int64, "r")
+        return np.memmap(info.path, kind, "r")
     # A remote file is mapped from a local copy, which goes with the mapping.
     descriptor, copy = tempfile.mkstemp()
     with os.fdopen(descriptor, "wb") as target, files.open_input_stream(info.path) as source:
         while block := source.read(1 << 24):
             target.write(block)
-    mapped = np.memmap(copy, np.int64, "r")
+    mapped = np.memmap(copy, kind, "r")
     os.unlink(copy)
     return mapped
