@@ -97,9 +97,10 @@ def _buckets(n_keys: int, low: int, high: int) -> np.ndarray:
 
 
 def _bucketed(rows: DataFrame, files: SortedFiles) -> DataFrame:
-    width = int(files.starts[1]) - int(files.starts[0]) if len(files.starts) > 1 else 1 << 62
-    place = F.floor((F.col("key").cast("decimal(20,0)") - F.lit(int(files.starts[0]))) / F.lit(width))
-    return rows.withColumn("bucket", F.least(place, F.lit(len(files.starts) - 1)).cast("int"))
+    if len(files.starts) == 1:
+        return rows.withColumn("bucket", F.lit(0))
+    width = int(files.starts[1]) - int(files.starts[0])
+    return rows.withColumn("bucket", F.expr(f"CAST((CAST(key AS DECIMAL(20, 0)) - CAST('{files.starts[0]}' AS DECIMAL(20, 0))) div CAST('{width}' AS DECIMAL(20, 0)) AS INT)"))
 
 
 def train(docs: DataFrame, text: str = "text") -> PairModel:
