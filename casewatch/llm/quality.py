@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from casewatch.llm import texts as tx
 
 TRAINING_ROWS = 4000  # labelled rows fitted on at most, drawn by a hash of their id
+TRAINING_SLICE_BYTES = 1 << 20  # of text whose features are found at once on the driver
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_PROBABILITY = 0.5
@@ -27,7 +28,7 @@ _BITS = 18  # of the hash of a feature; each kind has its own weights
 _GRAM_BYTES = 4
 _KINDS = 3
 _REPEAT_WORDS = 3
-_ROUNDS = 60
+_ROUNDS = 30
 _STEP = 0.3
 _SHRINK = 1e-6
 
@@ -141,6 +142,21 @@ def _descend(gradient, n: int) -> np.ndarray:
     return weights
 
 
+def _training_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For parts of the texts: the number of a text, the place of a feature's weight,
+    and the feature's share of its kind in that text."""
+    base = 0
+    for part in map(Slice.of, tx.slices(texts, TRAINING_SLICE_BYTES)):
+        n = len(part.offsets) - 1
+        for kind, (hashes, first, last) in enumerate(part.features()):
+            size = np.maximum(0, last - first)
+            at = np.repeat(first - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
+            keys, times = np.unique((np.repeat(np.arange(n), size) << _BITS) | hashes[at], return_counts=True)
+            text = keys >> _BITS
+            yield (base + text).astype(np.int32), ((kind << _BITS) | (keys & ((1 << _BITS) - 1))).astype(np.int32), (times / size[text]).astype(np.float32)
+        base += n
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "quality", doc_id: str = "doc_id") -> QualityModel:
     """Fit a model on rows with a label (1 keep, 0 reject; others are left out).
 
@@ -154,30 +170,18 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "quality", doc_id:
     if len(set(labels[n_held:])) < 2 or len(set(labels[:n_held])) < 2:
         side = 1.0 if not len(labels) or labels.mean() >= 0.5 else -1.0
         return QualityModel(np.zeros((_KINDS, 1 << _BITS), np.float32), 0.0, side)
-    texts = rows["text"].combine_chunks()
-    row, column, value, base = [], [], [], 0
-    for part in map(Slice.of, tx.slices(texts)):
-        n = len(part.offsets) - 1
-        for kind, (hashes, first, last) in enumerate(part.features()):
-            size = np.maximum(0, last - first)
-            at = np.repeat(first - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
-            keys, times = np.unique((np.repeat(np.arange(n), size) << _BITS) | hashes[at], return_counts=True)
-            row.append(base + (keys >> _BITS))
-            column.append((kind << _BITS) | (keys & ((1 << _BITS) - 1)))
-            value.append(times / size[keys >> _BITS])
-        base += n
-    row, column, value = map(np.concatenate, (row, column, value))
-    seen = row >= n_held
-    r, c, v = row[seen], column[seen], value[seen]
-    used, c = np.unique(c, return_inverse=True)
+    features = list(_training_features(rows["text"].combine_chunks()))
+    held = np.arange(len(labels)) < n_held
+
+    def scores_with(weights: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(row, value * weights[column], len(labels)) for row, column, value in features)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        error = _logistic(np.bincount(r, v * weights[c], len(labels))) - labels
-        return np.bincount(c, v * error[r], len(used)) / len(labels) + _SHRINK * weights
+        error = np.where(held, 0, _logistic(scores_with(weights)) - labels).astype(np.float32)
+        return sum(np.bincount(column, value * error[row], len(weights)) for row, column, value in features) / len(labels) + _SHRINK * weights
 
-    weights = np.zeros(_KINDS << _BITS)
-    weights[used] = _descend(gradient, len(used))
-    scores = np.bincount(row[~seen], value[~seen] * weights[column[~seen]], len(labels))[:n_held]
+    weights = _descend(gradient, _KINDS << _BITS)
+    scores = scores_with(weights)[:n_held]
     spread = scores.std() or 1.0
 
     def slope_and_offset(line: np.ndarray) -> np.ndarray:
