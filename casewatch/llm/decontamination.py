@@ -196,7 +196,7 @@ def without_words(texts: pa.Array, positions: pa.Array) -> pa.Array:
     for text, at in zip(texts.to_pylist(), positions.to_pylist(), strict=True):
         if text is not None and at:
             data = text.encode()
-            spans = [m.span() for m in _WORD.finditer(data)]
+            spans = [m.span() for m in _WORD.finditer(data.lower())]
             breaks = [i for i in range(1, len(at)) if at[i] > at[i - 1] + 1]
             runs = zip([0, *breaks], [*breaks, len(at)], strict=True)
             gone = [(spans[at[i]][0], spans[at[j - 1]][1]) for i, j in runs]
