@@ -60,7 +60,9 @@ class Slice:
         first, last = self.words.first[:-1], self.words.first[1:]
         shift = np.uint64(64 - _BITS)
         yield (self.hashes >> shift).astype(np.int32), first, last
-        yield (tx.hash_runs(self.hashes, 2) >> shift).astype(np.int32), first, np.maximum(first, last - 1)
+        pairs = (tx.hash_runs(self.hashes, 2) >> shift).astype(np.int32)
+        begin = np.minimum(first, len(pairs))  # a last text without words begins after all pairs
+        yield pairs, begin, np.maximum(begin, last - 1)
         octets = self.data.astype(np.uint32)
         grams = octets[: max(0, len(octets) - _GRAM_BYTES + 1)].copy()
         for k in range(1, _GRAM_BYTES):
