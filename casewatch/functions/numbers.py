@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.nulls import _col, null_rule
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+WHOLE_PATTERN = r"^[+-]?[0-9]*(\.0*)?\z"
 
 
 def is_number_text(c: str | Column) -> Column:
@@ -33,5 +34,4 @@ def parse_number(c: str | Column) -> Column:
 
 def parse_whole_number(c: str | Column) -> Column:
     """BIGINT value when the text is a whole number ('007' and '7.0' are 7), else NULL."""
-    d = parse_number(c)
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    return F.when(null_rule(c).rlike(WHOLE_PATTERN), parse_number(c).try_cast("bigint"))

@@ -30,7 +30,7 @@ def scan_extract_files(spark: SparkSession, folder: str, report_dir: str | None
     kept, over-long lines skipped) is written to ``report_dir`` (a new folder
     under the shared checkpoint folder by default; an existing folder is an
     error)."""
-    scan = scan_extract_folder(spark, folder)
+    scan = scan_extract_folder(spark, folder, required=())
     scan.report.write.mode("errorifexists").parquet(report_dir or new_work_dir(spark, "scan-report"))
     return scan.rows
 

@@ -68,7 +68,7 @@ def build_report_payload(spark: SparkSession, data_dir: str, out_dir: str | None
     ``out_dir`` (a new folder under the shared checkpoint folder by default;
     an existing folder is an error)."""
     payload = report_payload(read_table(spark, data_dir, "stored_cases"))
-    payload.coalesce(1).write.mode("errorifexists").json(out_dir or new_work_dir(spark, "report-payload"))
+    payload.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(out_dir or new_work_dir(spark, "report-payload"))
     return payload
 
 

@@ -32,14 +32,9 @@ ID_COLUMN = "NU_NOTIFIC"
 _QUOTED = r'"[^"]*(?:""[^"]*)*"'
 
 
-# Broadcast the per-split table only up to this many rows (one row per input
-# split: about a million at 100 TB with 128 MB splits, i.e. tens of MB).
-MAX_BROADCAST_SPLITS = 2_000_000
-
-
 @dataclass
 class NumberedLines:
-    lines: DataFrame  # file_name, line_no, line
+    lines: DataFrame  # file_name, line_no, line, _layout (hash of the file's header names)
     splits: DataFrame  # file_name, _block, _first, _before, _first_line (cached, one row per split)
 
     def headers(self) -> dict[str, list[str]]:
@@ -56,6 +51,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> Numbere
     text = (
         spark.read.option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "false")
+        .option("lineSep", "\n")
         .text(folder)
     )
     return number_lines(tag_text(text))
@@ -82,7 +78,7 @@ def number_lines(tagged: DataFrame) -> NumberedLines:
         "_block",
         F.monotonically_increasing_id().alias("_rid"),
         F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
-    )
+    ).withColumn("line", F.when(F.col("line").endswith("\r"), F.expr("left(line, length(line) - 1)")).otherwise(F.col("line")))
     splits = t.groupBy("file_name", "_block").agg(
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"), F.min_by("line", "_rid").alias("_first_line")
     )
@@ -93,13 +89,10 @@ def number_lines(tagged: DataFrame) -> NumberedLines:
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
         "_first_line",
+        F.xxhash64(split_header(F.first("_first_line").over(Window.partitionBy("file_name").orderBy("_block")))).alias("_layout"),
     ).cache()
-    # The split table's row count is its size bound; past the limit the join
-    # shuffles instead of broadcasting.
-    small = splits.count() <= MAX_BROADCAST_SPLITS
-    side = F.broadcast(splits.drop("_first_line")) if small else splits.drop("_first_line")
-    lines = t.join(side, ["file_name", "_block"]).select(
-        "file_name", (F.col("_before") + F.col("_rid") - F.col("_first") + 1).alias("line_no"), "line"
+    lines = t.join(splits.drop("_first_line"), ["file_name", "_block"]).select(
+        "file_name", (F.col("_before") + F.col("_rid") - F.col("_first") + 1).alias("line_no"), "line", "_layout"
     )
     return NumberedLines(lines, splits)
 
@@ -110,7 +103,9 @@ def field_count(line: Column) -> Column:
 
 
 def split_header(line: Column) -> Column:
-    return F.split(line, SEP, -1)
+    """The names in a header line, which may be quoted like data."""
+    names = F.split(line, SEP + r'(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    return F.transform(names, lambda name: F.regexp_replace(F.regexp_replace(name, r'^"|"$', ""), '""', '"'))
 
 
 @dataclass
@@ -133,15 +128,15 @@ def bind_fields(lines: DataFrame, headers: dict[str, list[str]], columns: tuple[
     variants = sorted({tuple(h) for h in headers.values()})
     width = max((len(v) for v in variants), default=1)
     schema = ", ".join(f"c{i} STRING" for i in range(width))
-    file_variant = {f: variants.index(tuple(h)) for f, h in headers.items()}
-    variant_of = F.create_map(*[x for f, v in sorted(file_variant.items()) for x in (F.lit(f), F.lit(v))]) if file_variant else None
-    vid = F.element_at(variant_of, F.col("file_name")) if variant_of is not None else F.lit(None).cast("int")
-    parsed = lines.where((F.col("line_no") > 1) & (F.length("line") > 0)).select(
+    vid = F.lit(None).cast("int")
+    for i, names in enumerate(variants):
+        vid = F.when(F.col("_layout") == F.xxhash64(F.array(*map(F.lit, names))), i).otherwise(vid)
+    parsed = lines.where(F.col("line_no") > 1).select(
         "file_name",
         "line_no",
         vid.alias("_variant"),
         field_count(F.col("line")).alias("_nf"),
-        F.from_csv("line", schema, {"sep": SEP, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}).alias("_f"),
+        F.from_csv("line", schema, {"sep": SEP, "quote": '"', "escape": '"', "lineSep": "\n", "mode": "PERMISSIVE"}).alias("_f"),
     )
 
     def bound(name: str) -> Column:

@@ -61,7 +61,7 @@ class ExtractStream:
     # -------------------------------------------------------------- running
 
     def source(self) -> DataFrame:
-        reader = self.spark.readStream.format("text").option("pathGlobFilter", "*.csv")
+        reader = self.spark.readStream.format("text").option("pathGlobFilter", "*.csv").option("lineSep", "\n")
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         return tag_text(reader.load(self.watch_dir))
@@ -112,8 +112,9 @@ class ExtractStream:
         finally:
             numbered.splits.unpersist()
 
-    def run_available(self, timeout_seconds: float | None = None) -> None:
-        """Process every file present now, in batches, then stop."""
+    def run_available(self) -> None:
+        """Process every file present now, in batches; returns when all are done, and
+        raises if one fails."""
         self._ensure_base()
         query = (
             self.source()
@@ -122,11 +123,7 @@ class ExtractStream:
             .trigger(availableNow=True)
             .start()
         )
-        query.awaitTermination(timeout_seconds)
-        if query.isActive:
-            query.stop()
-        if query.exception() is not None:
-            raise query.exception()
+        query.awaitTermination()
 
     # -------------------------------------------------------------- results
 

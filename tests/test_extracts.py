@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from casewatch.functions.numbers import parse_whole_number
 from casewatch.operators.loading import CaseTable
 from casewatch.plans import extracts as X
 from casewatch.sources.extracts import scan_extract_folder
@@ -134,3 +135,19 @@ def test_load_history(spark, landed, tmp_work):
     assert hist[first.load_id].rows == 6 and hist[first.load_id].files == 2
     assert str(hist[first.load_id].first_notified_on) == "2024-01-05"
     assert sum(r.rows for r in hist.values()) == 6
+
+
+def test_quoted_headers_and_line_ends(spark, tmp_path):
+    """Made-up files: a quoted header, Windows line ends, a blank line, a bare
+    carriage return within a field, and no id column."""
+    (tmp_path / "a.csv").write_bytes(b'"NU_NOTIFIC";"SG_UF"\r\n1;SP\r\n\r\n2;R\rJ\r\n')
+    (tmp_path / "b.csv").write_bytes(b"SG_UF\nBA\n")
+    rows = scan_extract_folder(spark, str(tmp_path), ("NU_NOTIFIC", "SG_UF"), required=()).rows
+    got = sorted((r.file_name, r.line_no, r.NU_NOTIFIC, r.SG_UF) for r in rows.collect())
+    assert got == [("a.csv", 2, "1", "SP"), ("a.csv", 3, None, None), ("a.csv", 4, "2", "R\rJ"), ("b.csv", 2, None, "BA")]
+
+
+def test_whole_numbers(spark):
+    texts = ["2.00000000001", "123\n", "2.0", "007", "7.", "-3", "2.5", "."]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_whole_number("t")).collect()
+    assert [row[0] for row in rows] == [None, None, 2, 7, 7, -3, None, None]

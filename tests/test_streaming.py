@@ -22,13 +22,13 @@ def test_stream_equals_batch_load_across_restarts(spark, tmp_work):
     watch = os.path.join(tmp_work, "watch")
     stream = _stream(spark, tmp_work, watch)
     _write(watch, "a.csv", A_CSV)
-    stream.run_available(120)
+    stream.run_available()
     _write(watch, "b.csv", B_CSV)
     _write(watch, "c.csv", C_CSV)
     os.utime(os.path.join(watch, "b.csv"), (1_900_000_000, 1_900_000_000))
     os.utime(os.path.join(watch, "c.csv"), (1_900_000_100, 1_900_000_100))
     stream = _stream(spark, tmp_work, watch)  # a restart: a new query on the same checkpoint
-    stream.run_available(120)
+    stream.run_available()
     got = {tuple(r) for r in stream.appended().collect()}
     batch_table = CaseTable(spark, os.path.join(tmp_work, "batch-table"))
     batch = X.load_folder(spark, watch, batch_table, os.path.join(tmp_work, "batch-work"))
@@ -51,7 +51,7 @@ def test_replayed_batch_adds_nothing_twice(spark, tmp_work):
     _write(watch, "b.csv", B_CSV)
     os.utime(os.path.join(watch, "b.csv"), (1_900_000_000, 1_900_000_000))
     stream = _stream(spark, tmp_work, watch)
-    stream.run_available(120)
+    stream.run_available()
     before = sorted(tuple(r) for r in stream.appended().collect())
     audit_before = sorted(tuple(r) for r in stream.audit().collect())
     # Simulate a failure after the last batch's writes but before its commit.
@@ -62,7 +62,7 @@ def test_replayed_batch_adds_nothing_twice(spark, tmp_work):
     if os.path.exists(crc):
         os.remove(crc)
     stream = _stream(spark, tmp_work, watch)
-    stream.run_available(120)
+    stream.run_available()
     assert sorted(tuple(r) for r in stream.appended().collect()) == before
     assert sorted(tuple(r) for r in stream.audit().collect()) == audit_before
     assert stream.table.read().count() == len(before)
