@@ -125,6 +125,14 @@ WHERE {R.whole('NU_NOTIFIC')} IS NOT NULL AND {R.whole('NU_NOTIFIC')} NOT IN (SE
 """
 
 
+def state_case_fatality_by_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality of each state and final classification over cleaned cases, unknown
+    values as groups of their own.  Deaths from other causes don't count."""
+    pairs = clean_raw_rows(spark, data_dir).groupBy("state", "classification")
+    counts = pairs.agg(F.count(F.lit(1)).alias("cases"), F.count(F.when(F.col("outcome") == "Óbito", 1)).alias("deaths"))
+    return counts.withColumn("mortality_percent", guarded_percent("deaths", "cases"))
+
+
 def monthly_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned cases per (notifying municipality code, month).
 
