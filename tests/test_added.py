@@ -37,7 +37,7 @@ def test_onset_to_notification_delay(spark, sf_dir):
 
 
 def test_fatality_covers_every_clean_case(spark, small_dir):
-    cases = raw_rows.clean_raw_rows(spark, small_dir)
-    rows = raw_rows.state_case_fatality_by_classification(spark, small_dir).collect()
+    cases = rr.clean_raw_rows(spark, small_dir)
+    rows = rr.state_case_fatality_by_classification(spark, small_dir).collect()
     assert sum(row.cases for row in rows) == cases.count()
     assert sum(row.deaths for row in rows) == cases.where("outcome = 'Óbito'").count()
