@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,18 @@ class BytePairs:
     def __init__(self, rank_file: bytes, leaf_chars: int = LEAF_CHARS):
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
         self.leaf_chars = leaf_chars
-        self.coder = tiktoken.Encoding("byte-pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
         by_id = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             by_id[rank] = token
         self.tokens = pa.array(by_id, pa.large_binary())
         self.lengths = np.array([len(token) for token in by_id])
 
+    @cached_property
+    def coder(self) -> tiktoken.Encoding:
+        """Made when first used; workers that only decode do without."""
+        return tiktoken.Encoding("byte-pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
     def encode(self, text: str) -> np.ndarray:
         if len(text) <= self.leaf_chars:
             return np.array(self.coder.encode_ordinary(text), np.uint32)
@@ -95,7 +100,11 @@ def encode(spark: SparkSession, text: Column, rank_path: str) -> Column:
     @F.arrow_udf(BinaryType())
     def token_ids(texts: pa.Array) -> pa.Array:
         pairs = _byte_pairs(ranks.value)
-        return pa.array([pairs.encode(t.as_py() or "").astype("<u4").tobytes() for t in texts], pa.binary())
+        ids, ends = bytearray(), [0]  # one buffer, so that the ids of a batch are held once
+        for text in texts:
+            ids += pairs.encode(text.as_py() or "").astype("<u4").tobytes()
+            ends.append(len(ids))
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(ids)])
 
     # Marked so that several uses of the ids don't each encode the text again.
     return token_ids.asNondeterministic()(text)

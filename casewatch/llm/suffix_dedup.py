@@ -21,6 +21,7 @@ from casewatch.llm import texts as tx
 from casewatch.llm.staging import row_key, staged
 
 PASSAGE_WORDS = 50
+SLICE_BYTES = 4 << 20  # of text whose suffixes are compared before the shuffle
 _WINDOW = 16  # places of which one is selected
 _GRAM_WORDS = 10
 _HEAD_WORDS = PASSAGE_WORDS - _WINDOW + 1
@@ -107,7 +108,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     frequent, has more rows than there are slices."""
     for batch in batches:
         done = 0
-        for part in tx.slices(batch["text"]):
+        for part in tx.slices(batch["text"], SLICE_BYTES):
             ids, keys = batch["doc_id"].slice(done, len(part)), batch["row_key"].slice(done, len(part)).to_numpy()
             done += len(part)
             data, offsets = tx.raw_bytes(part)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20  # of text worked on at once; a longer text is a slice of its own
+SLICE_BYTES = 512 << 10  # of text worked on at once; a longer text is a slice of its own
 _BLOCK = 1 << 18  # bytes hashed at once, few enough for the processor's cache
 
 _ODD = 0x9E3779B97F4A7C15
