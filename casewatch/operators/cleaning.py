@@ -22,6 +22,7 @@ from casewatch.functions.codes import (
 from casewatch.functions.dates import parse_date
 from casewatch.functions.nulls import null_rule
 from casewatch.functions.numbers import parse_whole_number
+from casewatch.staging import staged
 
 CASE_COLUMNS: tuple[str, ...] = (
     "case_id",
@@ -158,11 +159,21 @@ def dedupe_first(raw: DataFrame) -> DataFrame:
     return first_per_key(ids).select("case_id", *ORDER_COLUMNS)
 
 
-def kept_rows(raw: DataFrame) -> DataFrame:
-    """(case_id, kept_src_file, kept_src_line) per valid id."""
-    return dedupe_first(raw).select(
-        "case_id", F.col("src_file").alias("kept_src_file"), F.col("src_line").alias("kept_src_line")
-    )
+def repeated_firsts(rows: DataFrame) -> DataFrame:
+    """For each id with several rows: ``case_id`` and its first row, as a struct.
+
+    Each task reduces an id to one row before the shuffle.  The result is written
+    and read back: adaptive execution splits a hot id's rows across tasks only
+    where neither side of a join is still to be aggregated."""
+    rest = [c for c in rows.columns if c not in ("case_id", *ORDER_COLUMNS)]
+    firsts = rows.groupBy("case_id").agg(F.min(F.struct(*ORDER_COLUMNS, *rest)).alias("first"), F.count(F.lit(1)).alias("n"))
+    return staged(firsts.where("n > 1").select("case_id", "first"), "first-rows")
+
+
+def _later_rows(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Rows that are not the first of their id, with that row as ``first``."""
+    is_later = (F.col("src_file") != F.col("first.src_file")) | (F.col("src_line") != F.col("first.src_line"))
+    return rows.join(firsts, "case_id").where(is_later)
 
 
 def quarantine_rows(raw: DataFrame, keep_raw_fields: bool = False) -> DataFrame:
@@ -171,13 +182,15 @@ def quarantine_rows(raw: DataFrame, keep_raw_fields: bool = False) -> DataFrame:
     ``missing_id``: NU_NOTIFIC is missing; ``invalid_id``: present but not a whole
     number; ``duplicate``: an earlier row has the same id (the kept row is named).
 
-    Duplicates are found on compact columns (provenance and id); with
-    ``keep_raw_fields`` the raw fields are attached to the rejected rows only,
-    so the wide text of kept rows never crosses a shuffle."""
+    First rows are found on compact columns (provenance and id), and only those
+    of repeated ids are joined.  With ``keep_raw_fields`` rejected rows carry
+    their raw fields."""
+    fields = [c for c in raw.columns if c not in ORDER_COLUMNS] if keep_raw_fields else []
     tagged = raw.select(
         *ORDER_COLUMNS,
         null_rule("NU_NOTIFIC").isNull().alias("_missing"),
         parse_whole_number("NU_NOTIFIC").alias("case_id"),
+        *fields,
     )
     bad = tagged.where(F.col("case_id").isNull()).select(
         *ORDER_COLUMNS,
@@ -185,18 +198,18 @@ def quarantine_rows(raw: DataFrame, keep_raw_fields: bool = False) -> DataFrame:
         F.lit(None).cast("bigint").alias("case_id"),
         F.lit(None).cast("string").alias("kept_src_file"),
         F.lit(None).cast("bigint").alias("kept_src_line"),
+        *fields,
     )
-    dup = (
-        tagged.where(F.col("case_id").isNotNull())
-        .join(kept_rows(raw), "case_id")
-        .where((F.col("src_file") != F.col("kept_src_file")) | (F.col("src_line") != F.col("kept_src_line")))
-        .select(*ORDER_COLUMNS, F.lit("duplicate").alias("reason"), "case_id", "kept_src_file", "kept_src_line")
+    valid = tagged.where(F.col("case_id").isNotNull())
+    later = _later_rows(valid, repeated_firsts(valid.select("case_id", *ORDER_COLUMNS))).select(
+        *ORDER_COLUMNS,
+        F.lit("duplicate").alias("reason"),
+        "case_id",
+        F.col("first.src_file").alias("kept_src_file"),
+        F.col("first.src_line").alias("kept_src_line"),
+        *fields,
     )
-    rejected = bad.unionByName(dup)
-    if not keep_raw_fields:
-        return rejected
-    raw_cols = [c for c in raw.columns if c not in ORDER_COLUMNS]
-    return rejected.join(raw, list(ORDER_COLUMNS)).select(*rejected.columns, *raw_cols)
+    return bad.unionByName(later)
 
 
 def ignored_corrections(raw: DataFrame) -> DataFrame:
@@ -204,29 +217,19 @@ def ignored_corrections(raw: DataFrame) -> DataFrame:
 
     ``changed`` lists the differing columns in table order (two NULLs are
     equal).  Both sides travel through the shuffles in compact form and are
-    decoded after the join; the join with one kept row per id lets adaptive
-    execution split a hot id's rows across tasks."""
+    decoded after the join."""
     prepared = prepare_rows(raw).where(F.col("case_id").isNotNull())
-    compact = [c for c in prepared.columns if c not in ORDER_COLUMNS and c != "case_id"]
-    firsts = first_per_key(prepared).select(
-        "case_id",
-        F.col("src_file").alias("kept_src_file"),
-        F.col("src_line").alias("kept_src_line"),
-        *[F.col(c).alias(f"_kept{c}") for c in compact],
-    )
-    joined = prepared.join(firsts, "case_id").where(
-        (F.col("src_file") != F.col("kept_src_file")) | (F.col("src_line") != F.col("kept_src_line"))
-    )
+    joined = _later_rows(prepared, repeated_firsts(prepared))
     mine = decoders({c: F.col(f"_raw_{c}") for c in CODED})
-    kept = decoders({c: F.col(f"_kept_raw_{c}") for c in CODED})
+    kept = decoders({c: F.col(f"first._raw_{c}") for c in CODED})
     pairs = {c: (mine[c], kept[c]) for c in CODED}
-    pairs["notified_on"] = (F.col("notified_on"), F.col("_keptnotified_on"))
-    pairs["state"] = (F.col("state"), F.col("_keptstate"))
+    pairs["notified_on"] = (F.col("notified_on"), F.col("first.notified_on"))
+    pairs["state"] = (F.col("state"), F.col("first.state"))
     changed = F.filter(
         F.array(*[F.when(~pairs[c][0].eqNullSafe(pairs[c][1]), F.lit(c)) for c in VALUE_COLUMNS]),
         lambda x: x.isNotNull(),
     )
     return (
-        joined.select("case_id", "kept_src_file", "kept_src_line", *ORDER_COLUMNS, changed.alias("changed"))
+        joined.select("case_id", *[F.col(f"first.{c}").alias(f"kept_{c}") for c in ORDER_COLUMNS], *ORDER_COLUMNS, changed.alias("changed"))
         .where(F.size("changed") > 0)
     )
