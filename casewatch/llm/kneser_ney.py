@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from casewatch.llm import texts as tx
 from casewatch.llm.sorted_files import SortedFiles
-from casewatch.llm.staging import new_folder, staged
+from casewatch.staging import new_folder, staged
 
 SLICE_BYTES = 16 << 20  # of text counted at once
 BUCKET_KEYS = 2_000_000  # in a file, about

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.llm.staging import row_key, shuffled_join, staged
+from casewatch.llm.staging import row_key, shuffled_join
+from casewatch.staging import staged
 
 RUN_LINES = 3
 LONG_LINE_WORDS = 50  # a line of so many words is a run by itself

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from casewatch.llm.components import components
-from casewatch.llm.staging import row_key, shuffled_join, staged
+from casewatch.llm.staging import row_key, shuffled_join
+from casewatch.staging import staged
 
 HASH_SEED = 42
 

@@ -1,46 +1,10 @@
-"""Intermediate results written to the shared work folder.
-
-A staged table cuts lineage, so a lost executor costs one step and not the whole
-job, is computed once however often it is read, and has a known size, from
-which adaptive execution chooses and splits joins.  Tables are removed when
-Python exits, as results may still be read until then."""
+"""Joins of tables that grow with the corpus, and keys for their rows."""
 
 from __future__ import annotations
 
-import atexit
-
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.session import new_work_dir
-
-_staged: list[str] = []
-
-
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` and read it back."""
-    folder = new_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A folder that is removed when Python exits."""
-    folder = new_work_dir(spark, purpose)
-    _staged.append(folder)
-    return folder
-
-
-@atexit.register
-def _remove_staged() -> None:
-    context = SparkContext._active_spark_context
-    if context is None or context._jsc is None:
-        return
-    for folder in _staged:
-        path = context._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-
 
 def shuffled_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """A join for two sides that both grow with the corpus.  It is shuffled at any

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.llm import texts as tx
-from casewatch.llm.staging import row_key, staged
+from casewatch.llm.staging import row_key
+from casewatch.staging import staged
 
 PASSAGE_WORDS = 50
 SLICE_BYTES = 4 << 20  # of text whose suffixes are compared before the shuffle

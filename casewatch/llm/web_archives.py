@@ -20,7 +20,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.llm.staging import new_folder, shuffled_join, staged
+from casewatch.llm.staging import shuffled_join
+from casewatch.staging import new_folder, staged
 
 REVISIT_BYTES = 1000  # shorter payloads are stored every time
 FILE_BYTES = 256 << 20  # of records in one WARC file, before compression
