@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from casewatch.llm import texts as tx
-from casewatch.llm.sorted_files import SortedFiles
+from casewatch.llm.sorted_files import SortedFiles, even_starts
 from casewatch.staging import new_folder, staged
 
 SLICE_BYTES = 16 << 20  # of text counted at once
@@ -89,20 +89,6 @@ class PairModel:
         return np.diff(first), sums((word["n"] > 0)[which].astype(np.int64)), sums(base[which]), sums(np.log10(likely))
 
 
-def _buckets(n_keys: int, low: int, high: int) -> np.ndarray:
-    """Lowest keys of buckets that share a range evenly."""
-    n = n_keys // BUCKET_KEYS + 1
-    width = -(-(high - low) // n)
-    return np.array([key for i in range(n) if (key := low + width * i) < high], np.int64)
-
-
-def _bucketed(rows: DataFrame, files: SortedFiles) -> DataFrame:
-    if len(files.starts) == 1:
-        return rows.withColumn("bucket", F.lit(0))
-    width = int(files.starts[1]) - int(files.starts[0])
-    return rows.withColumn("bucket", F.expr(f"CAST((CAST(key AS DECIMAL(20, 0)) - CAST('{files.starts[0]}' AS DECIMAL(20, 0))) div CAST('{width}' AS DECIMAL(20, 0)) AS INT)"))
-
-
 def train(docs: DataFrame, text: str = "text") -> PairModel:
     """Count the words and pairs of all ``docs``; a null text is empty."""
     spark = docs.sparkSession
@@ -115,8 +101,8 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
 
     counted = staged(docs.mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
     n_tokens, n_words = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    vocabulary = SortedFiles(new_folder(spark, "vocabulary"), ("n",), _buckets(n_words, -(1 << 63), 1 << 63))
-    sizes = _bucketed(counted, vocabulary).repartition("bucket")
+    vocabulary = SortedFiles(new_folder(spark, "vocabulary"), ("n",), even_starts(n_words, -(1 << 63), 1 << 63, BUCKET_KEYS))
+    sizes = vocabulary.bucketed(counted).repartition("bucket")
     sizes = dict(vocabulary.write(sizes.select("bucket", "key", "n")).groupBy("bucket").count().collect())
     before = np.cumsum([1, *(sizes.get(i, 0) for i in range(len(vocabulary.starts)))])  # numbers begin at 1
 
@@ -125,7 +111,7 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
         edges = np.searchsorted(bucket, np.arange(len(vocabulary.starts) + 1))
         return np.concatenate([before[b] + np.searchsorted(vocabulary.column(b, "key"), hashes[low:high]) for b, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if low < high])
 
-    starts = _buckets(n_tokens, 0, (n_words + 2) << 32)
+    starts = even_starts(n_tokens, 0, (n_words + 2) << 32, BUCKET_KEYS)
     pairs = SortedFiles(new_folder(spark, "pairs"), ("n",), starts, np.float32)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +124,7 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
                 previous[first[:-1]] = n_words + 1
                 yield _summed(previous * _PAIR + number)
 
-    found = _bucketed(docs.mapInArrow(neighbours, "key long, n long"), pairs).repartition("bucket")
+    found = pairs.bucketed(docs.mapInArrow(neighbours, "key long, n long")).repartition("bucket")
     found = pairs.write(found.groupBy("bucket", "key").agg(F.sum("n").alias("n")))
     times = lambda condition: F.expr(f"CAST({condition} AS LONG)")
     as_first = F.struct(F.expr("shiftright(key, 32) * 2").alias("side"), "n", times("n = 1").alias("once"), times("n = 2").alias("twice"), times("n > 2").alias("more"), times("n = 3").alias("three"), times("n = 4").alias("four"))
@@ -147,8 +133,8 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
     sides = staged(sides.groupBy("side").agg(*(F.sum(c).alias(c) for c in ("n", "once", "twice", "more", "three", "four"))), "sides")
 
     leading = sides.where("side % 2 = 0").select(F.expr("side div 2").alias("key"), "n", "once", "twice", "more")
-    after = SortedFiles(new_folder(spark, "after"), ("n", "once", "twice", "more"), _buckets(n_words, 0, n_words + 2))
-    after.write(_bucketed(leading, after).repartition("bucket").select("bucket", "key", "n", "once", "twice", "more")).groupBy().count().collect()
+    after = SortedFiles(new_folder(spark, "after"), ("n", "once", "twice", "more"), even_starts(n_words, 0, n_words + 2, BUCKET_KEYS))
+    after.write(after.bucketed(leading).repartition("bucket").select("bucket", "key", "n", "once", "twice", "more")).groupBy().count().collect()
 
     follows = sides.where("side % 2 = 1").select(F.expr("side div 2").alias("number"), F.col("n").alias("follows"))
     seen = sides.where("side % 2 = 0").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice", "three", "four", "more"))).first()
@@ -167,7 +153,7 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
 
     full = counted.mapInArrow(numbered, "key long, n long, number long").join(follows, "number")
     words_by_hash = SortedFiles(new_folder(spark, "known"), ("n", "number", "follows"), vocabulary.starts)
-    words_by_hash.write(_bucketed(full, words_by_hash).repartition("bucket").select("bucket", "key", "n", "number", "follows")).groupBy().count().collect()
+    words_by_hash.write(words_by_hash.bucketed(full).repartition("bucket").select("bucket", "key", "n", "number", "follows")).groupBy().count().collect()
     return PairModel(n_tokens, n_words, n_pairs, words_by_hash, pairs, after, _discounts(seen[:4]), word_discounts, taken / max(1, n_pairs) if n_pairs else 1.0)
 
 

@@ -16,6 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def even_starts(n_keys: int, low: int, high: int, bucket_keys: int) -> np.ndarray:
+    """Lowest keys of buckets that share a range evenly, about ``bucket_keys`` in each."""
+    n = n_keys // bucket_keys + 1
+    width = -(-(high - low) // n)
+    return np.array([key for i in range(n) if (key := low + width * i) < high], np.int64)
 
 
 @dataclass
@@ -56,6 +64,13 @@ class SortedFiles:
                     found[name][low:high][there] = self.column(bucket, name)[at[there]]
         return found
 
+    def bucketed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``bucket`` of their ``key``, for buckets of even width."""
+        if len(self.starts) == 1:
+            return rows.withColumn("bucket", F.lit(0))
+        width = int(self.starts[1]) - int(self.starts[0])
+        return rows.withColumn("bucket", F.expr(f"CAST((CAST(key AS DECIMAL(20, 0)) - CAST('{self.starts[0]}' AS DECIMAL(20, 0))) div CAST('{width}' AS DECIMAL(20, 0)) AS INT)"))
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` (``bucket``, ``key`` and the columns, each key once, all
         rows of a bucket in one partition) as they pass through.  A task that runs

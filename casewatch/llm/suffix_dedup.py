@@ -2,11 +2,13 @@
 
 Of all suffixes of all texts, those are retained that begin where a run of ten
 words hashes lowest among sixteen consecutive ones.  The text itself selects
-these places, so a repeated passage has them at the same words everywhere.  The
-suffixes are sorted by the 35 words they begin with, each is compared with the
-one before it and with the first of its kind, and the match is extended to both
-sides.  A passage of at least 50 words holds one such place followed by 35 words,
-and so is always found."""
+these places, so a repeated passage has them at the same words everywhere.  A run
+of 50 words holds one such place followed by 35 words, its head.
+
+Only runs around heads that stand in the corpus twice can be repeated.  For each
+of these runs the first place is looked up, so a passage is found in whatever
+surroundings its parts stand elsewhere.  Heads and first places are kept as files
+of sorted hashes, and the text itself is never shuffled."""
 
 from __future__ import annotations
 
@@ -14,24 +16,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm import texts as tx
+from casewatch.llm.sorted_files import SortedFiles, even_starts
 from casewatch.llm.staging import row_key
-from casewatch.staging import staged
+from casewatch.staging import new_folder, staged
 
 PASSAGE_WORDS = 50
-SLICE_BYTES = 4 << 20  # of text whose suffixes are compared before the shuffle
+SLICE_BYTES = 4 << 20  # of text worked on at once
+BUCKET_KEYS = 250_000  # in a file, about
 _WINDOW = 16  # places of which one is selected
 _GRAM_WORDS = 10
 _HEAD_WORDS = PASSAGE_WORDS - _WINDOW + 1
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_NAMED, _UNNAMED = 1, 2  # whether a first place's document has an id; 0 is no place
 
-# ``around``: 16-bit codes of the words before a suffix, nearest first, then of
-# those after its head; zero beyond the text.  A row without it is a match already
-# made, from word ``start`` to ``end``.
-_ROWS = "head long, doc_id long, row_key long, start int, end int, source long, around binary"
+_PASSAGES = "doc_id long, row_key long, passages array<struct<start: int, end: int>>, sources array<long>"
+_PASSAGE_LIST = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
@@ -57,106 +60,76 @@ def _places(words: tx.Words, hashes: np.ndarray) -> np.ndarray:
     return at[text[at] == text[at + _HEAD_WORDS - 1]]
 
 
-def _around(words: tx.Words, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    codes = (hashes >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
+def _runs_at(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the ``n`` words from each of some places on."""
+    runs = np.zeros(len(at), np.uint64)
+    for k in range(n):
+        runs = runs * _SPREAD + hashes[at + k]
+    return tx.mix(runs).view(np.int64)
+
+
+def _heads(texts: pa.Array) -> tuple[tx.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a slice and their hashes, the selected ones, and their heads."""
+    data, offsets = tx.raw_bytes(texts)
+    words = tx.find_words(data, offsets)
+    hashes = tx.hash_spans(data, words.start, words.end)
+    at = _places(words, hashes)
+    return words, hashes, at, _runs_at(hashes, at, _HEAD_WORDS)
+
+
+def _runs(texts: pa.Array, shared: SortedFiles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``PASSAGE_WORDS`` words of a slice that hold a shared head: their
+    texts, first words and hashes, in order of the text."""
+    words, hashes, at, heads = _heads(texts)
+    distinct, which = np.unique(heads, return_inverse=True)
+    at = at[shared.find(distinct)["n"][which] > 0]
+    start = np.unique(at[:, None] - np.arange(_WINDOW))
+    start = start[(start >= 0) & (start + PASSAGE_WORDS <= len(words))]
     text = words.text
-    first, last = words.first[text[at]], words.first[text[at] + 1]
-    codes_at = np.zeros((len(at), 2 * _WINDOW), np.uint16)
-    for k in range(_WINDOW):
-        left, right = at - 1 - k, at + _HEAD_WORDS + k
-        ok = left >= first
-        codes_at[ok, k] = codes[left[ok]]
-        ok = right < last
-        codes_at[ok, _WINDOW + k] = codes[right[ok]]
-    return codes_at
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many words on each side two suffixes have in common."""
-    same = (a == b) & (a != 0)
-    reach = lambda part: np.logical_and.accumulate(part, axis=1).sum(axis=1)
-    return reach(same[:, :_WINDOW]), reach(same[:, _WINDOW:])
-
-
-def _compare(head: np.ndarray, doc: np.ndarray, at: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For suffixes in order of head, document and place: which of them open their
-    group, and for the others that match one before them, the match's first and
-    last word and the number of that suffix."""
-    n = len(head)
-    opens = np.ones(n, bool)
-    opens[1:] = head[1:] != head[:-1]
-    number = np.arange(n)
-    later = number[~opens]
-    start, end, source = at[later].copy(), at[later].copy(), later.copy()
-    for other in (np.maximum.accumulate(np.where(opens, number, 0))[later], later - 1):
-        left, right = _common(around[later], around[other])
-        size = _HEAD_WORDS + left + right
-        better = (size > end - start) & ((doc[later] != doc[other]) | (at[later] != at[other]))
-        start[better], end[better], source[better] = (at[later] - left)[better], (at[later] + _HEAD_WORDS + right)[better], other[better]
-    found = end - start >= PASSAGE_WORDS
-    return opens, later[found], start[found], end[found], source[found]
-
-
-def _table(head, doc_id, key, start, end, source, around) -> pa.RecordBatch:
-    columns = [pa.array(head, pa.int64()), doc_id, pa.array(key, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32()), source]
-    packed = pa.nulls(len(key), pa.binary()) if around is None else pa.array([row.tobytes() for row in around], pa.binary())
-    return pa.RecordBatch.from_arrays([*columns, packed], ["head", "doc_id", "row_key", "start", "end", "source", "around"])
-
-
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The selected suffixes of documents.  Suffixes alike within a slice are
-    compared at once and only the first goes on, so that no head, however
-    frequent, has more rows than there are slices."""
-    for batch in batches:
-        done = 0
-        for part in tx.slices(batch["text"], SLICE_BYTES):
-            ids, keys = batch["doc_id"].slice(done, len(part)), batch["row_key"].slice(done, len(part)).to_numpy()
-            done += len(part)
-            data, offsets = tx.raw_bytes(part)
-            words = tx.find_words(data, offsets)
-            hashes = tx.hash_spans(data, words.start, words.end)
-            place = _places(words, hashes)
-            if not len(place):
-                continue
-            around = _around(words, hashes, place)
-            head = np.zeros(len(place), np.uint64)
-            for k in range(_HEAD_WORDS):
-                head = head * _SPREAD + hashes[place + k]
-            head = tx.mix(head).view(np.int64)
-            text = words.text[place]
-            in_order = sorted(range(len(part)), key=lambda i: (ids[i].as_py() is None, ids[i].as_py() or 0, keys[i]))
-            rank = np.empty(len(part), np.int64)
-            rank[in_order] = np.arange(len(part))
-            order = np.lexsort((place, rank[text], head))
-            head, text, around, at = head[order], text[order], around[order], (place - words.first[text])[order]
-            opens, later, start, end, source = _compare(head, keys[text], at, around)
-            yield _table(head[opens], ids.take(pa.array(text[opens])), keys[text[opens]], at[opens], at[opens], pa.nulls(opens.sum(), pa.int64()), around[opens])
-            yield _table(keys[text[later]], ids.take(pa.array(text[later])), keys[text[later]], start, end, ids.take(pa.array(text[source])), None)
-
-
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches among suffixes sorted by head, document and place."""
-    kept = None  # of the last head so far: its first suffix and its latest
-    for batch in batches:
-        made = batch.filter(batch["around"].is_null())
-        yield made
-        rows = pa.Table.from_batches([batch.filter(batch["around"].is_valid())])
-        if not len(rows):
-            continue
-        n_kept = len(kept) if kept is not None else 0
-        if n_kept:
-            rows = pa.concat_tables([kept, rows])
-        rows = rows.combine_chunks()
-        head, key, at = (rows[name].to_numpy() for name in ("head", "row_key", "start"))
-        around = np.frombuffer(b"".join(rows["around"].to_pylist()), np.uint16).reshape(len(rows), -1)
-        opens, later, start, end, source = _compare(head, key, at, around)
-        new = later >= n_kept
-        later, start, end, source = later[new], start[new], end[new], source[new]
-        ids = rows["doc_id"].combine_chunks()
-        ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
-        yield _table(head[later], ids.take(pa.array(later)), key[later], start, end, ids.take(pa.array(source)), None)
-        first = int(np.flatnonzero(opens)[-1])
-        kept = rows.take(pa.array(sorted({first, len(rows) - 1})))
+    start = start[text[start] == text[start + PASSAGE_WORDS - 1]]
+    return text[start], start - words.first[text[start]], _runs_at(hashes, start, PASSAGE_WORDS)
+
+
+def _shared_heads(rows: DataFrame) -> SortedFiles:
+    """The heads that stand in the corpus more than once."""
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in tx.slices(batch["text"], SLICE_BYTES):
+                keys, counts = np.unique(_heads(part)[3], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+
+    counted = rows.select("text").mapInArrow(heads, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return _stored(staged(counted.where("n > 1"), "heads"), "shared", ("n",))
+
+
+def _first_places(rows: DataFrame, shared: SortedFiles) -> SortedFiles:
+    """Where each run that stands in the corpus more than once stands first."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in tx.slices(batch["text"], SLICE_BYTES):
+                ids, keys = batch["doc_id"].slice(done, len(part)), batch["row_key"].slice(done, len(part)).to_numpy()
+                done += len(part)
+                text, start, runs = _runs(part, shared)
+                named = np.where(ids.is_null().to_numpy(zero_copy_only=False), _UNNAMED, _NAMED)[text]
+                doc, key = ids.fill_null(0).to_numpy()[text], keys[text]
+                order = np.lexsort((start, key, doc, named, runs))
+                _, first, counts = np.unique(runs[order], return_index=True, return_counts=True)
+                first = order[first]
+                columns = [runs[first], named[first], doc[first], key[first], start[first], counts]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "named", "doc_id", "row_key", "start", "n"])
+
+    found = rows.mapInArrow(places, "key long, named long, doc_id long, row_key long, start long, n long")
+    first = found.groupBy("key").agg(F.min(F.struct("named", "doc_id", "row_key", "start")).alias("first"), F.sum("n").alias("n"))
+    return _stored(staged(first.where("n > 1").select("key", "first.*"), "first"), "places", ("named", "doc_id", "row_key", "start"))
+
+
+def _stored(table: DataFrame, purpose: str, columns: tuple[str, ...]) -> SortedFiles:
+    files = SortedFiles(new_folder(table.sparkSession, purpose), columns, even_starts(table.count(), -(1 << 63), 1 << 63, BUCKET_KEYS))
+    files.write(files.bucketed(table).repartition("bucket").select("bucket", "key", *columns)).groupBy().count().collect()
+    return files
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -165,18 +138,35 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns a row per document that has any: ``doc_id``, ``row_key``, the
     ``passages`` in order (first word, from 0, and the word after the last) and the
-    ids of the documents they were found in, ``sources``.  Rows alike in id and
-    text are one document; null and short texts have no passages."""
+    ids of the documents where their parts stand first, ``sources``.  Passages that
+    overlap or touch are one.  Rows alike in id and text are one document; null and
+    short texts have no passages."""
     rows = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text")
-    suffixes = rows.mapInArrow(_suffixes, _ROWS)
-    in_order = suffixes.repartition("head").sortWithinPartitions("head", F.col("doc_id").asc_nulls_last(), "row_key", "start")
-    matches = staged(in_order.mapInArrow(_matches, _ROWS).select("doc_id", "row_key", "start", "end", "source").distinct(), "matches")
-    before = Window.partitionBy("row_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    islands = matches.withColumn("opens", F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int"))
-    islands = islands.withColumn("island", F.sum("opens").over(Window.partitionBy("row_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)))
-    passages = islands.groupBy("row_key", "island").agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("source").alias("sources"))
-    return passages.groupBy("row_key").agg(
-        F.first("doc_id").alias("doc_id"),
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passages"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("sources"),
-    ).select("doc_id", "row_key", "passages", "sources")
+    shared = _shared_heads(rows)
+    places = _first_places(rows, shared)
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in tx.slices(batch["text"], SLICE_BYTES):
+                ids, keys = batch["doc_id"].slice(done, len(part)), batch["row_key"].slice(done, len(part))
+                done += len(part)
+                text, start, runs = _runs(part, shared)
+                distinct, which = np.unique(runs, return_inverse=True)
+                first = {name: values[which] for name, values in places.find(distinct).items()}
+                later = (first["named"] > 0) & ((first["row_key"] != keys.to_numpy()[text]) | (first["start"] != start))
+                text, start, named, source = text[later], start[later], first["named"][later] == _NAMED, first["doc_id"][later]
+                if not len(text):
+                    continue
+                own, edges = np.unique(text, return_index=True)
+                found, sources = [], []
+                for low, high in zip(edges, [*edges[1:], len(text)], strict=True):
+                    at = start[low:high]
+                    breaks = np.flatnonzero(np.diff(at) > PASSAGE_WORDS)
+                    opens, ends = at[np.concatenate([[0], breaks + 1])], at[np.concatenate([breaks, [-1]])] + PASSAGE_WORDS
+                    found.append([{"start": s, "end": e} for s, e in zip(opens.tolist(), ends.tolist(), strict=True)])
+                    sources.append(np.unique(source[low:high][named[low:high]]))
+                own = pa.array(own, pa.int64())
+                yield pa.RecordBatch.from_arrays([ids.take(own), keys.take(own), pa.array(found, _PASSAGE_LIST), pa.array(sources, pa.list_(pa.int64()))], ["doc_id", "row_key", "passages", "sources"])
+
+    return rows.mapInArrow(passages, _PASSAGES).dropDuplicates(["row_key"])

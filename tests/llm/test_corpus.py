@@ -95,6 +95,20 @@ def test_repeated_passages(docs):
     assert suffix_dedup.repeated_passages(docs.limit(0)).isEmpty()
 
 
+def test_passages_whose_core_has_many_surroundings(spark):
+    core, rng = words(30, 40).split(), random.Random(4)
+    versions = [words(100 + i, 8).split() + core + words(200 + i, 8).split() for i in range(12)]
+    texts = [words(1000 + i, 20).split() + rng.choice(versions) + words(2000 + i, 20).split() for i in range(80)]
+    first, expected = {}, {}
+    for doc_id, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            if first.setdefault(tuple(text[at : at + 50]), doc_id) != doc_id:
+                expected.setdefault(doc_id, set()).update(range(at, at + 50))
+    rows = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = suffix_dedup.repeated_passages(rows.repartition(3)).collect()
+    assert {row.doc_id: {i for p in row.passages for i in range(*p)} for row in found} == expected
+
+
 def test_piece_counts_equal_greedy_splitting(spark, docs, tmp_path):
     rng = random.Random(2)
     for _ in range(40):
