@@ -5,7 +5,8 @@ is a fingerprint.  A run of lines at least that long has the same fingerprints
 wherever it stands, so only fingerprints found in two places or more can belong
 to a repeated run.  These are extended to both sides: each window of lines around
 one is compared with the first place that holds the same lines.  Windows that
-match there overlap into whole runs, which go.
+match there overlap into whole runs, which go.  A long passage on fewer lines, one
+or two, is a run and a fingerprint by itself.
 
 Built-in Spark functions do all the work."""
 
@@ -18,33 +19,41 @@ from casewatch.llm.staging import row_key, shuffled_join
 from casewatch.staging import staged
 
 RUN_LINES = 3
-LONG_LINE_WORDS = 50  # a line of so many words is a run by itself
+LONG_LINE_WORDS = 50  # a line of so many words is a run by itself, as are two neighbours that share them
 
 
 def _fingerprints(docs: DataFrame, run_lines: int, long_line_words: int) -> DataFrame:
     """A row for each fingerprint, with the lines around it that could form a run
-    with it: ``near``, of ``line`` numbers and hashes."""
+    with it: ``near``, of ``line`` numbers and hashes.  A ``pair`` of lines has one
+    fingerprint, and only itself near."""
     lines = docs.select("place", F.expr("""
         filter(
             transform(split(text, '\\n', -1), (line, i) -> struct(i AS line, xxhash64(trim(line)) AS hash, trim(line) = '' AS blank, length(line) - length(replace(line, ' ')) + 1 AS words)),
             x -> NOT x.blank
         )""").alias("lines")).select("place", "lines", F.expr("lines.hash").alias("hashes"), F.size("lines").alias("n"))
     minima = lines.withColumn("at", F.expr(f"""
-        array_union(
+        concat(
+            transform(array_union(
+                transform(
+                    IF(n >= {run_lines}, sequence(0, n - {run_lines}), array()),
+                    i -> CAST(i + array_position(slice(hashes, i + 1, {run_lines}), array_min(slice(hashes, i + 1, {run_lines}))) - 1 AS INT)
+                ),
+                filter(transform(lines, (x, i) -> IF(x.words >= {long_line_words}, i, -1)), i -> i >= 0)
+            ), i -> struct(i AS i, false AS pair)),
             transform(
-                IF(n >= {run_lines}, sequence(0, n - {run_lines}), array()),
-                i -> CAST(i + array_position(slice(hashes, i + 1, {run_lines}), array_min(slice(hashes, i + 1, {run_lines}))) - 1 AS INT)
-            ),
-            filter(transform(lines, (x, i) -> IF(x.words >= {long_line_words}, i, -1)), i -> i >= 0)
+                filter(IF(n >= 2, sequence(0, n - 2), array()), i -> lines[i].words + lines[i + 1].words >= {long_line_words}),
+                i -> struct(i AS i, true AS pair)
+            )
         )"""))
     # A plain explode would make Spark test for empty arrays at the scan, where it
     # would compute them anew for every line.
-    return minima.select("place", "lines", "hashes", "n", F.explode_outer("at").alias("i")).where("i IS NOT NULL").select(
+    return minima.select("place", "lines", "hashes", "n", F.explode_outer("at").alias("at")).where("at IS NOT NULL").select("place", "lines", "hashes", "n", "at.i", "at.pair").select(
         "place",
-        F.expr("hashes[i]").alias("fingerprint"),
-        F.expr(f"lines[i].words >= {long_line_words}").alias("long"),
+        "pair",
+        F.expr("IF(pair, xxhash64(slice(hashes, i + 1, 2)), hashes[i])").alias("fingerprint"),
+        F.expr(f"NOT pair AND lines[i].words >= {long_line_words}").alias("long"),
         F.expr("lines[i].line").alias("line"),
-        F.expr(f"transform(slice(lines, greatest(i - {run_lines - 2}, 1), least(i + {run_lines}, n) - greatest(i - {run_lines - 1}, 0)), x -> struct(x.line, x.hash))").alias("near"),
+        F.expr(f"transform(IF(pair, slice(lines, i + 1, 2), slice(lines, greatest(i - {run_lines - 2}, 1), least(i + {run_lines}, n) - greatest(i - {run_lines - 1}, 0))), x -> struct(x.line, x.hash))").alias("near"),
     )
 
 
@@ -57,10 +66,11 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words:
     runs = shuffled_join(found, shared, "fingerprint").select("place", F.explode(F.expr(f"""
         concat(
             transform(
-                IF(size(near) >= {run_lines}, sequence(1, size(near) - {run_lines - 1}), array()),
+                IF(NOT pair AND size(near) >= {run_lines}, sequence(1, size(near) - {run_lines - 1}), array()),
                 i -> struct(xxhash64(transform(slice(near, i, {run_lines}), x -> x.hash)) AS run, transform(slice(near, i, {run_lines}), x -> x.line) AS lines)
             ),
-            IF(long, array(struct(xxhash64(fingerprint) AS run, array(line) AS lines)), array())
+            IF(long, array(struct(xxhash64(fingerprint) AS run, array(line) AS lines)), array()),
+            IF(pair, array(struct(fingerprint AS run, transform(near, x -> x.line) AS lines)), array())
         )""")).alias("run")).select("run.run", F.struct("place", F.col("run.lines").alias("lines")).alias("spot"))
     runs = staged(runs, "runs")
     first = staged(runs.groupBy("run").agg(F.min("spot").alias("first"), F.max("spot").alias("last")).where("first != last").select("run", "first"), "first")
@@ -70,7 +80,7 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words:
 
 def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
     """``docs`` (with ``doc_id`` and ``text``) without the later places of runs of at
-    least ``run_lines`` lines, or of one line of ``long_line_words`` words.
+    least ``run_lines`` lines, or of one or two lines of ``long_line_words`` words.
 
     Lines are compared without white space at their ends; blank lines don't count
     and stay.  Documents come in the order of their ids, null last, and a run can

@@ -88,6 +88,15 @@ def test_repeated_lines(docs):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).isEmpty()
 
 
+def test_long_passages_on_two_lines(spark):
+    passage, short = f"{words(40, 34)}\n\n{words(41, 33)}", f"{words(42, 20)}\n{words(43, 20)}"
+    texts = [f"{words(44, 9)}\n{passage}\n{words(45, 9)}", f"{words(46, 9)}\n{passage}\n{words(47, 9)}", passage, short, short + "\n"]
+    cut = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = {row.doc_id: row for row in cut.collect()}
+    assert [rows[i].n_dropped_lines for i in range(5)] == [0, 2, 2, 0, 0]
+    assert rows[1].text == f"{words(46, 9)}\n\n{words(47, 9)}" and rows[2].text == ""
+
+
 def test_repeated_passages(docs):
     found = {row.doc_id: row for row in suffix_dedup.repeated_passages(docs).collect()}
     assert set(found) == {5, 7, 11}  # the last repeats itself
