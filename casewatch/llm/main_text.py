@@ -1,9 +1,10 @@
 """The main text of web pages, by the distribution of text over their lines.
 
 Markup is stripped so that each block of a page is one line.  Elements that say
-they are no part of an article count as empty lines, and text inside links counts
-for nothing.  Sums over a sliding window of lines then surge where running text
-begins and dive where it ends; the text between the greatest pair is kept."""
+they are no part of an article count as empty lines.  If a page marks its article,
+all text in it is kept.  Otherwise text inside links counts for nothing, and sums
+over a sliding window of lines surge where text begins and dive where it ends;
+all stretches of running text are kept."""
 
 from __future__ import annotations
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 WINDOW_LINES = 3
+RUNNING_TEXT = 80  # characters a block, on average; menus and imprints have shorter ones
 
 # Elements whose content is not text, or text for other purposes than reading.
 _RAW = "script|style|noscript|template|svg|textarea|select|iframe|title|object|canvas"
@@ -47,21 +49,25 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return any(word in _ASIDE_NAMES for word in names)
 
 
-def text_lines(page: str) -> list[tuple[str, int]]:
+def text_lines(page: str) -> list[tuple[str, int, str]]:
     """The blocks of a page in order, white space made single, with the length of
-    their text outside links.  An element that is no part of an article is one
-    empty line."""
-    lines: list[tuple[str, int]] = []
+    their text outside links and the element they stand in: article, main or none.
+    An element that is no part of an article is one empty line."""
+    lines: list[tuple[str, int, str]] = []
     parts: list[str] = []
     linked: list[str] = []
-    in_link = heading = in_article = seen_article = False
+    in_link = heading = seen_article = False
+    opened = dict.fromkeys(("article", "main"), 0)
     aside, depth = "", 0  # the element being left out, and how many like it are open
 
+    def within() -> str:
+        return next((tag for tag, n in opened.items() if n), "")
+
     def close_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             away = 0 if heading else len(" ".join(html.unescape("".join(linked)).split()))
-            lines.append((text, max(0, len(text) - away)))
+            lines.append((text, max(0, len(text) - away), within()))
         parts.clear()
         linked.clear()
 
@@ -90,16 +96,16 @@ def text_lines(page: str) -> list[tuple[str, int]]:
                 in_link = not closing
             elif tag == "br":
                 parts.append(" ")
-            if closing or not token[4] or tag in _EMPTY or not _is_aside(tag, token[4], in_article):
+            if closing or not token[4] or tag in _EMPTY or not _is_aside(tag, token[4], bool(within())):
                 continue
         close_line()
         in_link = False
         heading = not closing and len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
-        if not closing and tag not in _EMPTY and _is_aside(tag, token[4], in_article):
+        if not closing and tag not in _EMPTY and _is_aside(tag, token[4], bool(within())):
             aside, depth = tag, 1
-            lines.append(("", 0))
+            lines.append(("", 0, within()))
         elif tag in _ARTICLE:
-            in_article = not closing
+            opened[tag] = max(0, opened[tag] + (-1 if closing else 1))
             seen_article = True
     if not aside:
         parts.append(page[at:])
@@ -108,17 +114,25 @@ def text_lines(page: str) -> list[tuple[str, int]]:
 
 
 def main_text(page: str, window_lines: int = WINDOW_LINES) -> str:
-    """The text between the surge and the dive that have the most between them."""
+    """All text of the article or main element, if it has at least half the text of
+    the page; otherwise the longest stretch of text and all others that run."""
     lines = text_lines(page)
-    sizes = np.array([size for _, size in lines], np.int64)
+    sizes = np.array([size for _, size, _ in lines], np.int64)
+    for tags in (("article",), ("article", "main")):
+        inside = [(text, size) for text, size, tag in lines if tag in tags and text]
+        if inside and 2 * sum(size for _, size in inside) >= sizes.sum():
+            return "\n".join(text for text, _ in inside)
     if not sizes.any():
         return ""
     sums = np.convolve(sizes, np.ones(window_lines, np.int64))  # sums[i]: lines i - window + 1 to i
     running = np.concatenate([[0], (sums > 0).astype(np.int8), [0]])
     surges, dives = np.flatnonzero(np.diff(running) == 1), np.flatnonzero(np.diff(running) == -1) - window_lines + 1
     total = np.concatenate([[0], np.cumsum(sizes)])
-    best = int(np.argmax(total[dives] - total[surges]))
-    return "\n".join(text for text, _ in lines[surges[best] : dives[best]] if text)
+    blocks = np.concatenate([[0], np.cumsum([text != "" for text, _, _ in lines])])
+    size = total[dives] - total[surges]
+    kept = size >= RUNNING_TEXT * (blocks[dives] - blocks[surges])
+    kept[np.argmax(size)] = True
+    return "\n".join(text for low, high in zip(surges[kept], dives[kept], strict=True) for text, _, _ in lines[low:high] if text)
 
 
 @F.arrow_udf(StringType())

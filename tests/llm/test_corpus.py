@@ -161,6 +161,15 @@ def test_main_text():
     assert [main_text.main_text(p) for p in ("", "<p>", "plain", "<div class=menu><article><p>x")] == ["", "", "plain", "x"]
 
 
+def test_main_text_on_both_sides_of_a_gap():
+    parts = [words(50, 60), words(51, 60), words(52, 40), words(53, 40)]
+    gap = "<div class=ad>Buy!</div>" * 3
+    body = f"<p>{parts[0]}<p>{parts[1]}{gap}<p>{parts[2]}<p>{parts[3]}"
+    assert main_text.main_text(f"<div>{body}</div>{gap}<p>(c) us").split("\n") == parts
+    links = "<ul><li><a href=/1>One</a><li><a href=/2>Two</a></ul>"
+    assert main_text.main_text(f"{links}<article>{links}{body}{gap}<p>End.{links}</article>{links}").split("\n") == ["One", "Two", *parts, "End.", "One", "Two"]
+
+
 def test_archives(spark):
     same = b"HTTP/1.1 200 OK\r\nX: 1\r\n\r\n" + b"p" * 1200
     contents = [same, b"HTTP/1.1 200 OK\r\n\r\nshort", same, b"plain"]
