@@ -30,7 +30,8 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
 _ASIDE = frozenset("nav header footer aside form button dialog menu".split())
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 # Words in class, id or role that mark menus, notices, adverts and the like.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner promo promotion sponsor sponsored "
@@ -38,6 +39,19 @@ _ASIDE_NAMES = frozenset(
     "cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe subscription signup login search form "
     "share sharing social related recommended comment comments respond replies disqus contentinfo complementary".split()
 )
+# Within an article, ids are made from titles and a word may be its topic.  There a
+# class name counts only as a whole: words that mark other parts, and words for boxes.
+_BOXES = frozenset(
+    "area banner bar block box button buttons container form header icons inner items links list message notice overlay "
+    "alert articles posts stories content section slot unit wrap wrapper".split()
+)
+_MARKS = _ASIDE_NAMES - _BOXES - {"masthead"}
+_ASIDE_ROLES = frozenset("navigation search complementary contentinfo dialog alertdialog menu menubar toolbar".split())
+
+
+def _marks_aside(name: str) -> bool:
+    words = set(re.split(r"[-_]+", name))
+    return not words.isdisjoint(_MARKS) and words <= _MARKS | _BOXES
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -45,8 +59,10 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return not (tag == "header" and in_article)
     if tag in _ARTICLE and not in_article and "comment" not in attributes or tag in ("html", "body"):
         return False
-    names = (word for value in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", value.lower()))
-    return any(word in _ASIDE_NAMES for word in names)
+    names = [(kind.lower(), value.strip("\"'").lower()) for kind, value in _NAMES.findall(attributes)]
+    if in_article:
+        return any(name in _ASIDE_ROLES if kind == "role" else _marks_aside(name) for kind, value in names if kind != "id" for name in value.split())
+    return any(word in _ASIDE_NAMES for kind, value in names if kind != "id" or tag not in _HEADINGS for word in re.split(r"[^a-z]+", value))
 
 
 def text_lines(page: str) -> list[tuple[str, int, str]]:

@@ -170,6 +170,12 @@ def test_main_text_on_both_sides_of_a_gap():
     assert main_text.main_text(f"{links}<article>{links}{body}{gap}<p>End.{links}</article>{links}").split("\n") == ["One", "Two", *parts, "End.", "One", "Two"]
 
 
+def test_main_text_keeps_sections_named_by_their_titles():
+    page = """<article><h2 id="related-work">Related work</h2><section id="social-impact" class="search-engines"><p>Impact</p></section>
+      <div class="header">Top</div><div class="share-buttons">Share</div><div class="wide ad">Buy!</div><div role="navigation">Next</div></article>"""
+    assert main_text.main_text(page) == "Related work\nImpact\nTop"
+
+
 def test_archives(spark):
     same = b"HTTP/1.1 200 OK\r\nX: 1\r\n\r\n" + b"p" * 1200
     contents = [same, b"HTTP/1.1 200 OK\r\n\r\nshort", same, b"plain"]
