@@ -1,9 +1,10 @@
-"""How likely texts are under an interpolated modified Kneser-Ney model of word
-pairs, counted over the whole corpus.
+"""How likely texts are under an interpolated modified Kneser-Ney model of runs of
+words, counted over the whole corpus.
 
-Spark counts words, then pairs of neighbouring words.  The counts become files of
-sorted numbers, which the scoring workers map into memory, so the model may
-outgrow any executor.  A text is its words, in lower case, and one end."""
+Spark counts words, then runs of as many neighbours as the model's order, and from
+these the shorter runs.  The counts become files of sorted hashes, which the
+scoring workers map into memory, so the model may outgrow any executor.  A text
+is its words, in lower case, and one end; before it stand marks of its start."""
 
 from __future__ import annotations
 
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -20,10 +21,11 @@ from casewatch.llm import texts as tx
 from casewatch.llm.sorted_files import SortedFiles, even_starts
 from casewatch.staging import new_folder, staged
 
+ORDER = 3  # words in the longest runs
 SLICE_BYTES = 16 << 20  # of text counted at once
 BUCKET_KEYS = 2_000_000  # in a file, about
 _END = np.int64(0x5EED0FE2D)  # stands in for the hash of a text's end
-_PAIR = np.int64(1 << 32)  # a pair is the first word's number times this, plus the second's
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 SCORES = StructType([StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()), StructField("score", DoubleType())])
 
@@ -49,48 +51,107 @@ def _discounts(seen: list[int]) -> np.ndarray:
     return np.array([0, *np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [1, 2, 3])])
 
 
+def _runs(number: np.ndarray, first: np.ndarray, order: int, start: int) -> list[np.ndarray]:
+    """The numbers of the words before each token, farthest first, and its own."""
+    place = np.arange(len(number)) - np.repeat(first[:-1], np.diff(first))
+    return [np.where(place >= k, np.roll(number, k), start) for k in range(order - 1, -1, -1)]
+
+
+def _keys(run: list[np.ndarray]) -> np.ndarray:
+    """A hash of each run, from the numbers of its words."""
+    keys = np.zeros(len(run[0]), np.uint64)
+    for number in run:
+        keys = tx.mix(keys * _SPREAD + number.astype(np.uint64) + np.uint64(1))
+    return keys.view(np.int64)
+
+
+def _packed(run: list[np.ndarray]) -> pa.Array:
+    """Runs as binary values of four bytes a word."""
+    data = np.stack(run, axis=1).astype("<u4")
+    offsets = np.arange(len(data) + 1, dtype=np.int32) * np.int32(4 * len(run))
+    return pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _unpacked(runs: pa.Array, size: int) -> list[np.ndarray]:
+    data, _ = tx.raw_bytes(runs.cast(pa.large_binary()))
+    return list(data.view("<u4").reshape(-1, size).T)
+
+
+def _found(files: SortedFiles, keys: np.ndarray) -> dict[str, np.ndarray]:
+    distinct, which = np.unique(keys, return_inverse=True)
+    return {name: values[which] for name, values in files.find(distinct).items()}
+
+
+@dataclass
+class Level:
+    """Runs of one length.  ``runs``: by hash, the count of each; for all but the
+    longest, that is how many words it follows.  ``after``: by the hash of a run
+    without its last word, the sum of these counts and the share taken off them."""
+
+    runs: SortedFiles
+    after: SortedFiles
+    discounts: np.ndarray
+
+
 @dataclass
-class PairModel:
+class RunModel:
     """``words``: by hash, the number and count of each word, and how many words it
-    follows.  ``pairs``: counts of neighbours.  ``after``: by a word's number, how
-    often it leads a pair, and with how many words once, twice, and more often."""
+    follows.  ``levels``: runs of two words, of three, and so on."""
 
     n_tokens: int
     n_words: int
     n_pairs: int
     words: SortedFiles
-    pairs: SortedFiles
-    after: SortedFiles
-    pair_discounts: np.ndarray
+    levels: list[Level]
     word_discounts: np.ndarray
     word_share: float  # of a word's own probability that goes to all words alike
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The values of :data:`SCORES` for a slice of texts."""
         tokens, first = _tokens(texts)
-        distinct, which = np.unique(tokens, return_inverse=True)
-        word = self.words.find(distinct)
+        word = _found(self.words, tokens)
         base = np.log10((word["n"] + 1) / (self.n_tokens + self.n_words + 1))
         spread = self.word_share / (self.n_words + 1)
-        alone = (word["follows"] - self.word_discounts[np.minimum(word["follows"], 3)]) / max(1, self.n_pairs) + spread
-        number = word["number"][which]
-        previous = np.concatenate([[0], number[:-1]])
-        previous[first[:-1]] = self.n_words + 1  # the start of a text
-        # Number 0 is any unknown word; pairs with it are never found.
-        pairs, pair_of = np.unique(previous * _PAIR + number, return_inverse=True)
-        count = self.pairs.find(pairs)["n"][pair_of]
-        leads, lead_of = np.unique(previous, return_inverse=True)
-        lead = self.after.find(leads)
-        d = self.pair_discounts
-        total = np.maximum(1, lead["n"])
-        left_over = np.where(lead["n"] > 0, (d[1] * lead["once"] + d[2] * lead["twice"] + d[3] * lead["more"]) / total, 1.0)
-        likely = (count - d[np.minimum(count, 3).astype(int)]) / total[lead_of] + left_over[lead_of] * alone[which]
+        likely = (word["follows"] - self.word_discounts[np.minimum(word["follows"], 3)]) / max(1, self.n_pairs) + spread
+        # Number 0 is any unknown word; runs with it are never found.
+        run = _runs(word["number"], first, len(self.levels) + 1, self.n_words + 1)
+        for size, level in enumerate(self.levels, 2):
+            count = _found(level.runs, _keys(run[-size:]))["n"].astype(np.float64)
+            after = _found(level.after, _keys(run[-size:-1]))
+            left_over = np.where(after["n"] > 0, after["share"], 1.0)
+            likely = (count - level.discounts[np.minimum(count, 3).astype(int)]) / np.maximum(1, after["n"]) + left_over * likely
         sums = lambda values: np.add.reduceat(values, first[:-1])
-        return np.diff(first), sums((word["n"] > 0)[which].astype(np.int64)), sums(base[which]), sums(np.log10(likely))
+        return np.diff(first), sums((word["n"] > 0).astype(np.int64)), sums(base), sums(np.log10(likely))
 
 
-def train(docs: DataFrame, text: str = "text") -> PairModel:
-    """Count the words and pairs of all ``docs``; a null text is empty."""
+def _hashed_files(spark: SparkSession, purpose: str, columns: tuple[str, ...], n_keys: int, kind: type = np.float32) -> SortedFiles:
+    return SortedFiles(new_folder(spark, purpose), columns, even_starts(n_keys, -(1 << 63), 1 << 63, BUCKET_KEYS), kind)
+
+
+def _keyed(rows: DataFrame, size: int) -> DataFrame:
+    """``rows`` with the hash of their ``run`` as ``key``."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(_unpacked(batch["run"], size))), *batch.columns], ["key", *batch.schema.names])
+
+    return rows.mapInArrow(keyed, StructType([StructField("key", LongType()), *rows.schema]))
+
+
+def _parts(runs: DataFrame, size: int) -> DataFrame:
+    """What the runs without their last word lead to, and what those without their
+    first follow (``ending``)."""
+    times = lambda condition: F.expr(f"CAST({condition} AS LONG)")
+    counts = {"n": F.col("n"), "once": times("n = 1"), "twice": times("n = 2"), "more": times("n > 2"), "three": times("n = 3"), "four": times("n = 4")}
+    leading = F.struct(F.lit(False).alias("ending"), F.expr(f"substring(run, 1, {4 * size - 4})").alias("run"), *(c.alias(name) for name, c in counts.items()))
+    ending = F.struct(F.lit(True).alias("ending"), F.expr(f"substring(run, 5, {4 * size - 4})").alias("run"), *(F.lit(int(name == "n")).cast("long").alias(name) for name in counts))
+    parts = runs.select(F.explode(F.array(leading, ending)).alias("x")).select("x.*")
+    return staged(parts.groupBy("ending", "run").agg(*(F.sum(name).alias(name) for name in counts)), "parts")
+
+
+def train(docs: DataFrame, text: str = "text", order: int = ORDER) -> RunModel:
+    """Count the words of all ``docs`` and their runs of up to ``order`` words, at
+    least two; a null text is empty."""
     spark = docs.sparkSession
     docs = docs.select(F.col(text).alias("text"))
 
@@ -101,7 +162,7 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
 
     counted = staged(docs.mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
     n_tokens, n_words = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    vocabulary = SortedFiles(new_folder(spark, "vocabulary"), ("n",), even_starts(n_words, -(1 << 63), 1 << 63, BUCKET_KEYS))
+    vocabulary = _hashed_files(spark, "vocabulary", ("n",), n_words, np.int64)
     sizes = vocabulary.bucketed(counted).repartition("bucket")
     sizes = dict(vocabulary.write(sizes.select("bucket", "key", "n")).groupBy("bucket").count().collect())
     before = np.cumsum([1, *(sizes.get(i, 0) for i in range(len(vocabulary.starts)))])  # numbers begin at 1
@@ -111,36 +172,36 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
         edges = np.searchsorted(bucket, np.arange(len(vocabulary.starts) + 1))
         return np.concatenate([before[b] + np.searchsorted(vocabulary.column(b, "key"), hashes[low:high]) for b, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if low < high])
 
-    starts = even_starts(n_tokens, 0, (n_words + 2) << 32, BUCKET_KEYS)
-    pairs = SortedFiles(new_folder(spark, "pairs"), ("n",), starts, np.float32)
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.slices(batch["text"], SLICE_BYTES):
                 tokens, first = _tokens(part)
                 distinct, which = np.unique(tokens, return_inverse=True)
-                number = numbers(distinct)[which]
-                previous = np.concatenate([[0], number[:-1]])
-                previous[first[:-1]] = n_words + 1
-                yield _summed(previous * _PAIR + number)
-
-    found = pairs.bucketed(docs.mapInArrow(neighbours, "key long, n long")).repartition("bucket")
-    found = pairs.write(found.groupBy("bucket", "key").agg(F.sum("n").alias("n")))
-    times = lambda condition: F.expr(f"CAST({condition} AS LONG)")
-    as_first = F.struct(F.expr("shiftright(key, 32) * 2").alias("side"), "n", times("n = 1").alias("once"), times("n = 2").alias("twice"), times("n > 2").alias("more"), times("n = 3").alias("three"), times("n = 4").alias("four"))
-    as_second = F.struct(F.expr("(key & 4294967295) * 2 + 1").alias("side"), F.lit(1).cast("long").alias("n"), *(F.lit(0).cast("long").alias(c) for c in ("once", "twice", "more", "three", "four")))
-    sides = found.select(F.explode(F.array(as_first, as_second)).alias("x")).select("x.*")
-    sides = staged(sides.groupBy("side").agg(*(F.sum(c).alias(c) for c in ("n", "once", "twice", "more", "three", "four"))), "sides")
-
-    leading = sides.where("side % 2 = 0").select(F.expr("side div 2").alias("key"), "n", "once", "twice", "more")
-    after = SortedFiles(new_folder(spark, "after"), ("n", "once", "twice", "more"), even_starts(n_words, 0, n_words + 2, BUCKET_KEYS))
-    after.write(after.bucketed(leading).repartition("bucket").select("bucket", "key", "n", "once", "twice", "more")).groupBy().count().collect()
-
-    follows = sides.where("side % 2 = 1").select(F.expr("side div 2").alias("number"), F.col("n").alias("follows"))
-    seen = sides.where("side % 2 = 0").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice", "three", "four", "more"))).first()
+                run = _runs(numbers(distinct)[which], first, order, n_words + 1)
+                keys, at, counts = np.unique(_keys(run), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), _packed([number[at] for number in run]), pa.array(counts)], ["key", "run", "n"])
+
+    # Runs are dealt out by their hashes, so those with a frequent word go to all tasks.
+    files = _hashed_files(spark, "runs", ("n",), n_tokens)
+    runs = files.bucketed(docs.mapInArrow(longest, "key long, run binary, n long")).repartition("bucket").groupBy("bucket", "key", "run").agg(F.sum("n").alias("n"))
+    levels: list[Level] = []
+    for size in range(order, 1, -1):
+        parts = _parts(files.write(runs), size)
+        leading, ending = parts.where("NOT ending"), parts.where("ending").select("run", "n")
+        *seen, more, n_leading = leading.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice", "three", "four", "more")), F.count("*")).first()
+        d = _discounts(seen)
+        after = _hashed_files(spark, "after", ("n", "share"), n_leading)
+        share = F.expr(f"({d[1]}D * once + {d[2]}D * twice + {d[3]}D * more) / n").alias("share")
+        after.write(after.bucketed(_keyed(leading.select("run", "n", share), size - 1).drop("run")).repartition("bucket")).groupBy().count().collect()
+        levels.insert(0, Level(files, after, d))
+        if size > 2:
+            files = _hashed_files(spark, "runs", ("n",), ending.count())
+            runs = files.bucketed(_keyed(ending, size - 1)).repartition("bucket")
+
+    follows = ending.withColumnRenamed("n", "follows")
     alone = follows.agg(*(F.count(F.when(F.col("follows") == k, 1)) for k in (1, 2, 3, 4)), F.count("*")).first()
     word_discounts = _discounts(alone[:4])
-    n_pairs = seen[0] + seen[1] + seen[4]
+    n_pairs = seen[0] + seen[1] + more
     taken = alone[0] * word_discounts[1] + alone[1] * word_discounts[2] + (alone[4] - alone[0] - alone[1]) * word_discounts[3]
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,15 +210,15 @@ def train(docs: DataFrame, text: str = "text") -> PairModel:
             order = np.argsort(keys)
             number = np.empty(len(keys), np.int64)
             number[order] = numbers(keys[order]) if len(keys) else []
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["n"], pa.array(number)], ["key", "n", "number"])
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["n"], pa.array(number), _packed([number])], ["key", "n", "number", "run"])
 
-    full = counted.mapInArrow(numbered, "key long, n long, number long").join(follows, "number")
+    full = counted.mapInArrow(numbered, "key long, n long, number long, run binary").join(follows, "run")
     words_by_hash = SortedFiles(new_folder(spark, "known"), ("n", "number", "follows"), vocabulary.starts)
     words_by_hash.write(words_by_hash.bucketed(full).repartition("bucket").select("bucket", "key", "n", "number", "follows")).groupBy().count().collect()
-    return PairModel(n_tokens, n_words, n_pairs, words_by_hash, pairs, after, _discounts(seen[:4]), word_discounts, taken / max(1, n_pairs) if n_pairs else 1.0)
+    return RunModel(n_tokens, n_words, n_pairs, words_by_hash, levels, word_discounts, taken / max(1, n_pairs) if n_pairs else 1.0)
 
 
-def score(docs: DataFrame, model: PairModel, into: str = "scores", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: RunModel, into: str = "scores", text: str = "text") -> DataFrame:
     """``docs`` with a column ``into`` (replaced if there is one): a text's tokens,
     those the model knows, and base-10 logarithms of its probability by add-one
     word counts (``base_score``) and by the model (``score``).  A null text is

@@ -153,6 +153,16 @@ def test_model_probabilities_sum_to_one(spark):
     assert model.n_tokens == 17 and model.n_words == 5
 
 
+def test_model_knows_two_words_of_context(spark):
+    texts = ["a x b", "a x b", "c x d", "c x d", "a b", "d c"]
+    model = kneser_ney.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    score = lambda *texts: model.score(pa.array(texts, pa.large_string()))[3]
+    right, wrong = score("a x b", "a x d")
+    assert right > wrong + 0.3
+    every = [" ".join(t) for n in range(8) for t in itertools.product(["a", "b", "c", "d", "x", "unknown"], repeat=n)]
+    assert 0.95 < (10 ** score(*every)).sum() < 1
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies.</div>
       <article><h1>Title &amp; more</h1><p>First <b>bold</b>
