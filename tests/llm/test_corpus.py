@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from casewatch.llm import byte_bpe, decontamination, jobs, kneser_ney, line_dedup, main_text, quality, simhash, suffix_dedup, token_counts, web_archives
 from casewatch.llm.components import components
+from casewatch.llm.sorted_files import SortedFiles, even_starts
 
 SCHEMA = "doc_id long, text string, row_key string, found int, n_chars long"
 
@@ -163,6 +164,12 @@ def test_model_knows_two_words_of_context(spark):
     assert 0.95 < (10 ** score(*every)).sum() < 1
 
 
+def test_runs_with_a_frequent_word_share_all_buckets():
+    files = SortedFiles("", ("n",), even_starts(7, -(1 << 63), 1 << 63, 1))
+    for run in ([np.full(8000, 5), np.arange(8000)], [np.arange(8000), np.full(8000, 5)]):
+        assert np.bincount(files.bucket(kneser_ney._keys(run)), minlength=8).min() > 800
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies.</div>
       <article><h1>Title &amp; more</h1><p>First <b>bold</b>
