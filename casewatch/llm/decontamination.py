@@ -93,9 +93,10 @@ class SuffixAutomaton:
 
 
 class ItemWindows:
-    """The windows of a set of items, and where a text holds them."""
+    """The windows of a set of items, and where a text holds them.  Items without an
+    id have windows, but are not named."""
 
-    def __init__(self, items: list[tuple[str, str]], window_words: int):
+    def __init__(self, items: list[tuple[str | None, str]], window_words: int):
         self.automaton = SuffixAutomaton()
         sequences = [(item_id, _WORD.findall(text.encode().lower())) for item_id, text in items]
         sequences = [(item_id, words) for item_id, words in sequences if words]
@@ -106,7 +107,7 @@ class ItemWindows:
             size = min(window_words, len(words))
             for state, length in self.automaton.matches(words):
                 if length >= size:
-                    self.windows.setdefault((self.automaton.suffix(state, size), size), set()).add(item_id)
+                    self.windows.setdefault((self.automaton.suffix(state, size), size), set()).update(() if item_id is None else (item_id,))
         self.sizes = sorted({size for _, size in self.windows})
         self.seed_words = min([_SEED_WORDS, *self.sizes])
         self._index_seeds([text for _, text in items])
@@ -145,7 +146,7 @@ class ItemWindows:
                     for size in self.sizes:
                         if size > length:
                             break
-                        if found := self.windows.get((self.automaton.suffix(state, size), size)):
+                        if (found := self.windows.get((self.automaton.suffix(state, size), size))) is not None:
                             hit[end - size : end] = True
                             items.setdefault(text, set()).update(found)
         own = [np.flatnonzero(hit[low:high]) if text in items else () for text, (low, high) in enumerate(zip(words.first[:-1], words.first[1:], strict=True))]
@@ -153,7 +154,7 @@ class ItemWindows:
 
 
 @lru_cache(maxsize=2)
-def _item_windows(items: tuple[tuple[str, str], ...], window_words: int) -> ItemWindows:
+def _item_windows(items: tuple[tuple[str | None, str], ...], window_words: int) -> ItemWindows:
     return ItemWindows(list(items), window_words)
 
 
@@ -171,17 +172,18 @@ def find_items(docs: DataFrame, items: DataFrame, into: str = "found", window_wo
     """``docs`` with a column ``into`` (replaced if there is one): ``n_words``, the
     positions from 0 of ``words`` inside a window of some item, and the ids of
     those ``items`` in order.  A null text has no words.  Items (columns
-    ``item_id``, ``text``) without an id or words are never found.
+    ``item_id``, ``text``) without words are never found; of those without an id,
+    only the words are.
 
     Items are broadcast in blocks of bounded size, as many as their text needs,
     and every document meets every block."""
-    items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
+    items = items.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = size // BLOCK_BYTES + 1
     found = []
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.hash("item_id", "text"), F.lit(n_blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(map(tuple, rows))))
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(map(tuple, rows), key=lambda item: (item[0] is None, item[0] or "", item[1]))))
         found.append(_search(shared, window_words, F.col(text)))
     by_block = docs.withColumn(into, F.array(*found))
     all_of = lambda field: F.sort_array(F.array_distinct(F.flatten(F.col(into)[field])))

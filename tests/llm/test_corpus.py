@@ -56,7 +56,9 @@ def test_benchmark_windows(spark, docs):
     row = found.where("doc_id = 99").first()
     assert (row.found["n_words"], len(row.found["words"]), row.found["items"]) == (35, 32, ["i1", "i2"])
     assert row.clean == "Start  middle, ! end"
-    assert found.where("size(found.words) > 0").count() == 1 and found.count() == more.count()
+    unnamed = found.where("doc_id = 3").first()  # holds the item without an id
+    assert (unnamed.found["words"], unnamed.found["items"], unnamed.clean) == ([0], [], "")
+    assert found.where("size(found.words) > 0").count() == 2 and found.count() == more.count()
     assert decontamination.find_items(docs, items.limit(0)).where("size(found.words) > 0").isEmpty()
 
 
