@@ -8,7 +8,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import byte_bpe, decontamination, kneser_ney, line_dedup, main_text, quality, simhash, suffix_dedup, token_counts
+from casewatch.llm import (
+    byte_bpe,
+    decontamination,
+    fill_in_middle,
+    filter_audit,
+    kneser_ney,
+    line_dedup,
+    main_text,
+    quality,
+    simhash,
+    suffix_dedup,
+    token_counts,
+    vector_forest,
+)
 from casewatch.sources.tables import read_table
 
 
@@ -111,3 +124,37 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its main text and the number of its characters."""
     pages = read_table(spark, data_dir, "pages")
     return pages.select("page_id", "url", main_text.extract(F.col("html")).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how it was cut for fill-in-the-middle training, and digests of
+    the example and of the text rebuilt from it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    example = F.col("example")
+    return fill_in_middle.rearrange(docs, into="example").select(
+        "doc_id",
+        example["n_units"].alias("n"),
+        example["form"].alias("form"),
+        example["prefix_units"].alias("prefix_chars"),
+        example["middle_units"].alias("middle_chars"),
+        F.sha2(example["output"].cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(example["output"], example["form"]).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, order of five filters and step: what the filter removes there, and
+    what it shares with the others.  A: under 50 words; B: under 65 % of words
+    differ; C: over 5 % capitals; D: a symbol of markup or code; E: a copy."""
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    n_words, n_different = F.size(words), F.size(F.array_distinct(words))
+    capitals = F.char_length(F.regexp_replace("text", "[^A-Z]+", ""))
+    failures = [n_words < 50, 100 * n_different < 65 * n_words, 100 * capitals > 5 * F.char_length("text"), F.col("text").rlike("[#$%&*|]")]
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return filter_audit.audit(filter_audit.document_failures(docs, failures, read_table(spark, data_dir, "labels")), "ABCDE")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many others are near-duplicates (cosine 0.9 or more), and the
+    smallest id within reach through them."""
+    return vector_forest.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.9)
