@@ -106,13 +106,13 @@ def valid_rows(raw: DataFrame, keep: tuple[str, ...] = ORDER_COLUMNS) -> DataFra
     return clean_columns(raw, keep).where(F.col("case_id").isNotNull())
 
 
-def first_per_key(df: DataFrame, key: str = "case_id", order: tuple[str, ...] = ORDER_COLUMNS) -> DataFrame:
-    """Keep the first row per key in ``order``.
+def first_per_key(df: DataFrame, key: str = "case_id", order: tuple[str, ...] = ORDER_COLUMNS, last: bool = False) -> DataFrame:
+    """Keep the first (or ``last``) row per key in ``order``.
 
     ``row_number() == 1`` lets Catalyst insert a partial WindowGroupLimit before
     the shuffle, so each map task forwards at most one row per key: a key that
     holds a large share of the rows cannot swamp a single reducer."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order])
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() if last else F.col(c).asc() for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

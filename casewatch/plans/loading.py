@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.dates import month_start
 from casewatch.operators import cleaning as C
-from casewatch.operators.loading import CaseTable, append_rows as append_to_table, load_raw_rows, new_cases
+from casewatch.operators.loading import CaseTable, append_rows as append_to_table, apply_corrections, load_raw_rows, new_cases
 from casewatch.plans import rules_sql as R
 from casewatch.session import new_work_dir
 from casewatch.sources.tables import read_table, table_path
@@ -30,8 +30,9 @@ def load_new_cases(
     counts beside the load.  Returns the appended rows."""
     table = _table(spark, data_dir, table_root)
     work = work_dir or os.path.join(table.root + "-work")
-    result = load_raw_rows(read_table(spark, data_dir, "notification_rows"), table, work)
+    result = load_raw_rows(read_table(spark, data_dir, "notification_rows"), table)
     result.audit.write.mode("overwrite").parquet(os.path.join(work, result.load_id, "audit"))
+    result.release()
     return result.appended
 
 
@@ -54,6 +55,29 @@ SELECT {R.CASE_COLS} FROM ({R.cleaned_select()}) WHERE case_id IS NOT NULL
 """
 
 
+def apply_case_corrections(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Bring the case table up to date with re-sent notifications: the last raw row of
+    each id overwrites the stored case, and new ids are added.  Returns the whole
+    table with each case's ``change``: 'added', 'corrected' or 'unchanged'."""
+    return apply_corrections(read_table(spark, data_dir, "notification_rows"), _table(spark, data_dir, table_root))
+
+
+def _corrections_sql() -> str:
+    new = ", ".join(f"CASE WHEN r.case_id IS NULL THEN s.{c} ELSE r.{c} END AS {c}" for c in C.VALUE_COLUMNS)
+    differs = " OR ".join(f"r.{c} IS DISTINCT FROM s.{c}" for c in C.VALUE_COLUMNS)
+    return f"""
+WITH r AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY src_file DESC, src_line DESC) AS last
+  FROM ({R.cleaned_select()}) WHERE case_id IS NOT NULL) WHERE last = 1)
+SELECT coalesce(r.case_id, s.case_id) AS case_id, {new},
+  CASE WHEN s.case_id IS NULL THEN 'added' WHEN r.case_id IS NOT NULL AND ({differs}) THEN 'corrected' ELSE 'unchanged' END AS change
+FROM r FULL JOIN stored_cases s ON r.case_id = s.case_id
+"""
+
+
+APPLY_CASE_CORRECTIONS_SQL = _corrections_sql()
+
+
 def monthly_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: cases stored, cases an incremental load of the raw rows would
     add (late rows reach past months), and the total.  Computed lazily, as a

@@ -10,13 +10,16 @@ explicit schema.  Lines keep their file name, and their exact line number
 comes from per-split line counts: ``monotonically_increasing_id`` numbers the
 lines of each input split in order, and a tiny aggregate (one row per split)
 turns split offsets into line numbers.  The only data that reaches the
-driver is one header per file.  Lines with more fields than the header are
-skipped and counted; short lines get NULL trailing fields.
+driver is the distinct headers, however many files there are.  Lines with more
+fields than the header are skipped and counted; short lines get NULL trailing
+fields.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,15 +38,29 @@ _QUOTED = r'"[^"]*(?:""[^"]*)*"'
 @dataclass
 class NumberedLines:
     lines: DataFrame  # file_name, line_no, line, _layout (hash of the file's header names)
-    splits: DataFrame  # file_name, _block, _first, _before, _first_line (cached, one row per split)
+    splits: DataFrame  # file_name, _block, _first, _before, _first_line, _layout (cached, one row per split)
 
-    def headers(self) -> dict[str, list[str]]:
-        """File name -> header names: each file's first line, from the split
-        table (no pass over the lines).  One short row per file reaches the driver."""
-        rows = self.splits.where(F.col("_block") == 0).select(
-            "file_name", split_header(F.col("_first_line")).alias("names")
-        )
-        return {r.file_name: list(r.names) for r in rows.collect()}
+    @property
+    def files(self) -> DataFrame:
+        """One row per file: ``file_name``, ``_layout`` and the header's ``names``."""
+        return self.splits.where(F.col("_block") == 0).select("file_name", "_layout", split_header(F.col("_first_line")).alias("names"))
+
+    @cached_property
+    def layouts(self) -> dict[int, list[str]]:
+        """The distinct headers, by their hash: all that the driver sees of the files."""
+        return {row["_layout"]: list(row["names"]) for row in self.files.select("_layout", "names").distinct().collect()}
+
+    def columns(self, known: Iterable[str] = ()) -> tuple[str, ...]:
+        """Every column of any header, the ``known`` ones first."""
+        return (*known, *sorted({name for names in self.layouts.values() for name in names} - set(known)))
+
+    def require(self, columns: Iterable[str]) -> None:
+        """Raise ``ValueError`` naming the first file (by name) that lacks a column."""
+        lacking = {layout: [c for c in columns if c not in names] for layout, names in self.layouts.items()}
+        lacking = {layout: missing for layout, missing in lacking.items() if missing}
+        if lacking:
+            first = self.files.where(F.col("_layout").isin(list(lacking))).agg(F.min(F.struct("file_name", "_layout"))).first()[0]
+            raise ValueError(f"extract file {first[0]} has no {', '.join(lacking[first[1]])} column")
 
 
 def read_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> NumberedLines:
@@ -57,6 +74,14 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> Numbere
     return number_lines(tag_text(text))
 
 
+def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None, glob: str = "*.csv") -> DataFrame:
+    """Tagged lines of the folder's files as they land, each file once."""
+    reader = spark.readStream.format("text").option("pathGlobFilter", glob).option("lineSep", "\n")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return tag_text(reader.load(folder))
+
+
 def tag_text(text: DataFrame) -> DataFrame:
     """Text-source rows with their file name and split offset (works on
     streaming sources too)."""
@@ -112,7 +137,7 @@ def split_header(line: Column) -> Column:
 class ExtractScan:
     rows: DataFrame  # kept data lines: file_name, line_no, raw columns
     report: DataFrame  # per file: header_columns, data_lines, kept_rows, skipped_long
-    headers: dict[str, list[str]]
+    files: DataFrame  # per file: file_name, names (of its header)
     flagged: DataFrame  # every data line with ``too_long`` (for single-pass staging)
     splits: DataFrame | None = None  # cached per-split table; ``release`` frees it
 
@@ -122,15 +147,15 @@ class ExtractScan:
             self.splits.unpersist()
 
 
-def bind_fields(lines: DataFrame, headers: dict[str, list[str]], columns: tuple[str, ...]) -> tuple[DataFrame, Column]:
+def bind_fields(lines: DataFrame, layouts: dict[int, list[str]], columns: tuple[str, ...]) -> tuple[DataFrame, Column]:
     """Parse data lines and bind fields by header name.  Returns the bound rows
     (with ``_fields`` and ``_width``) and a column marking over-long lines."""
-    variants = sorted({tuple(h) for h in headers.values()})
+    variants = list(layouts.values())
     width = max((len(v) for v in variants), default=1)
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     vid = F.lit(None).cast("int")
-    for i, names in enumerate(variants):
-        vid = F.when(F.col("_layout") == F.xxhash64(F.array(*map(F.lit, names))), i).otherwise(vid)
+    for i, layout in enumerate(layouts):
+        vid = F.when(F.col("_layout") == layout, i).otherwise(vid)
     parsed = lines.where(F.col("line_no") > 1).select(
         "file_name",
         "line_no",
@@ -168,41 +193,27 @@ def scan_extract_folder(
     column.  ``report`` gives, per file, its header width, data lines, rows
     kept and over-long lines skipped."""
     numbered = read_lines(spark, folder, glob)
-    headers = numbered.headers()
-    check_headers(headers, required)
-    scan = scan_lines(numbered.lines, headers, columns)
-    scan.splits = numbered.splits
-    return scan
-
+    numbered.require(required)
+    return scan_lines(numbered, columns)
 
-def check_headers(headers: dict[str, list[str]], required: tuple[str, ...] = (ID_COLUMN,)) -> None:
-    """Raise ``ValueError`` naming the first file (by name) lacking a required column."""
-    for name in sorted(headers):
-        missing = [c for c in required if c not in headers[name]]
-        if missing:
-            raise ValueError(f"extract file {name} has no {', '.join(missing)} column")
 
-
-def scan_lines(lines: DataFrame, headers: dict[str, list[str]], columns: tuple[str, ...] = RAW_FIELDS) -> ExtractScan:
-    """Bind already-read lines (file_name, line_no, line) to ``columns``."""
-    spark = lines.sparkSession
-    bound, too_long = bind_fields(lines, headers, columns)
+def scan_lines(numbered: NumberedLines, columns: tuple[str, ...] = RAW_FIELDS) -> ExtractScan:
+    """Bind numbered lines to ``columns``."""
+    bound, too_long = bind_fields(numbered.lines, numbered.layouts, columns)
     rows = bound.where(~too_long).select("file_name", "line_no", *columns)
     per_file = bound.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"), F.count(F.when(too_long, 1)).alias("skipped_long")
     )
-    widths = spark.createDataFrame(
-        [(f, len(h)) for f, h in sorted(headers.items())], "file_name string, header_columns int"
-    )
     flagged = bound.select("file_name", "line_no", *columns, too_long.alias("too_long"))
-    report = widths.join(per_file, "file_name", "left").select(
+    files = numbered.files.select("file_name", "names")
+    report = files.join(per_file, "file_name", "left").select(
         "file_name",
-        "header_columns",
+        F.size("names").alias("header_columns"),
         F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
         (F.coalesce("data_lines", F.lit(0)) - F.coalesce("skipped_long", F.lit(0))).alias("kept_rows"),
         F.coalesce("skipped_long", F.lit(0)).alias("skipped_long"),
     )
-    return ExtractScan(rows, report, headers, flagged)
+    return ExtractScan(rows, report, files, flagged, numbered.splits)
 
 
 def as_raw_rows(scan_rows: DataFrame) -> DataFrame:

@@ -31,11 +31,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-@atexit.register
-def _remove_staged() -> None:
+def discard(folder: str) -> None:
+    """Remove a folder made here that nothing reads any more."""
+    if folder in _staged:
+        _staged.remove(folder)
+        _remove(folder)
+
+
+def _remove(folder: str) -> None:
     context = SparkContext._active_spark_context
-    if context is None or context._jsc is None:
-        return
-    for folder in _staged:
+    if context is not None and context._jsc is not None:
         path = context._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@atexit.register
+def _remove_staged() -> None:
+    for folder in _staged:
+        _remove(folder)

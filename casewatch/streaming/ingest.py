@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from casewatch.operators.cleaning import CASE_COLUMNS
 from casewatch.operators.loading import CaseTable, load_raw_rows
 from casewatch.plans.case_table import daily_summary, headline_from_summary
-from casewatch.sources.extracts import as_raw_rows, check_headers, number_lines, scan_lines, tag_text
+from casewatch.sources.extracts import ID_COLUMN, as_raw_rows, number_lines, scan_lines, stream_lines
 
 SUMMARY_SCHEMA = "date DATE, cases BIGINT, deaths BIGINT, icu_cases BIGINT, vaccinated BIGINT"
 AUDIT_SCHEMA = "file_name STRING, raw_rows BIGINT, valid_ids BIGINT, inserted BIGINT"
@@ -61,10 +61,7 @@ class ExtractStream:
     # -------------------------------------------------------------- running
 
     def source(self) -> DataFrame:
-        reader = self.spark.readStream.format("text").option("pathGlobFilter", "*.csv").option("lineSep", "\n")
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return tag_text(reader.load(self.watch_dir))
+        return stream_lines(self.spark, self.watch_dir, self.max_files_per_trigger)
 
     def _ensure_base(self) -> None:
         """Daily summary of the table as it stood before the first batch."""
@@ -78,18 +75,13 @@ class ExtractStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         numbered = number_lines(batch)
         try:
-            headers = numbered.headers()
-            if not headers:
+            if not numbered.layouts:
                 return
-            check_headers(headers)
-            scan = scan_lines(numbered.lines, headers)
+            numbered.require((ID_COLUMN,))
+            scan = scan_lines(numbered)
             load_id = self.load_id(batch_id)
-            work = self._path("work")
-            result = load_raw_rows(
-                as_raw_rows(scan.flagged), self.table, work, load_id, file_col="file_name", skip_col="too_long"
-            )
-            files = self.spark.createDataFrame([(f,) for f in sorted(headers)], "file_name string")
-            audit = files.join(result.audit, "file_name", "left").select(
+            result = load_raw_rows(as_raw_rows(scan.flagged), self.table, load_id, file_col="file_name", skip_col="too_long")
+            audit = scan.files.select("file_name").join(result.audit, "file_name", "left").select(
                 "file_name",
                 *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("raw_rows", "valid_ids", "inserted")],
             )
@@ -109,6 +101,7 @@ class ExtractStream:
             self._last_snapshot = batch_id
             metrics = headline_from_summary(self.spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir))
             metrics.write.mode("overwrite").parquet(self._path("metrics", f"batch={batch_id}"))
+            result.release()
         finally:
             numbered.splits.unpersist()
 
@@ -151,8 +144,7 @@ class ExtractStream:
 
     def appended(self) -> DataFrame:
         """All rows the stream appended to the table."""
-        loads = self.spark.read.parquet(self.table.root)
-        return loads.where(F.col("load").startswith("S")).select(*CASE_COLUMNS)
+        return self.table.loads().where(F.col("load").startswith("S")).select(*CASE_COLUMNS)
 
     def audit(self) -> DataFrame:
         return self._batches("audit", AUDIT_SCHEMA).drop("batch")

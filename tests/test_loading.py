@@ -20,9 +20,9 @@ def test_load_new_cases_matches_duckdb_and_second_load_appends_nothing(spark, sm
 def test_rerun_of_same_load_id_is_idempotent(spark, small_dir, tmp_work):
     table = CaseTable(spark, os.path.join(tmp_work, "t"), (table_path(small_dir, "stored_cases"),))
     raw = read_table(spark, small_dir, "notification_rows")
-    first = load_raw_rows(raw, table, os.path.join(tmp_work, "w"), load_id="Lfixed")
+    first = load_raw_rows(raw, table, load_id="Lfixed")
     n = first.appended.count()
-    second = load_raw_rows(raw, table, os.path.join(tmp_work, "w"), load_id="Lfixed")
+    second = load_raw_rows(raw, table, load_id="Lfixed")
     assert second.appended.count() == n
     audit = {r.src_file: r for r in second.audit.collect()}
     assert sum(r.inserted for r in audit.values()) == n
