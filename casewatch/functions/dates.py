@@ -31,6 +31,11 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(_col(c), "MM")
 
 
+def week_start(c: str | Column) -> Column:
+    """Sunday that starts the date's epidemiological week (Sunday to Saturday)."""
+    return F.date_sub(_col(c), F.dayofweek(_col(c)) - 1)
+
+
 def days_between(end: str | Column, start: str | Column) -> Column:
     """Signed whole days from start to end; NULL when either is NULL."""
     return F.datediff(_col(end), _col(start))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casewatch.functions.dates import month_start
+from casewatch.functions.dates import month_start, week_start
 from casewatch.functions.percent import guarded_percent
 from casewatch.operators import series as S
 from casewatch.operators.rates import rate, rates_by
@@ -379,11 +379,6 @@ FROM g, t
 """
 
 
-def week_start(date_col: str) -> F.Column:
-    """Sunday that starts the date's epidemiological week (Sunday to Saturday)."""
-    return F.date_sub(F.col(date_col), F.dayofweek(date_col) - 1)
-
-
 def weekly_cases_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases per epidemiological week (starting Sunday) and state as stored,
     the unit of surveillance bulletins; undated cases are left out and an

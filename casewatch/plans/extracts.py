@@ -203,7 +203,8 @@ def typed_extract_tables(spark: SparkSession, folder: str, out_dir: str) -> Data
     else 'text', unchanged.  Null tokens are NULL.
 
     Files are parsed once, and filed by name.  Those with the same typed columns are
-    written together, and each write reads only its own files."""
+    written together, and each write reads only its own files.  A file without rows
+    gives an empty table of text columns."""
     numbered = read_lines(spark, folder)
     columns = numbered.columns()
     parsed = new_folder(spark, "parsed-extracts")
@@ -213,6 +214,10 @@ def typed_extract_tables(spark: SparkSession, folder: str, out_dir: str) -> Data
     types = staged(_header_columns(numbered, _column_counts(rows, columns)), "column-types")
     typed = F.array_sort(F.collect_list(F.struct("position", "column_name", "type")))
     tables = staged(types.groupBy("file_name").agg(typed.alias("columns")).withColumn("schema", F.xxhash64("columns")), "schemas")
+    without_rows = tables.join(rows.select("file_name").distinct(), "file_name", "left_anti")
+    for name, fields in without_rows.select("file_name", "columns").collect():
+        columns = ", ".join(f"`{f.column_name}` string" for f in fields)
+        spark.createDataFrame([], columns).write.parquet(os.path.join(out_dir, f"file_name={name}"))
     for schema, fields in tables.select("schema", "columns").distinct().collect():
         files = tables.where(F.col("schema") == schema).select("file_name")
         values = [null_rule(f"`{f.column_name}`").cast(CAST_FOR[f.type]).alias(f.column_name) for f in fields]

@@ -6,7 +6,8 @@ import pytest
 from casewatch.functions.numbers import parse_whole_number
 from casewatch.operators.loading import CaseTable
 from casewatch.plans import extracts as X
-from casewatch.sources.extracts import scan_extract_folder
+from casewatch.sources.extracts import read_lines, scan_extract_folder, scan_lines
+from casewatch.streaming import FileProfiles
 
 # Made-up extract files: repeated and re-sent ids, junk codes, an over-long
 # line, a short line, and a second file with its first two columns swapped.
@@ -121,6 +122,85 @@ def test_profile_and_drift(spark, tmp_work):
     assert dict(typed.dtypes)["NU_NOTIFIC"] == "bigint" and dict(typed.dtypes)["UTI"] == "double"
 
 
+def test_a_sample_is_typed_by_its_own_rows(spark, tmp_work):
+    folder = os.path.join(tmp_work, "s")
+    _write(folder, "a.csv", "NU_NOTIFIC;UTI\n1;1\n2;2\n3;text\n99999999999999999999;1")
+    sample = X.csv_inferred_scan(spark, folder, sample_rows=2)
+    assert [(r.line_no, r.NU_NOTIFIC, r.UTI) for r in sample.orderBy("line_no").collect()] == [(2, 1, 1), (3, 2, 2)]
+    whole = X.csv_inferred_scan(spark, folder)
+    assert (whole.schema["NU_NOTIFIC"].dataType.typeName(), whole.schema["UTI"].dataType.typeName()) == ("double", "string")
+
+
+def test_typed_tables_keep_to_themselves(spark, tmp_work):
+    """Made-up files: one with bad values, one clean, one without rows."""
+    folder, out = os.path.join(tmp_work, "t"), os.path.join(tmp_work, "typed")
+    _write(folder, "bad.csv", "NU_NOTIFIC;UTI;SG_UF\n1;x;SP\n99999999999999999999;1;NA\n3;1;RJ;too long")
+    _write(folder, "good.csv", "UTI;NU_NOTIFIC;EMPTY;HALF\n1;7;;1\n2;-8;NULL;")
+    _write(folder, "none.csv", "NU_NOTIFIC;UTI")
+    types = {(r.file_name, r.column_name): (r.position, r.inferred_type, r.non_null) for r in X.typed_extract_tables(spark, folder, out).collect()}
+    assert types == {
+        ("bad.csv", "NU_NOTIFIC"): (0, "float", 2), ("bad.csv", "UTI"): (1, "text", 2), ("bad.csv", "SG_UF"): (2, "text", 1),
+        ("good.csv", "UTI"): (0, "integer", 2), ("good.csv", "NU_NOTIFIC"): (1, "integer", 2), ("good.csv", "EMPTY"): (2, "float", 0), ("good.csv", "HALF"): (3, "float", 1),
+        ("none.csv", "NU_NOTIFIC"): (0, "text", 0), ("none.csv", "UTI"): (1, "text", 0),
+    }
+    good = spark.read.parquet(os.path.join(out, "file_name=good.csv"))
+    assert good.dtypes == [("UTI", "bigint"), ("NU_NOTIFIC", "bigint"), ("EMPTY", "double"), ("HALF", "double")]
+    assert sorted(map(tuple, good.collect())) == [(1, 7, None, 1.0), (2, -8, None, None)]
+    bad = spark.read.parquet(os.path.join(out, "file_name=bad.csv"))
+    assert sorted(map(tuple, bad.collect())) == [(1.0, "x", "SP"), (1e20, "1", None)]
+    assert spark.read.parquet(os.path.join(out, "file_name=none.csv")).dtypes == [("NU_NOTIFIC", "string"), ("UTI", "string")]
+
+
+def test_only_distinct_headers_reach_the_driver(spark, tmp_work):
+    folder = os.path.join(tmp_work, "many")
+    for i in range(300):
+        _write(folder, f"{i:03}.csv", f"NU_NOTIFIC;SG_UF\n{i};SP" if i % 2 else f"SG_UF;NU_NOTIFIC\nSP;{i}")
+    lines = read_lines(spark, folder)
+    assert sorted(lines.layouts.values()) == [["NU_NOTIFIC", "SG_UF"], ["SG_UF", "NU_NOTIFIC"]]
+    rows = scan_lines(lines).rows.select("NU_NOTIFIC", "SG_UF").collect()
+    assert sorted(map(tuple, rows)) == sorted((str(i), "SP") for i in range(300))
+
+
+def test_rebuilding_the_case_table(spark, landed, tmp_work):
+    archived = spark.createDataFrame(
+        # Made-up rows: an id also in a landed file, at an earlier and at the same place, and a new one.
+        [("a.csv", 1, "1", "AC"), ("a.csv", 3, "2", "AM"), ("z.csv", 9, "77", "AP"), ("z.csv", 10, "x", "PA")],
+        "src_file string, src_line long, NU_NOTIFIC string, SG_UF string",
+    )
+    table = CaseTable(spark, os.path.join(tmp_work, "rebuilt"))
+    X.load_folder(spark, landed, table, os.path.join(tmp_work, "w"))
+    rebuilt = X.rebuild_case_table(spark, archived, landed, table)
+    assert {r.case_id: r.state for r in rebuilt.collect()} == {1: "AC", 2: "AM", 3: "RJ", 4: "BA", 5: None, 8: "PR", 77: "AP"}
+    _write(landed, "no-id.csv", "DT_NOTIFIC\n2024-01-01")
+    with pytest.raises(ValueError, match="no-id.csv"):
+        X.rebuild_case_table(spark, archived.limit(0), landed, table)
+    assert table.read().count() == 7
+
+
+def test_profiles_of_files_that_land_one_by_one(spark, tmp_work):
+    """Made-up files with shared values; each is read once."""
+    files = {f"{k}.csv": ["NU_NOTIFIC;SG_UF"] + [f"{i};{'NA' if i % 4 == 0 else i % 27}" for i in range(1000 * k, 1000 * k + 3000)] for k in range(4)}
+    together, apart = os.path.join(tmp_work, "together"), os.path.join(tmp_work, "apart")
+    one_by_one = FileProfiles(spark, apart, os.path.join(tmp_work, "apart-state"))
+    for name in sorted(files, reverse=True):
+        _write(together, name, "\n".join(files[name]))
+        _write(apart, name, "\n".join(files[name]))
+        one_by_one.update()
+        stored = os.path.join(apart, name)
+        os.truncate(stored, 0)  # a file read again would show
+    at_once = FileProfiles(spark, together, os.path.join(tmp_work, "together-state"))
+    at_once.update()
+    for profiles in (one_by_one, at_once):
+        got = {(r.file_name, r.column_name): r for r in profiles.summary().collect()}
+        assert len(got) == 10
+        assert got["0.csv", "SG_UF"].non_null == 2250 and got[None, "SG_UF"].non_null == 9000
+        assert got["0.csv", "SG_UF"].distinct_estimate == 27
+        assert got[None, "NU_NOTIFIC"].distinct_estimate == pytest.approx(6000, rel=0.05)
+    before = sorted(map(tuple, at_once.summary().collect()), key=str)
+    at_once.update()
+    assert sorted(map(tuple, at_once.summary().collect()), key=str) == before
+
+
 def test_header_audit_matches_duckdb(spark, sf_dir):
     from tests.oracle import assert_same
 
@@ -134,7 +214,7 @@ def test_load_history(spark, landed, tmp_work):
     hist = {r.load: r for r in table.history().collect()}
     assert hist[first.load_id].rows == 6 and hist[first.load_id].files == 2
     assert str(hist[first.load_id].first_notified_on) == "2024-01-05"
-    assert sum(r.rows for r in hist.values()) == 6
+    assert sorted(r.rows for r in hist.values()) == [0, 6]  # the second load appended nothing
 
 
 def test_quoted_headers_and_line_ends(spark, tmp_path):

@@ -1,5 +1,9 @@
 import os
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from casewatch.operators.loading import CaseTable, load_raw_rows
 from casewatch.plans import loading as L
 from casewatch.sources.tables import read_table, table_path
@@ -29,6 +33,33 @@ def test_rerun_of_same_load_id_is_idempotent(spark, small_dir, tmp_work):
     assert sum(r.raw_rows for r in audit.values()) == raw.count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_corrections_overwrite_stored_cases_once(spark, data_root, folder, tmp_work):
+    data_dir, root = os.path.join(data_root, folder), os.path.join(tmp_work, "c")
+    updated = L.apply_case_corrections(spark, data_dir, root)
+    assert_same(updated, data_dir, L.APPLY_CASE_CORRECTIONS_SQL)
+    table = CaseTable(spark, root, (table_path(data_dir, "stored_cases"),))
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(map(tuple, updated.drop("change").collect()), key=str)
+    again = L.apply_case_corrections(spark, data_dir, root)
+    assert {row.change for row in again.select("change").distinct().collect()} == {"unchanged"}
+    assert again.count() == updated.count()
+
+
+def test_failed_replacement_keeps_the_table(spark, small_dir, tmp_work):
+    table = CaseTable(spark, os.path.join(tmp_work, "r"), (table_path(small_dir, "stored_cases"),)).create()
+    before = sorted(map(tuple, table.read().collect()), key=str)
+    some = table.read().where("case_id % 2 = 0")
+    broken = some.withColumn("state", F.when(F.col("case_id") % 5 == 0, F.raise_error(F.lit("lost"))).otherwise(F.col("state")))
+    with pytest.raises(PySparkException, match="lost"):
+        table.replace(broken)
+    assert sorted(map(tuple, table.read().collect()), key=str) == before
+    table.replace(some)  # reads the table that it replaces
+    assert sorted(map(tuple, table.read().collect()), key=str) == [row for row in before if row[0] % 2 == 0]
+    assert load_raw_rows(read_table(spark, small_dir, "notification_rows"), table).appended.count() > 0
+    table.replace(some.limit(0))
+    assert table.read().isEmpty() and table.exists()
+
+
 def test_append_rows(spark, small_dir, tmp_work):
     df = L.append_rows(spark, small_dir, table_root=os.path.join(tmp_work, "a"))
     assert_same(df, small_dir, L.APPEND_ROWS_SQL)
