@@ -14,6 +14,10 @@ JOBS = {
     S.daily_icu_census: S.DAILY_ICU_CENSUS_SQL,
     S.nowcast_recent_weeks: S.NOWCAST_RECENT_WEEKS_SQL,
     S.outbreak_signals: S.OUTBREAK_SIGNALS_SQL,
+    S.death_after_admission: S.DEATH_AFTER_ADMISSION_SQL,
+    S.standardised_mortality: S.STANDARDISED_MORTALITY_SQL,
+    S.covid_vaccine_effectiveness: S.COVID_VACCINE_EFFECTIVENESS_SQL,
+    S.contradictory_notifications: S.CONTRADICTORY_NOTIFICATIONS_SQL,
 }
 
 
@@ -98,3 +102,32 @@ def test_repeat_reports_under_new_ids(spark, tmp_work):
     assert got == {i: (1, 5) for i in (1, 2, 3, 4, 7)} | {i: (12, 300) for i in range(12, 312)}
     group = groups_of(duck(folder, S.LINKED_PAIRS_SQL)[1])
     assert {i: g for i, (g, _) in got.items()} == group
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_forecasts_beat_the_count_four_weeks_earlier(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    week = "(notified_on - dayofweek(notified_on)::INTEGER)::DATE"
+    counts = {(state, start): n for state, start, n in duck(data_dir, f"SELECT state, {week}, count(*) FROM stored_cases WHERE notified_on IS NOT NULL GROUP BY ALL")[1]}
+    latest = duck(data_dir, "SELECT max(notified_on) FROM stored_cases")[1][0][0]
+    last = max(day for day in (latest - dt.timedelta(n) for n in range(6, 14)) if day.weekday() == 6)
+    rows = S.forecast_weekly_cases(spark, data_dir).collect()
+    weeks = [last + dt.timedelta(7 * n) for n in range(-51, 5)]
+    assert sorted((str(r.state), r.week) for r in rows) == sorted((str(state), w) for state in {s for s, _ in counts} for w in weeks)
+    assert all(r.cases == (counts.get((r.state, r.week), 0) if r.week <= last else None) and r.forecast >= 0 for r in rows)
+    known = [r for r in rows if r.week <= last]
+    earlier = [counts.get((r.state, r.week - dt.timedelta(28)), 0) for r in known]
+    assert sum((r.forecast - r.cases) ** 2 for r in known) <= sum((e - r.cases) ** 2 for e, r in zip(earlier, known, strict=True))
+
+
+def test_later_cases_leave_forecasts_alone(spark, tmp_work):
+    """Made-up cases; the second table has more of them in its last three weeks."""
+    sunday = dt.date(2024, 1, 7)
+    cases = [("SP", sunday + dt.timedelta(7 * week + day)) for week in range(80) for day in range(7) for _ in range(1 + (week * day) % 5)]
+    more = [("SP", sunday + dt.timedelta(7 * 78)) for _ in range(500)]
+    forecasts = []
+    for name, rows in (("a", cases), ("b", cases + more)):
+        spark.createDataFrame(rows, "state string, notified_on date").write.parquet(os.path.join(tmp_work, name, "stored_cases.parquet"))
+        forecasts.append({r.week: r.forecast for r in S.forecast_weekly_cases(spark, os.path.join(tmp_work, name)).collect()})
+    assert len(forecasts[0]) == 56 and forecasts[0].keys() == forecasts[1].keys()
+    assert {week for week in forecasts[0] if forecasts[0][week] != forecasts[1][week]} <= {sunday + dt.timedelta(7 * n) for n in (82, 83)}
