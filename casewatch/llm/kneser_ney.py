@@ -21,7 +21,7 @@ from casewatch.llm import texts as tx
 from casewatch.llm.sorted_files import SortedFiles, even_starts
 from casewatch.staging import new_folder, staged
 
-ORDER = 3  # words in the longest runs
+ORDER = 2  # words in the longest runs; three know more context and take several times the disk
 SLICE_BYTES = 16 << 20  # of text counted at once
 BUCKET_KEYS = 2_000_000  # in a file, about
 _END = np.int64(0x5EED0FE2D)  # stands in for the hash of a text's end

@@ -45,16 +45,22 @@ def _fingerprints(docs: DataFrame, run_lines: int, long_line_words: int) -> Data
                 i -> struct(i AS i, true AS pair)
             )
         )"""))
+    # Each fingerprint gets the lines near it before the rows are multiplied, so that
+    # none carries its whole document.
+    spots = minima.select("place", F.expr(f"""
+        transform(at, a -> struct(
+            a.pair AS pair,
+            IF(a.pair, xxhash64(slice(hashes, a.i + 1, 2)), hashes[a.i]) AS fingerprint,
+            NOT a.pair AND lines[a.i].words >= {long_line_words} AS long,
+            lines[a.i].line AS line,
+            transform(
+                IF(a.pair, slice(lines, a.i + 1, 2), slice(lines, greatest(a.i - {run_lines - 2}, 1), least(a.i + {run_lines}, n) - greatest(a.i - {run_lines - 1}, 0))),
+                x -> struct(x.line AS line, x.hash AS hash)
+            ) AS near
+        ))""").alias("spots"))
     # A plain explode would make Spark test for empty arrays at the scan, where it
     # would compute them anew for every line.
-    return minima.select("place", "lines", "hashes", "n", F.explode_outer("at").alias("at")).where("at IS NOT NULL").select("place", "lines", "hashes", "n", "at.i", "at.pair").select(
-        "place",
-        "pair",
-        F.expr("IF(pair, xxhash64(slice(hashes, i + 1, 2)), hashes[i])").alias("fingerprint"),
-        F.expr(f"NOT pair AND lines[i].words >= {long_line_words}").alias("long"),
-        F.expr("lines[i].line").alias("line"),
-        F.expr(f"transform(IF(pair, slice(lines, i + 1, 2), slice(lines, greatest(i - {run_lines - 2}, 1), least(i + {run_lines}, n) - greatest(i - {run_lines - 1}, 0))), x -> struct(x.line, x.hash))").alias("near"),
-    )
+    return spots.select("place", F.explode_outer("spots").alias("spot")).where("spot IS NOT NULL").select("place", "spot.*")
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
@@ -82,8 +88,8 @@ def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_w
     """``docs`` (with ``doc_id`` and ``text``) without the later places of runs of at
     least ``run_lines`` lines, or of one or two lines of ``long_line_words`` words.
 
-    Lines are compared without white space at their ends; blank lines don't count
-    and stay.  Documents come in the order of their ids, null last, and a run can
+    Lines are compared without spaces at their ends; blank lines don't count and
+    stay.  Documents come in the order of their ids, null last, and a run can
     repeat within one.  Rows alike in id and text are one document and fare alike.
     ``text`` is replaced, null stays null, and a column ``n_dropped_lines`` (replaced
     if there is one) counts what went; other columns and all rows stay."""

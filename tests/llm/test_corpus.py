@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,15 @@ def test_encoding_equals_the_library(spark, docs):
         assert row.back.decode() == (row.text or "")
 
 
+def test_a_document_of_very_many_lines(spark):
+    """Made-up documents of 60,000 short lines that share half of them."""
+    text = lambda low: "\n".join(f"line {i} {i * i}" for i in range(low, low + 60_000))
+    rows = spark.createDataFrame([(1, text(0)), (2, text(30_000)), (3, "line 1 1\nelse")], "doc_id long, text string")
+    left = {row.doc_id: row for row in line_dedup.drop_repeated_lines(rows).collect()}
+    assert [left[i].n_dropped_lines for i in (1, 2, 3)] == [0, 30_000, 0]
+    assert left[2].text == "\n".join(f"line {i} {i * i}" for i in range(60_000, 90_000))
+
+
 def test_benchmark_windows(spark, docs):
     item = words(20, 30)
     items = spark.createDataFrame([("i1", item), ("i2", "Two Words"), ("i3", None), (None, "a"), ("i4", "")], "item_id string, text string")
@@ -158,7 +168,7 @@ def test_model_probabilities_sum_to_one(spark):
 
 def test_model_knows_two_words_of_context(spark):
     texts = ["a x b", "a x b", "c x d", "c x d", "a b", "d c"]
-    model = kneser_ney.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    model = kneser_ney.train(spark.createDataFrame([(t,) for t in texts], "text string"), order=3)
     score = lambda *texts: model.score(pa.array(texts, pa.large_string()))[3]
     right, wrong = score("a x b", "a x d")
     assert right > wrong + 0.3
@@ -166,6 +176,48 @@ def test_model_knows_two_words_of_context(spark):
     assert 0.95 < (10 ** score(*every)).sum() < 1
 
 
+def _interpolated(texts, order):
+    """The model's log10 probability of a text, from plain counts of tuples."""
+    sentences = [[None] * (order - 1) + text.lower().split() + ["\n"] for text in texts]
+    counts = {order: Counter(tuple(s[i - order + 1 : i + 1]) for s in sentences for i in range(order - 1, len(s)))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(run[1:] for run in counts[n + 1])  # in how many words' wake each run stands
+    discounts = {}
+    for n, runs in counts.items():
+        n1, n2, n3, n4 = (max(1, list(runs.values()).count(k)) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        discounts[n] = [0, *(min(k, max(0.1, d)) for k, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3)))]
+
+    def likely(run):
+        if not run:
+            return 1 / (len(counts[1]) + 1)
+        n, following = len(run), {r: c for r, c in counts[len(run)].items() if r[:-1] == run[:-1]}
+        if not following:
+            return likely(run[1:])
+        taken = sum(discounts[n][min(c, 3)] for c in following.values())
+        c = following.get(run, 0)
+        return (c - discounts[n][min(c, 3)] + taken * likely(run[1:])) / sum(following.values())
+
+    def score(text):
+        sentence = [None] * (order - 1) + text.lower().split() + ["\n"]
+        return sum(math.log10(likely(tuple(sentence[i - order + 1 : i + 1]))) for i in range(order - 1, len(sentence)))
+
+    return score
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_equal_plain_counts(spark, order):
+    rng = random.Random(order)
+    text = lambda letters, n: " ".join(rng.choice(letters) for _ in range(rng.randint(0, n)))
+    texts = [text("abcdeEfgxyz", 12) for _ in range(60)]
+    model = kneser_ney.train(spark.createDataFrame([(t,) for t in [*texts, None]], "text string"), order=order)
+    known = _interpolated([*texts, ""], order)
+    new = [text("abcdefgxyzuv", 9) for _ in range(40)] + [""]
+    n_tokens, n_known, _, scores = model.score(pa.array(new, pa.large_string()))
+    assert scores == pytest.approx([known(t) for t in new], rel=1e-4)
+    assert n_tokens.tolist() == [len(t.split()) + 1 for t in new] and n_known.tolist() == [sum(w not in "uv" for w in t.split()) + 1 for t in new]
+
+
 def test_runs_with_a_frequent_word_share_all_buckets():
     files = SortedFiles("", ("n",), even_starts(7, -(1 << 63), 1 << 63, 1))
     for run in ([np.full(8000, 5), np.arange(8000)], [np.arange(8000), np.full(8000, 5)]):
