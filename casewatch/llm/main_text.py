@@ -1,15 +1,19 @@
 """The main text of web pages, by the distribution of text over their lines.
 
 Markup is stripped so that each block of a page is one line.  Elements that say
-they are no part of an article count as empty lines.  If a page marks its article,
-all text in it is kept.  Otherwise text inside links counts for nothing, and sums
-over a sliding window of lines surge where text begins and dive where it ends;
-all stretches of running text are kept."""
+they are no part of an article count as empty lines.  Sums of text lengths over a
+sliding window of lines surge where text begins and dive where it ends, and the text
+between is kept.
+
+An element that marks the article bounds the lines that count.  Without one, text
+inside links counts for nothing, and the element around all strong surges is taken
+for the article."""
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 WINDOW_LINES = 3
-RUNNING_TEXT = 80  # characters a block, on average; menus and imprints have shorter ones
+SURGE_CHARS = 160  # in a window where running text begins; menus and imprints have fewer
 
 # Elements whose content is not text, or text for other purposes than reading.
 _RAW = "script|style|noscript|template|svg|textarea|select|iframe|title|object|canvas"
+# An unfinished tag ends at the next one, so that no stretch is read again and again.
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|</?[a-z!?][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<({_RAW})\b[^<>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|</?[a-z!?][^<>]*+>?""",
     re.IGNORECASE | re.DOTALL,
 )
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -31,6 +36,7 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _ARTICLE = frozenset(("article", "main"))
 _ASIDE = frozenset("nav header footer aside form button dialog menu".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_UNBOXED = _HEADINGS | frozenset("html body p li dt dd tr td th thead tbody option".split())  # blocks that hold no others, or often stay open
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 # Words in class, id or role that mark menus, notices, adverts and the like.
 _ASIDE_NAMES = frozenset(
@@ -65,11 +71,15 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return any(word in _ASIDE_NAMES for kind, value in names if kind != "id" or tag not in _HEADINGS for word in re.split(r"[^a-z]+", value))
 
 
-def text_lines(page: str) -> list[tuple[str, int, str]]:
+def text_lines(page: str) -> tuple[list[tuple[str, int, str]], list[list[int]]]:
     """The blocks of a page in order, white space made single, with the length of
     their text outside links and the element they stand in: article, main or none.
-    An element that is no part of an article is one empty line."""
+    An element that is no part of an article is one empty line.  Then the first line
+    and the one after the last of each element that holds blocks."""
     lines: list[tuple[str, int, str]] = []
+    boxes: list[list[int]] = []
+    stack: list[tuple[str, list[int]]] = []
+    n_open: Counter[str] = Counter()
     parts: list[str] = []
     linked: list[str] = []
     in_link = heading = seen_article = False
@@ -120,35 +130,55 @@ def text_lines(page: str) -> list[tuple[str, int, str]]:
         if not closing and tag not in _EMPTY and _is_aside(tag, token[4], bool(within())):
             aside, depth = tag, 1
             lines.append(("", 0, within()))
-        elif tag in _ARTICLE:
+            continue
+        if tag not in _UNBOXED and tag not in _EMPTY:
+            if not closing:
+                boxes.append([len(lines), -1])
+                stack.append((tag, boxes[-1]))
+                n_open[tag] += 1
+            while closing and n_open[tag]:
+                ended, box = stack.pop()
+                box[1] = len(lines)
+                n_open[ended] -= 1
+                if ended == tag:
+                    break
+        if tag in _ARTICLE:
             opened[tag] = max(0, opened[tag] + (-1 if closing else 1))
             seen_article = True
     if not aside:
         parts.append(page[at:])
     close_line()
-    return lines
+    return lines, [[low, len(lines) if high < 0 else high] for low, high in boxes]
+
+
+def _sums(sizes: np.ndarray, window_lines: int) -> np.ndarray:
+    """Sums over the window that ends at each line, and over those that end beyond."""
+    return np.convolve(sizes, np.ones(window_lines, np.int64))
 
 
 def main_text(page: str, window_lines: int = WINDOW_LINES) -> str:
-    """All text of the article or main element, if it has at least half the text of
-    the page; otherwise the longest stretch of text and all others that run."""
-    lines = text_lines(page)
-    sizes = np.array([size for _, size, _ in lines], np.int64)
-    for tags in (("article",), ("article", "main")):
-        inside = [(text, size) for text, size, tag in lines if tag in tags and text]
-        if inside and 2 * sum(size for _, size in inside) >= sizes.sum():
-            return "\n".join(text for text, _ in inside)
-    if not sizes.any():
+    """The text between surges and dives, a line for each block."""
+    lines, boxes = text_lines(page)
+    if not lines:
         return ""
-    sums = np.convolve(sizes, np.ones(window_lines, np.int64))  # sums[i]: lines i - window + 1 to i
-    running = np.concatenate([[0], (sums > 0).astype(np.int8), [0]])
-    surges, dives = np.flatnonzero(np.diff(running) == 1), np.flatnonzero(np.diff(running) == -1) - window_lines + 1
-    total = np.concatenate([[0], np.cumsum(sizes)])
-    blocks = np.concatenate([[0], np.cumsum([text != "" for text, _, _ in lines])])
-    size = total[dives] - total[surges]
-    kept = size >= RUNNING_TEXT * (blocks[dives] - blocks[surges])
-    kept[np.argmax(size)] = True
-    return "\n".join(text for low, high in zip(surges[kept], dives[kept], strict=True) for text, _, _ in lines[low:high] if text)
+    place = np.array([tag for _, _, tag in lines])
+    length = np.array([len(text) for text, _, _ in lines], np.int64)
+    marked = next((inside for inside in (place == "article", place != "") if length[inside].any()), None)
+    if marked is not None:
+        sizes = np.where(marked, length, 0)
+    else:
+        sizes = np.array([size for _, size, _ in lines], np.int64)
+        sums = _sums(sizes, window_lines)
+        strong = np.flatnonzero(sums >= min(SURGE_CHARS, sums.max()))
+        # The line that lifts the first strong window, and the one that leaves the last.
+        ends = strong[0], strong[-1] - window_lines + 1
+        around = [(low, -high) for low, high in boxes if low <= min(ends) and high > max(ends)]
+        low, high = max(around, default=(0, -len(lines)))
+        sizes[:low] = sizes[-high:] = 0
+    running = np.diff(np.concatenate([[0], (_sums(sizes, window_lines) > 0).astype(np.int8), [0]]))
+    surges, dives = np.flatnonzero(running == 1), np.flatnonzero(running == -1) - window_lines + 1
+    kept = [i for low, high in zip(surges, dives, strict=True) for i in range(low, high) if marked is None or marked[i]]
+    return "\n".join(lines[i][0] for i in kept if lines[i][0])
 
 
 @F.arrow_udf(StringType())

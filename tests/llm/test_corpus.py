@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -241,6 +242,22 @@ def test_main_text_on_both_sides_of_a_gap():
     assert main_text.main_text(f"{links}<article>{links}{body}{gap}<p>End.{links}</article>{links}").split("\n") == ["One", "Two", *parts, "End.", "One", "Two"]
 
 
+def test_short_articles_and_short_blocks():
+    talk = "<p>Yes.<p>No.<p>Maybe."
+    gap = "<div class=ad>Buy!</div>" * 3
+    discussion = "".join(f"<div><p>{words(i, 80)}</div>" for i in range(60, 66))
+    assert main_text.main_text(f"<article><p>Short news.{gap}{talk}</article><h2>What readers say</h2>{discussion}") == "Short news.\nYes.\nNo.\nMaybe."
+    assert main_text.main_text(f"<div>Site</div><div><p>{words(70, 60)}{gap}{talk}</div>{gap}<div>(c) us</div>") == f"{words(70, 60)}\nYes.\nNo.\nMaybe."
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a href='", '<a "', "<script ", "<div>", "</div>", "<div><p>x</div></div>", "<!-- ", "< "])
+def test_broken_pages_are_read_once(piece):
+    """Made-up markup of 1 MB, never closed."""
+    started = time.monotonic()
+    main_text.main_text(f"<p>{words(80, 60)}" + piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - started < 8
+
+
 def test_main_text_keeps_sections_named_by_their_titles():
     page = """<article><h2 id="related-work">Related work</h2><section id="social-impact" class="search-engines"><p>Impact</p></section>
       <div class="header">Top</div><div class="share-buttons">Share</div><div class="wide ad">Buy!</div><div role="navigation">Next</div></article>"""
