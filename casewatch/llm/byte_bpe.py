@@ -25,6 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_CHARS = 8192
 _WINDOW_CHARS = 32
 _STABLE = re.compile(r"\S(?=[ \t\r\n])")
+# White space too long for the split pattern's matcher, which fails beyond some 900,000 characters.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 class BytePairs:
@@ -45,9 +47,19 @@ class BytePairs:
         """Made when first used; workers that only decode do without."""
         return tiktoken.Encoding("byte-pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
+    def _ids(self, text: str) -> np.ndarray:
+        """The ids of a text that is encoded at once.  The pattern takes a run of white
+        space as one match, but for the last character if another one follows."""
+        ids, done = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += [self.coder.encode_ordinary(text[done : run.start()]), self.coder._encode_single_piece(text[run.start() : end])]
+            done = end
+        return np.concatenate([np.array(part, np.uint32) for part in [*ids, self.coder.encode_ordinary(text[done:])]])
+
     def encode(self, text: str) -> np.ndarray:
         if len(text) <= self.leaf_chars:
-            return np.array(self.coder.encode_ordinary(text), np.uint32)
+            return self._ids(text)
         half = len(text) // 2
         return self._join(text, half, self.encode(text[:half]), self.encode(text[half:]))
 
@@ -65,8 +77,7 @@ class BytePairs:
             reach *= 2
         before = self._ids_of(left[::-1], len(text[low:cut].encode()))
         after = self._ids_of(right, len(text[cut:high].encode()))
-        middle = np.array(self.coder.encode_ordinary(text[low:high]), np.uint32)
-        return np.concatenate([left[: len(left) - before], middle, right[after:]])
+        return np.concatenate([left[: len(left) - before], self._ids(text[low:high]), right[after:]])
 
     def _ids_of(self, ids: np.ndarray, size: int) -> int:
         """How many of the first ids make up ``size`` bytes."""

@@ -9,7 +9,6 @@ four-word run of the items can't be part of one and are passed over."""
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -153,15 +152,23 @@ class ItemWindows:
         return [{"n_words": n, "words": at, "items": sorted(items.get(text, ()))} for text, (n, at) in enumerate(zip(words.counts.tolist(), own, strict=True))]
 
 
-@lru_cache(maxsize=2)
-def _item_windows(items: tuple[tuple[str | None, str], ...], window_words: int) -> ItemWindows:
-    return ItemWindows(list(items), window_words)
+_built: dict[tuple, ItemWindows] = {}
 
 
-def _search(items: Broadcast, window_words: int, text: Column) -> Column:
+def _item_windows(items: tuple[tuple[str | None, str], ...], window_words: int, n_blocks: int) -> ItemWindows:
+    """The windows of a block of items.  A worker keeps those of all blocks, as each
+    batch of documents meets every one, and drops those of earlier searches."""
+    if (items, window_words) not in _built:
+        while len(_built) >= n_blocks:
+            del _built[next(iter(_built))]
+        _built[items, window_words] = ItemWindows(list(items), window_words)
+    return _built[items, window_words]
+
+
+def _search(items: Broadcast, window_words: int, n_blocks: int, text: Column) -> Column:
     @F.arrow_udf(HITS)
     def hits(texts: pa.Array) -> pa.Array:
-        windows = _item_windows(items.value, window_words)
+        windows = _item_windows(items.value, window_words, n_blocks)
         return pa.array([row for part in tx.slices(texts) for row in windows.find(part)], _HITS)
 
     # Marked so that several uses of the hits don't each search the text again.
@@ -184,7 +191,7 @@ def find_items(docs: DataFrame, items: DataFrame, into: str = "found", window_wo
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.hash("item_id", "text"), F.lit(n_blocks)) == block).collect()
         shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(map(tuple, rows), key=lambda item: (item[0] is None, item[0] or "", item[1]))))
-        found.append(_search(shared, window_words, F.col(text)))
+        found.append(_search(shared, window_words, n_blocks, F.col(text)))
     by_block = docs.withColumn(into, F.array(*found))
     all_of = lambda field: F.sort_array(F.array_distinct(F.flatten(F.col(into)[field])))
     return by_block.withColumn(into, F.struct(F.col(into)[0]["n_words"].alias("n_words"), all_of("words").alias("words"), all_of("items").alias("items")))

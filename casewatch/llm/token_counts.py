@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from casewatch.llm import texts as tx
 
 WORD_END = 256  # a symbol after a word's bytes
 _SYMBOLS = 257
+_FEW_WORDS = 8  # for which steps over all at once don't pay
 
 COUNTS = StructType([StructField("n_words", LongType()), StructField("n_tokens", LongType())])
 
@@ -89,13 +91,19 @@ class PieceAutomaton:
 
     def lengths(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The pieces of each word of ``data``; 1 for a word that can't be split.
-        All words advance by one symbol at a time, longest first."""
+        All words advance by one symbol at a time, longest first; the few longest
+        finish one by one."""
         order = np.argsort(start - end, kind="stable")
         start, size = start[order], (end - start)[order]
         state, count = np.zeros(len(start), np.int32), np.zeros(len(start), np.int64)
         lost = np.zeros(len(start), bool)
         for i in range(int(size[0]) + 1 if len(size) else 0):
-            n = np.searchsorted(-size, -i, "right")
+            n = int(np.searchsorted(-size, -i, "right"))
+            if n <= _FEW_WORDS:
+                for word in np.flatnonzero(~lost[:n]).tolist():
+                    rest = data[start[word] + i : start[word] + size[word]].tolist()
+                    state[word], count[word], lost[word] = self._finish(int(state[word]), int(count[word]), [*rest, WORD_END])
+                break
             symbol = np.full(n, WORD_END, np.int64)
             inside = np.searchsorted(-size[:n], -i, "left")
             symbol[:inside] = data[start[:inside] + i]
@@ -115,6 +123,23 @@ class PieceAutomaton:
         lengths[order] = count
         return lengths
 
+    @cached_property
+    def _plain(self) -> tuple[dict[int, int], list[int], list[int]]:
+        """Edges, links and splits for steps of single words."""
+        return dict(zip(self.edges.tolist(), self.targets.tolist(), strict=True)), self.link.tolist(), self.split.tolist()
+
+    def _finish(self, state: int, count: int, symbols: list[int]) -> tuple[int, int, bool]:
+        """State and count of a word after ``symbols``, and whether it can't be split."""
+        edges, link, split = self._plain
+        for symbol in symbols:
+            while (target := edges.get(state * _SYMBOLS + symbol)) is None:
+                if link[state] < 0:
+                    return state, count, True
+                count += split[state]
+                state = link[state]
+            state = target
+        return state, count, False
+
     def _fail(self, words: np.ndarray, state: np.ndarray, count: np.ndarray, lost: np.ndarray) -> np.ndarray:
         """Follow the failure links of ``words``; those that have one."""
         back = self.link[state[words]]

@@ -13,6 +13,7 @@ import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,44 +32,86 @@ ARC_FIELDS = {
     "1": ("url", "ip", "date", "type", "length"),
     "2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length"),
 }
-RECORDS = "source string, position long, url string, ip string, date string, type string, content binary, head_bytes int, digest string"
+RECORDS = "source string, position long, url string, ip string, date string, type string, content binary, head_bytes int, digest string, problem string"
 STORED = "record_id string, record_type string, refers_to string, url string, date string, head string, payload_bytes long, payload_digest string"
 
 
+def _unpacked(archive: bytes) -> tuple[bytes, bool]:
+    """An archive's content as far as it can be read, and whether that is all."""
+    if archive[:2] != b"\x1f\x8b":
+        return archive, True
+    parts = []
+    while archive:
+        member = zlib.decompressobj(wbits=31)
+        try:
+            parts.append(member.decompress(archive))
+        except zlib.error:
+            return b"".join(parts), not archive.strip(b"\0")
+        if not member.eof:
+            return b"".join(parts), False
+        archive = member.unused_data
+    return b"".join(parts), True
+
+
 def arc_records(archive: bytes) -> Iterator[dict]:
-    """The records of an archive, without the one that describes the file."""
-    data = gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive
-    at, fields = 0, ARC_FIELDS["1"]
+    """The records of an archive, without those that describe files.
+
+    What can't be read is a record with a ``problem`` at its ``position``, and the
+    next header line is looked for behind it."""
+    data, complete = _unpacked(archive)
+    at, fields, lost = 0, ARC_FIELDS["1"], False
     while at < len(data):
         end = data.find(b"\n", at)
         end = len(data) if end < 0 else end
-        if not data[at:end].strip():  # between records
+        line = data[at:end].decode("utf-8", "replace").rstrip("\r")
+        if not line.strip():  # between records
             at = end + 1
             continue
-        line = data[at:end].decode("utf-8", "replace").rstrip("\r")
-        size = int(line.rsplit(" ", 1)[1])
-        content = data[end + 1 : end + 1 + size]
-        if line.startswith("filedesc://"):
-            fields = ARC_FIELDS[content.split(b" ", 1)[0].decode()]
+        about_file = line.startswith("filedesc://")
+        values = line.rsplit(" ", len(fields) - 1)
+        size = line.rpartition(" ")[2]
+        readable = size.isascii() and size.isdigit() and ":" in line and (about_file or len(values) == len(fields) and values[fields.index("date") - len(fields)].isdigit())
+        if not readable:
+            if not lost:
+                yield {"position": at, "problem": "no header line"}
+            at, lost = end + 1, True
+            continue
+        lost = False
+        content = data[end + 1 : end + 1 + int(size)]
+        if len(content) < int(size):
+            yield {"position": at, "problem": "shorter than its length"}
+            at = end + 1  # a wrong length may hide further records
+            lost = True
+            continue
+        if about_file:
+            fields = ARC_FIELDS.get(content.split(b" ", 1)[0].decode("latin-1"), fields)
         else:
-            yield {"position": at, "content": content} | dict(zip(fields, line.rsplit(" ", len(fields) - 1), strict=True))
-        at = end + 1 + size
+            yield {"position": at, "content": content} | dict(zip(fields, values, strict=True))
+        at = end + 1 + int(size)
+    if not complete:
+        yield {"position": len(data), "problem": "damaged compression"}
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["source", "position", "url", "ip", "date", "type", "content", "head_bytes", "digest"]
-    types = [pa.string(), pa.int64(), *[pa.string()] * 4, pa.binary(), pa.int32(), pa.string()]
+    names = ["source", "position", "url", "ip", "date", "type", "content", "head_bytes", "digest", "problem"]
+    types = [pa.string(), pa.int64(), *[pa.string()] * 4, pa.binary(), pa.int32(), pa.string(), pa.string()]
     for batch in batches:
         for path, archive in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             rows = []
             for record in arc_records(archive.as_py() or b""):
-                content = record["content"]
+                content = record.get("content", b"")
                 head = content.find(b"\r\n\r\n") + 4 if content.startswith(b"HTTP/") and b"\r\n\r\n" in content else 0
                 record |= {"source": path, "head_bytes": head, "digest": hashlib.sha1(content[head:]).hexdigest()}
-                rows.append([record[name] for name in names])
+                rows.append([record.get(name) for name in names])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * len(names), types, strict=True)], names)
 
 
+def unreadable(archives: DataFrame) -> DataFrame:
+    """The places in archives that conversion leaves out: ``source``, ``position`` and
+    ``problem``."""
+    return archives.select("path", "content").mapInArrow(_parse, RECORDS).where("problem IS NOT NULL").select("source", "position", "problem")
+
+
 def _record_id(source: str, position: int) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source}#{position}')}>"
 
@@ -125,8 +168,9 @@ def convert(archives: DataFrame, folder: str, preference: Column) -> DataFrame:
 
     Of responses with equal payloads of ``REVISIT_BYTES`` or more, the one with the
     highest ``preference`` (an expression over :data:`RECORDS`; null is lowest, then
-    source and place decide) keeps the payload."""
-    records = archives.select("path", "content").mapInArrow(_parse, RECORDS)
+    source and place decide) keeps the payload.  Damaged records are left out, and
+    listed by :func:`unreadable`; null and empty archives have no records."""
+    records = archives.select("path", "content").mapInArrow(_parse, RECORDS).where("problem IS NULL").drop("problem")
     own = F.struct(preference.alias("preference"), "source", "position")
     long_enough = (F.octet_length("content") - F.col("head_bytes") >= REVISIT_BYTES) & (F.col("head_bytes") > 0)
     equal = records.where(long_enough).groupBy("digest").agg(F.max(own).alias("original"), F.count("*").alias("n")).where("n > 1")
@@ -177,3 +221,24 @@ _NAMES = [field.split()[0] for field in STORED.split(", ")]
 def new_archive_folder(archives: DataFrame) -> str:
     """A fresh shared folder for WARC files that needn't outlive the session."""
     return new_folder(archives.sparkSession, "warc")
+
+
+def converted_payloads(archives: DataFrame, id_header: str) -> DataFrame:
+    """Convert ARC archives whose responses carry a numeric id in the HTTP header
+    ``id_header``, and read the WARC files back.
+
+    Returns per response its ``id``, the length and SHA-1 digest of its payload, its
+    ``record_type``, and the id of the response that a revisit refers to, which is
+    the highest among equal payloads."""
+    folder = new_archive_folder(archives)
+    id_of = lambda head: F.regexp_extract(head, rf"{id_header}: (\d+)", 1).try_cast("long")
+    files = convert(archives, folder, id_of(F.expr("CAST(substring(content, 1, head_bytes) AS STRING)")))
+    stored = staged(read(files, folder).withColumn("id", id_of("head")).drop("head"), "stored")
+    responses = stored.where("payload_bytes IS NOT NULL").select(F.col("record_id").alias("refers_to"), F.col("id").alias("original"), F.col("payload_bytes").alias("original_bytes"))
+    return shuffled_join(stored, responses, "refers_to", "left").select(
+        "id",
+        F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("original").alias("refers_to"),
+    )

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, on rows made up for the tests."""
 
+import gzip
 import hashlib
 import itertools
 import math
@@ -49,6 +50,18 @@ def test_encoding_equals_the_library(spark, docs):
         assert row.back.decode() == (row.text or "")
 
 
+def test_very_long_white_space():
+    """The library can't encode so much white space at once; around it, ids are as in shorter runs."""
+    with open(jobs.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        pairs = byte_bpe.BytePairs(file.read())
+    for space in (" ", "\n", "\n "):
+        text = f"some words{space * (150_000 // len(space))}and more, {space * 7}x"
+        assert pairs.encode(text).tolist() == pairs.coder.encode_ordinary(text)
+    text = "a" + " " * 1_200_000 + "b" + "\n" * 1_000_001
+    ids = pairs.encode(text)
+    assert b"".join(pairs.tokens[i].as_py() for i in ids.tolist()).decode() == text
+
+
 def test_a_document_of_very_many_lines(spark):
     """Made-up documents of 60,000 short lines that share half of them."""
     text = lambda low: "\n".join(f"line {i} {i * i}" for i in range(low, low + 60_000))
@@ -73,6 +86,15 @@ def test_benchmark_windows(spark, docs):
     assert decontamination.find_items(docs, items.limit(0)).where("size(found.words) > 0").isEmpty()
 
 
+def test_each_block_of_items_is_indexed_once(monkeypatch):
+    built = []
+    monkeypatch.setattr(decontamination, "ItemWindows", lambda items, size: built.append(items) or built[-1])
+    blocks = [((str(i), words(i, 20)),) for i in range(5)]
+    for _ in range(3):
+        assert [decontamination._item_windows(block, 13, 5) for block in blocks] == [list(block) for block in blocks]
+    assert len(built) == 5
+
+
 def test_near_duplicates(spark, docs):
     rng = random.Random(3)
     values = [rng.getrandbits(64) for _ in range(40)]
@@ -147,6 +169,21 @@ def test_piece_counts_equal_greedy_splitting(spark, docs, tmp_path):
     assert all(row.c.n_words == len((row.text or "").split()) <= row.c.n_tokens for row in counts.collect())
 
 
+def test_pieces_of_very_long_words(monkeypatch):
+    pieces = [(97,), (98,), (97, 97, 98), (97, 98, 97, 98), (98, token_counts.WORD_END), (97, token_counts.WORD_END)]
+    automaton = token_counts.PieceAutomaton.of(pieces)
+    rng = np.random.default_rng(1)
+    data = rng.choice([97, 98], 20_000).astype(np.uint8)
+    data[5_000] = 99  # no piece has it
+    start, end = np.array([0, 6_000, 6_100, 6_100]), np.array([6_000, 6_100, 20_000, 6_101])
+    one_by_one = automaton.lengths(data, start, end)
+    monkeypatch.setattr(token_counts, "_FEW_WORDS", 0)
+    assert one_by_one[:2].tolist() == automaton.lengths(data, start, end)[:2].tolist() and one_by_one[0] == 1
+    short = automaton.lengths(data, np.array([6_100]), np.array([9_100]))
+    monkeypatch.undo()
+    assert automaton.lengths(data, np.array([6_100]), np.array([9_100])).tolist() == short.tolist()
+
+
 def test_quality_on_held_out_rows(spark, docs):
     rows = [(i, words(i, 80) if i % 2 else words(i, 80).replace(" ", "*** "), i % 2) for i in range(400)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
@@ -283,6 +320,23 @@ def test_archives(spark):
     assert {row.payload_digest for row in rows if row.record_type == "revisit"} == {hashlib.sha1(b"p" * 1200).hexdigest()}
 
 
+def test_damaged_archives(spark):
+    """Made-up archives with a bad length, a stray line, a cut-off record and cut-off compression."""
+    record = lambda i, size=None: f"http://e/{i} 1.2.3.4 20200101000000 text/html {size or 5}\n".encode() + b"body%d\n" % i
+    archives = {
+        "length": record(1) + record(2, "five") + record(3), "stray": record(1) + b"what is this\n\nand this\n" + record(2),
+        "cut": record(1) + record(2, 900), "packed": gzip.compress(record(1)) + gzip.compress(record(2))[:-12],
+    }
+    table = spark.createDataFrame(list(archives.items()), "path string, content binary")
+    problems = {(row.source, row.position, row.problem) for row in web_archives.unreadable(table).collect()}
+    size = len(record(1))
+    assert {(s, p) for s, _, p in problems} == {("length", "no header line"), ("stray", "no header line"), ("cut", "shorter than its length"), ("packed", "damaged compression")} | {("packed", "shorter than its length")}
+    assert {at for source, at, _ in problems if source != "packed"} == {size}
+    folder = web_archives.new_archive_folder(table)
+    rows = web_archives.read(web_archives.convert(table, folder, F.lit(None).cast("long")), folder).groupBy("url").count().collect()
+    assert {row.url: row["count"] for row in rows}.items() >= {"http://e/1": 4, "http://e/3": 1}.items()
+
+
 def test_pipeline_keeps_columns(spark, small_dir):
     docs = corpus_pipeline.read_table(spark, small_dir, "documents").withColumn("found", F.lit(1)).withColumn("rating", F.lit(2))
     columns = docs.columns
