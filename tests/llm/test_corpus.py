@@ -344,3 +344,28 @@ def test_pipeline_keeps_columns(spark, small_dir):
         docs = corpus_pipeline.staged(stage(spark, docs, small_dir), "test")
         assert docs.columns == columns and not docs.isEmpty()
     assert corpus_pipeline.encode_tokens(spark, docs, small_dir).where("NOT restored").isEmpty()
+
+
+def test_whole_pipeline_on_odd_rows(spark, tmp_path):
+    """Made-up documents: null and empty texts, repeated rows, a missing id, ties, a very
+    long text, benchmark passages and a repeated run of lines."""
+    item, good, run = words(90, 40), words(91, 300), "\n".join(words(i, 9) for i in range(92, 98))
+    texts = [
+        (1, good), (1, good), (2, good), (3, None), (4, ""), (5, f"{words(99, 900)} {item} {words(100, 900)}"), (6, item * 2), (None, words(101, 120)),
+        (7, f"{words(102, 100)}\n{run}"), (8, f"{words(103, 100)}\n{run}\n{words(104, 100)}"), (9, "\n".join(words(i, 12) for i in range(200, 3200))),
+    ]
+    rows = [(doc_id, text, "en", None, None if text is None else len(text), 7) for doc_id, text in texts]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, row_key int")
+    folder, empty = str(tmp_path / "some"), str(tmp_path / "none")
+    for path, part in ((folder, documents), (empty, documents.limit(0))):
+        part.write.parquet(f"{path}/documents.parquet")
+        spark.createDataFrame([("i", item)], "item_id string, text string").write.parquet(f"{path}/benchmark.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
+    tokens = corpus_pipeline.run(spark, folder).collect()
+    assert sorted(str(row.doc_id) for row in tokens) == ["1", "5", "7", "8", "9", "None"] and all(row.restored for row in tokens)
+    with open(jobs.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        pairs = byte_bpe.BytePairs(file.read())
+    left = {row.doc_id: pairs.decode(pa.array([bytes(row.token_ids)]))[0].as_py().decode() for row in tokens}
+    assert left[1] == good and left[9] == texts[-1][1]
+    assert left[5] == f"{words(99, 900)}  {words(100, 900)}" and left[8] == f"{words(103, 100)}\n{words(104, 100)}"
+    assert corpus_pipeline.run(spark, empty).isEmpty()
