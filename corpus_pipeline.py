@@ -1,7 +1,11 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes (spark, docs, data_dir), works on every document the one before
-it kept, and returns documents with the same columns; the last returns tokens."""
+it kept, and returns documents with the same columns; the last returns tokens.  A
+null text counts as empty, and an empty one has too few words for the quality
+rules.  Documents without an id are kept like others and come last where order
+decides.  Rows alike in id and text are one document, of which the near-duplicate
+stage leaves one row."""
 
 from __future__ import annotations
 
