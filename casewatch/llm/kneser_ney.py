@@ -2,18 +2,21 @@
 words, counted over the whole corpus.
 
 Spark counts words, then runs of as many neighbours as the model's order, and from
-these the shorter runs.  The counts become files of sorted hashes, which the
-scoring workers map into memory, so the model may outgrow any executor.  A text
-is its words, in lower case, and one end; before it stand marks of its start."""
+these the shorter runs.  Runs are dealt out by their hashes, so those with a
+frequent word go to all tasks, and travel in packed blocks of sorted word numbers.
+The counts become files of sorted hashes, which the scoring workers map into memory,
+so the model may outgrow any executor.  A text is its words, in lower case, and one
+end; before it stand marks of its start."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -38,7 +41,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, words.first[1:], _END), words.first + np.arange(len(words.first))
 
 
-def _summed(keys: np.ndarray) -> pa.RecordBatch:
+def _counted(keys: np.ndarray) -> pa.RecordBatch:
     keys, counts = np.unique(keys, return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
@@ -65,16 +68,54 @@ def _keys(run: list[np.ndarray]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _packed(run: list[np.ndarray]) -> pa.Array:
-    """Runs as binary values of four bytes a word."""
-    data = np.stack(run, axis=1).astype("<u4")
-    offsets = np.arange(len(data) + 1, dtype=np.int32) * np.int32(4 * len(run))
-    return pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+def _summed(run: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The hash of each different run in ascending order, its words and its sums."""
+    keys, at, which = np.unique(_keys(run), return_index=True, return_inverse=True)
+    return keys, [number[at] for number in run], [np.bincount(which, n, len(keys)).astype(np.int64) for n in counts]
 
 
-def _unpacked(runs: pa.Array, size: int) -> list[np.ndarray]:
-    data, _ = tx.raw_bytes(runs.cast(pa.large_binary()))
-    return list(data.view("<u4").reshape(-1, size).T)
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """Columns of whole numbers, the first ascending, byte by byte and compressed."""
+    table = np.stack(columns).astype("<i8")
+    table[0] = np.diff(table[0], prepend=0)
+    planes = np.ascontiguousarray(table.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1))
+    return pa.compress(pa.py_buffer(planes), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, size: int, n_columns: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, n_columns * size * 8, "zstd"), np.uint8).reshape(n_columns, 8, size)
+    table = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
+    table[0] = np.cumsum(table[0])
+    return table
+
+
+BLOCKS = "part string, bucket int, size int, data binary, seen array<long>"
+
+
+def _dealt(part: str, starts: np.ndarray, run: list[np.ndarray], counts: list[np.ndarray], seen: list[int] | None = None) -> pa.RecordBatch:
+    """Runs and their counts as a block for each bucket of hashes; ``seen`` goes with
+    the first block."""
+    keys, run, counts = _summed(run, counts)
+    bucket = np.searchsorted(starts, keys, "right") - 1
+    order = np.lexsort([*run[::-1], bucket])
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=len(starts)))
+    columns = [c[order] for c in (*run, *counts)]
+    blocks = [_pack([c[low:high] for c in columns]) for low, high in zip(edges[:-1], edges[1:], strict=True)]
+    notes = [seen, *[None] * (len(blocks) - 1)][: len(blocks)]
+    values = [pa.array([part] * len(blocks)), pa.array(bucket[order][edges[:-1]], pa.int32()), pa.array(np.diff(edges), pa.int32()), pa.array(blocks, pa.binary()), pa.array(notes, pa.list_(pa.int64()))]
+    return pa.RecordBatch.from_arrays(values, ["part", "bucket", "size", "data", "seen"])
+
+
+def _buckets(batches: Iterator[pa.RecordBatch], n_words: int, n_counts: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], list[np.ndarray]]]:
+    """The sums of each bucket, from its blocks in a row: the bucket, then as :func:`_summed`."""
+    rows = ((bucket, size.as_py(), data.as_py()) for batch in batches for bucket, size, data in zip(batch["bucket"].to_pylist(), batch["size"], batch["data"], strict=True))
+    for bucket, blocks in groupby(rows, key=lambda row: row[0]):
+        table = np.concatenate([_unpack(data, size, n_words + n_counts) for _, size, data in blocks], axis=1)
+        yield bucket, *_summed(list(table[:n_words]), list(table[n_words:]))
+
+
+def _gathered(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("bucket").sortWithinPartitions("bucket")
 
 
 def _found(files: SortedFiles, keys: np.ndarray) -> dict[str, np.ndarray]:
@@ -124,31 +165,6 @@ class RunModel:
         return np.diff(first), sums((word["n"] > 0).astype(np.int64)), sums(base), sums(np.log10(likely))
 
 
-def _hashed_files(spark: SparkSession, purpose: str, columns: tuple[str, ...], n_keys: int, kind: type = np.float32) -> SortedFiles:
-    return SortedFiles(new_folder(spark, purpose), columns, even_starts(n_keys, -(1 << 63), 1 << 63, BUCKET_KEYS), kind)
-
-
-def _keyed(rows: DataFrame, size: int) -> DataFrame:
-    """``rows`` with the hash of their ``run`` as ``key``."""
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_keys(_unpacked(batch["run"], size))), *batch.columns], ["key", *batch.schema.names])
-
-    return rows.mapInArrow(keyed, StructType([StructField("key", LongType()), *rows.schema]))
-
-
-def _parts(runs: DataFrame, size: int) -> DataFrame:
-    """What the runs without their last word lead to, and what those without their
-    first follow (``ending``)."""
-    times = lambda condition: F.expr(f"CAST({condition} AS LONG)")
-    counts = {"n": F.col("n"), "once": times("n = 1"), "twice": times("n = 2"), "more": times("n > 2"), "three": times("n = 3"), "four": times("n = 4")}
-    leading = F.struct(F.lit(False).alias("ending"), F.expr(f"substring(run, 1, {4 * size - 4})").alias("run"), *(c.alias(name) for name, c in counts.items()))
-    ending = F.struct(F.lit(True).alias("ending"), F.expr(f"substring(run, 5, {4 * size - 4})").alias("run"), *(F.lit(int(name == "n")).cast("long").alias(name) for name in counts))
-    parts = runs.select(F.explode(F.array(leading, ending)).alias("x")).select("x.*")
-    return staged(parts.groupBy("ending", "run").agg(*(F.sum(name).alias(name) for name in counts)), "parts")
-
-
 def train(docs: DataFrame, text: str = "text", order: int = ORDER) -> RunModel:
     """Count the words of all ``docs`` and their runs of up to ``order`` words, at
     least two; a null text is empty."""
@@ -158,11 +174,12 @@ def train(docs: DataFrame, text: str = "text", order: int = ORDER) -> RunModel:
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.slices(batch["text"], SLICE_BYTES):
-                yield _summed(_tokens(part)[0])
+                yield _counted(_tokens(part)[0])
 
     counted = staged(docs.mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
     n_tokens, n_words = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    vocabulary = _hashed_files(spark, "vocabulary", ("n",), n_words, np.int64)
+    starts_of = lambda n_keys: even_starts(n_keys, -(1 << 63), 1 << 63, BUCKET_KEYS)
+    vocabulary = SortedFiles(new_folder(spark, "vocabulary"), ("n",), starts_of(n_words))
     sizes = vocabulary.bucketed(counted).repartition("bucket")
     sizes = dict(vocabulary.write(sizes.select("bucket", "key", "n")).groupBy("bucket").count().collect())
     before = np.cumsum([1, *(sizes.get(i, 0) for i in range(len(vocabulary.starts)))])  # numbers begin at 1
@@ -172,37 +189,54 @@ def train(docs: DataFrame, text: str = "text", order: int = ORDER) -> RunModel:
         edges = np.searchsorted(bucket, np.arange(len(vocabulary.starts) + 1))
         return np.concatenate([before[b] + np.searchsorted(vocabulary.column(b, "key"), hashes[low:high]) for b, (low, high) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if low < high])
 
+    starts = starts_of(n_tokens)
+
     def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in tx.slices(batch["text"], SLICE_BYTES):
                 tokens, first = _tokens(part)
                 distinct, which = np.unique(tokens, return_inverse=True)
                 run = _runs(numbers(distinct)[which], first, order, n_words + 1)
-                keys, at, counts = np.unique(_keys(run), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), _packed([number[at] for number in run]), pa.array(counts)], ["key", "run", "n"])
+                yield _dealt("runs", starts, run, [np.ones(len(tokens))])
+
+    def level(size: int, runs: SortedFiles):
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bucket, keys, run, (n,) in _buckets(batches, size, 1):
+                runs.store(bucket, keys, n=n)
+                seen = [*(int((n == k).sum()) for k in (1, 2, 3, 4)), len(n)]
+                yield _dealt("leading", starts, run[:-1], [n, n == 1, n == 2, n > 2], seen)
+                yield _dealt("ending", starts, run[1:], [np.ones(len(n))])
+
+        return write
+
+    def following(size: int, after: SortedFiles, discounts: np.ndarray):
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bucket, keys, _, (n, *times) in _buckets(batches, size - 1, 4):
+                after.store(bucket, keys, n=n, share=discounts[1:] @ np.stack(times) / n)
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32())})
+
+        return write
 
-    # Runs are dealt out by their hashes, so those with a frequent word go to all tasks.
-    files = _hashed_files(spark, "runs", ("n",), n_tokens)
-    runs = files.bucketed(docs.mapInArrow(longest, "key long, run binary, n long")).repartition("bucket").groupBy("bucket", "key", "run").agg(F.sum("n").alias("n"))
+    blocks = docs.mapInArrow(longest, BLOCKS)
     levels: list[Level] = []
     for size in range(order, 1, -1):
-        parts = _parts(files.write(runs), size)
-        leading, ending = parts.where("NOT ending"), parts.where("ending").select("run", "n")
-        *seen, more, n_leading = leading.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice", "three", "four", "more")), F.count("*")).first()
-        d = _discounts(seen)
-        after = _hashed_files(spark, "after", ("n", "share"), n_leading)
-        share = F.expr(f"({d[1]}D * once + {d[2]}D * twice + {d[3]}D * more) / n").alias("share")
-        after.write(after.bucketed(_keyed(leading.select("run", "n", share), size - 1).drop("run")).repartition("bucket")).groupBy().count().collect()
-        levels.insert(0, Level(files, after, d))
-        if size > 2:
-            files = _hashed_files(spark, "runs", ("n",), ending.count())
-            runs = files.bucketed(_keyed(ending, size - 1)).repartition("bucket")
-
-    follows = ending.withColumnRenamed("n", "follows")
-    alone = follows.agg(*(F.count(F.when(F.col("follows") == k, 1)) for k in (1, 2, 3, 4)), F.count("*")).first()
-    word_discounts = _discounts(alone[:4])
-    n_pairs = seen[0] + seen[1] + more
-    taken = alone[0] * word_discounts[1] + alone[1] * word_discounts[2] + (alone[4] - alone[0] - alone[1]) * word_discounts[3]
+        runs = SortedFiles(new_folder(spark, "runs"), ("n",), starts, np.float32)
+        parts = staged(_gathered(blocks).mapInArrow(level(size, runs), BLOCKS), "parts")
+        *seen, n_runs = parts.agg(*(F.coalesce(F.sum(F.col("seen")[i]), F.lit(0)) for i in range(5))).first()
+        after = SortedFiles(new_folder(spark, "after"), ("n", "share"), starts, np.float32)
+        discounts = _discounts(seen)
+        _gathered(parts.where("part = 'leading'").drop("seen")).mapInArrow(following(size, after, discounts), "bucket int").groupBy().count().collect()
+        levels.insert(0, Level(runs, after, discounts))
+        blocks = parts.where("part = 'ending'").drop("seen")
+
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, (number,), (n,) in _buckets(batches, 1, 1):
+            yield pa.RecordBatch.from_pydict({"number": number, "follows": n})
+
+    follows = staged(_gathered(blocks).mapInArrow(alone, "number long, follows long"), "follows")
+    *seen, n_following = follows.agg(*(F.count(F.when(F.col("follows") == k, 1)) for k in (1, 2, 3, 4)), F.count("*")).first()
+    word_discounts = _discounts(seen)
+    taken = seen[0] * word_discounts[1] + seen[1] * word_discounts[2] + (n_following - seen[0] - seen[1]) * word_discounts[3]
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,12 +244,12 @@ def train(docs: DataFrame, text: str = "text", order: int = ORDER) -> RunModel:
             order = np.argsort(keys)
             number = np.empty(len(keys), np.int64)
             number[order] = numbers(keys[order]) if len(keys) else []
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["n"], pa.array(number), _packed([number])], ["key", "n", "number", "run"])
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["n"], pa.array(number)], ["key", "n", "number"])
 
-    full = counted.mapInArrow(numbered, "key long, n long, number long, run binary").join(follows, "run")
+    full = counted.mapInArrow(numbered, "key long, n long, number long").join(follows, "number")
     words_by_hash = SortedFiles(new_folder(spark, "known"), ("n", "number", "follows"), vocabulary.starts)
     words_by_hash.write(words_by_hash.bucketed(full).repartition("bucket").select("bucket", "key", "n", "number", "follows")).groupBy().count().collect()
-    return RunModel(n_tokens, n_words, n_pairs, words_by_hash, levels, word_discounts, taken / max(1, n_pairs) if n_pairs else 1.0)
+    return RunModel(n_tokens, n_words, n_runs, words_by_hash, levels, word_discounts, taken / max(1, n_runs) if n_runs else 1.0)
 
 
 def score(docs: DataFrame, model: RunModel, into: str = "scores", text: str = "text") -> DataFrame:

@@ -71,6 +71,14 @@ class SortedFiles:
         width = int(self.starts[1]) - int(self.starts[0])
         return rows.withColumn("bucket", F.expr(f"CAST((CAST(key AS DECIMAL(20, 0)) - CAST('{self.starts[0]}' AS DECIMAL(20, 0))) div CAST('{width}' AS DECIMAL(20, 0)) AS INT)"))
 
+    def store(self, bucket: int, keys: np.ndarray, **columns: np.ndarray) -> None:
+        """Write a whole bucket, keys in ascending order.  Written again, it is replaced
+        by an equal one."""
+        streams = [_create(self.folder, f"{bucket}-{name}") for name in ("key", *self.columns)]
+        for name, (_, stream, _, _) in zip(("key", *self.columns), streams, strict=True):
+            stream.write(np.ascontiguousarray(keys if name == "key" else columns[name], self._kind(name)))
+        _finish(streams)
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` (``bucket``, ``key`` and the columns, each key once, all
         rows of a bucket in one partition) as they pass through.  A task that runs
