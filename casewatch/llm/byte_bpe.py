@@ -14,10 +14,11 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 
 # How texts are split before byte pairs are merged within each match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -83,6 +84,14 @@ class BytePairs:
         """How many of the first ids make up ``size`` bytes."""
         return int(np.searchsorted(np.cumsum(self.lengths[ids[:size]]), size)) + 1 if size else 0
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as little-endian unsigned 32-bit integers in a row."""
+        ids, ends = bytearray(), [0]  # one buffer, so that the ids of a batch are held once
+        for text in texts:
+            ids += self.encode(text.as_py() or "").astype("<u4").tobytes()
+            ends.append(len(ids))
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(ids)])
+
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each value's ids stand for."""
         sizes = np.array([len(value) // 4 for value in packed.to_pylist()], np.int64) if len(packed) else np.zeros(0, np.int64)
@@ -110,17 +119,28 @@ def encode(spark: SparkSession, text: Column, rank_path: str) -> Column:
 
     @F.arrow_udf(BinaryType())
     def token_ids(texts: pa.Array) -> pa.Array:
-        pairs = _byte_pairs(ranks.value)
-        ids, ends = bytearray(), [0]  # one buffer, so that the ids of a batch are held once
-        for text in texts:
-            ids += pairs.encode(text.as_py() or "").astype("<u4").tobytes()
-            ends.append(len(ids))
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(ids)])
+        return _byte_pairs(ranks.value).encode_all(texts)
 
     # Marked so that several uses of the ids don't each encode the text again.
     return token_ids.asNondeterministic()(text)
 
 
+def encode_checked(spark: SparkSession, text: Column, rank_path: str) -> Column:
+    """``token_ids`` as :func:`encode` gives them, and whether decoding ``restored`` the
+    text.  Both happen in one worker, so the ids don't travel for it."""
+    ranks = _ranks(spark, rank_path)
+
+    @F.arrow_udf(StructType([StructField("token_ids", BinaryType()), StructField("restored", BooleanType())]))
+    def checked(texts: pa.Array) -> pa.Array:
+        pairs = _byte_pairs(ranks.value)
+        packed = pairs.encode_all(texts)
+        step = 256  # texts at once
+        same = [pc.equal(pairs.decode(packed.slice(i, step)), texts.slice(i, step).fill_null("").cast(pa.large_binary())) for i in range(0, len(texts), step)]
+        return pa.StructArray.from_arrays([packed, pa.concat_arrays(same) if same else pa.array([], pa.bool_())], ["token_ids", "restored"])
+
+    return checked.asNondeterministic()(text)
+
+
 def decode(spark: SparkSession, token_ids: Column, rank_path: str) -> Column:
     """The UTF-8 bytes that ids written by :func:`encode` stand for; none for null."""
     ranks = _ranks(spark, rank_path)
