@@ -56,15 +56,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document (unsigned 32-bit integers in a row), and whether
     they decode to its text."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = docs.select("doc_id", "text", byte_bpe.encode(spark, F.col("text"), ranks).alias("token_ids"))
-    decoded = byte_bpe.decode(spark, F.col("token_ids"), ranks)
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        "token_ids",
-        (decoded == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"),
-    )
+    encoded = docs.select("doc_id", byte_bpe.encode_checked(spark, F.col("text"), tokenizer_file("byte_bpe_50k.tiktoken")).alias("encoded"))
+    return encoded.select("doc_id", (F.octet_length("encoded.token_ids") / 4).cast("long").alias("n_tokens"), "encoded.token_ids", "encoded.restored")
 
 
 STAGES = [
