@@ -1,42 +1,3 @@
 """Column-level rules shared by every operator: null tokens, numbers, dates,
 code books, percentages and URL helpers.  All are built-in Spark expressions,
 so they stay inside whole-stage code generation."""
-
-from casewatch.functions.codes import (
-    CLASSIFICATION_LABELS,
-    OUTCOME_LABELS,
-    SEX_LABELS,
-    YES_NO_LABELS,
-    case_flag,
-    code_equals,
-    decode_number_code,
-    decode_text_code,
-)
-from casewatch.functions.dates import days_between, format_date, month_start, parse_date
-from casewatch.functions.nulls import NULL_TOKENS, is_null_token, null_rule
-from casewatch.functions.numbers import is_number_text, is_integer_text, parse_number, parse_whole_number
-from casewatch.functions.percent import format_percent, guarded_percent
-
-__all__ = [
-    "CLASSIFICATION_LABELS",
-    "NULL_TOKENS",
-    "OUTCOME_LABELS",
-    "SEX_LABELS",
-    "YES_NO_LABELS",
-    "case_flag",
-    "code_equals",
-    "days_between",
-    "decode_number_code",
-    "decode_text_code",
-    "format_date",
-    "format_percent",
-    "guarded_percent",
-    "is_integer_text",
-    "is_null_token",
-    "is_number_text",
-    "month_start",
-    "null_rule",
-    "parse_date",
-    "parse_number",
-    "parse_whole_number",
-]
