@@ -4,6 +4,7 @@ import os
 
 from casewatch.plans import case_table as ct
 from casewatch.plans import report as R
+from tests.oracle import duck
 
 
 def test_payload_equals_the_separate_jobs(spark, sf_dir, tmp_work):
@@ -54,7 +55,7 @@ def test_monthly_growth_steps_over_gaps(spark):
 
 def test_run_sql(spark, sf_dir):
     rows = R.run_sql(spark, sf_dir, "SELECT count(*) AS n FROM stored_cases WHERE state = :s", {"s": "SP"}).collect()
-    assert rows[0].n >= 0
+    assert [(row.n,) for row in rows] == duck(sf_dir, "SELECT count(*) FROM stored_cases WHERE state = 'SP'")[1] and rows[0].n > 0
     assert R.run_sql(spark, sf_dir).columns == ["outcome", "cases"]
 
 
@@ -66,5 +67,5 @@ def test_latest_periods_skip_gaps_and_keep_partial_month(spark):
     df = spark.createDataFrame([(d,) for d in dates] + [(None,)], "notified_on date")
     months = [r.month for r in latest_periods(monthly(df, "notified_on", {"cases": None}), "month", 12).collect()]
     assert months == [dt.date(2022, m, 1) for m in range(3, 13)] + [dt.date(2024, 1, 1), dt.date(2024, 3, 1)]
-    few = latest_periods(monthly(df.limit(3), "notified_on", {"cases": None}), "month", 12).count()
-    assert few <= 3
+    few = latest_periods(monthly(df.where("notified_on < '2022-04-01'"), "notified_on", {"cases": None}), "month", 12)
+    assert [r.month.month for r in few.collect()] == [1, 2, 3]
