@@ -5,10 +5,14 @@ words hashes lowest among sixteen consecutive ones.  The text itself selects
 these places, so a repeated passage has them at the same words everywhere.  A run
 of 50 words holds one such place followed by 35 words, its head.
 
-Only runs around heads that stand in the corpus twice can be repeated.  For each
-of these runs the first place is looked up, so a passage is found in whatever
-surroundings its parts stand elsewhere.  Heads and first places are kept as files
-of sorted hashes, and the text itself is never shuffled."""
+The retained suffixes are sorted across the cluster by their heads, then by the
+words around these, and each is compared with its neighbours.  Where the words
+around agree as well, the match extends over all of them.  Where only heads agree,
+the text may agree further on either side, with a different suffix for each length;
+there the suffixes that begin up to fifteen words earlier are sorted and compared
+by all of their 50 words.  So a passage is found in whatever surroundings its parts
+stand elsewhere.  Sorting includes the document, which splits a passage that stands
+in very many."""
 
 from __future__ import annotations
 
@@ -16,25 +20,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.llm import texts as tx
-from casewatch.llm.sorted_files import SortedFiles, even_starts
-from casewatch.llm.staging import row_key
-from casewatch.staging import new_folder, staged
+from casewatch.llm.staging import row_key, shuffled_join
+from casewatch.staging import staged
 
 PASSAGE_WORDS = 50
 SLICE_BYTES = 4 << 20  # of text worked on at once
-BUCKET_KEYS = 250_000  # in a file, about
 _WINDOW = 16  # places of which one is selected
 _GRAM_WORDS = 10
 _HEAD_WORDS = PASSAGE_WORDS - _WINDOW + 1
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_NAMED, _UNNAMED = 1, 2  # whether a first place's document has an id; 0 is no place
 
-_PASSAGES = "doc_id long, row_key long, passages array<struct<start: int, end: int>>, sources array<long>"
-_PASSAGE_LIST = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+# A suffix: hashes of its head and of the words around, its document, and the words compared.
+_SUFFIX = pa.schema([("head", pa.int64()), ("around", pa.int64()), ("doc_id", pa.int64()), ("row_key", pa.int64()), ("place", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
+_SUFFIX_COLUMNS = "head long, around long, doc_id long, row_key long, place int, start int, end int"
+
+# What comparing neighbours says of a suffix.
+_LATER = 1  # an earlier one is equal; source is the document of the first
+_OPEN = 2  # equal to the first of its partition, which an earlier partition may hold as well
+_EDGE = 3  # the first of those equal to the first or last of a partition
+_HEAD_ONLY = 4  # the first of its kind, beside one with the same head and other words around
 
 
 def _sliding(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
@@ -68,68 +76,129 @@ def _runs_at(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     return tx.mix(runs).view(np.int64)
 
 
-def _heads(texts: pa.Array) -> tuple[tx.Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of a slice and their hashes, the selected ones, and their heads."""
+def _hashed(texts: pa.Array) -> tuple[tx.Words, np.ndarray]:
     data, offsets = tx.raw_bytes(texts)
     words = tx.find_words(data, offsets)
-    hashes = tx.hash_spans(data, words.start, words.end)
-    at = _places(words, hashes)
-    return words, hashes, at, _runs_at(hashes, at, _HEAD_WORDS)
-
-
-def _runs(texts: pa.Array, shared: SortedFiles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of ``PASSAGE_WORDS`` words of a slice that hold a shared head: their
-    texts, first words and hashes, in order of the text."""
-    words, hashes, at, heads = _heads(texts)
-    distinct, which = np.unique(heads, return_inverse=True)
-    at = at[shared.find(distinct)["n"][which] > 0]
-    start = np.unique(at[:, None] - np.arange(_WINDOW))
-    start = start[(start >= 0) & (start + PASSAGE_WORDS <= len(words))]
-    text = words.text
-    start = start[text[start] == text[start + PASSAGE_WORDS - 1]]
-    return text[start], start - words.first[text[start]], _runs_at(hashes, start, PASSAGE_WORDS)
-
-
-def _shared_heads(rows: DataFrame) -> SortedFiles:
-    """The heads that stand in the corpus more than once."""
-
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in tx.slices(batch["text"], SLICE_BYTES):
-                keys, counts = np.unique(_heads(part)[3], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
-
-    counted = rows.select("text").mapInArrow(heads, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return _stored(staged(counted.where("n > 1"), "heads"), "shared", ("n",))
-
-
-def _first_places(rows: DataFrame, shared: SortedFiles) -> SortedFiles:
-    """Where each run that stands in the corpus more than once stands first."""
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for part in tx.slices(batch["text"], SLICE_BYTES):
-                ids, keys = batch["doc_id"].slice(done, len(part)), batch["row_key"].slice(done, len(part)).to_numpy()
-                done += len(part)
-                text, start, runs = _runs(part, shared)
-                named = np.where(ids.is_null().to_numpy(zero_copy_only=False), _UNNAMED, _NAMED)[text]
-                doc, key = ids.fill_null(0).to_numpy()[text], keys[text]
-                order = np.lexsort((start, key, doc, named, runs))
-                _, first, counts = np.unique(runs[order], return_index=True, return_counts=True)
-                first = order[first]
-                columns = [runs[first], named[first], doc[first], key[first], start[first], counts]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "named", "doc_id", "row_key", "start", "n"])
-
-    found = rows.mapInArrow(places, "key long, named long, doc_id long, row_key long, start long, n long")
-    first = found.groupBy("key").agg(F.min(F.struct("named", "doc_id", "row_key", "start")).alias("first"), F.sum("n").alias("n"))
-    return _stored(staged(first.where("n > 1").select("key", "first.*"), "first"), "places", ("named", "doc_id", "row_key", "start"))
-
-
-def _stored(table: DataFrame, purpose: str, columns: tuple[str, ...]) -> SortedFiles:
-    files = SortedFiles(new_folder(table.sparkSession, purpose), columns, even_starts(table.count(), -(1 << 63), 1 << 63, BUCKET_KEYS))
-    files.write(files.bucketed(table).repartition("bucket").select("bucket", "key", *columns)).groupBy().count().collect()
-    return files
+    return words, tx.hash_spans(data, words.start, words.end)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of the batches with their texts, nulls as empty ones."""
+    for batch in batches:
+        done = 0
+        for part in tx.slices(batch["text"], SLICE_BYTES):
+            yield batch.slice(done, len(part)), part
+            done += len(part)
+
+
+def _suffixes(rows: pa.RecordBatch, text: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """``columns`` are those of the schema but for the document, which ``text`` numbers."""
+    head, around, *places = columns
+    text = pa.array(text)
+    return pa.RecordBatch.from_arrays([pa.array(head), pa.array(around), rows["doc_id"].take(text), rows["row_key"].take(text), *(pa.array(p, pa.int32()) for p in places)], schema=_SUFFIX)
+
+
+def _retained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The suffixes at selected places, with up to 15 words before and after the head."""
+    for rows, texts in _parts(batches):
+        words, hashes = _hashed(texts)
+        at = _places(words, hashes)
+        text = words.text[at]
+        low, high = np.maximum(at - _WINDOW + 1, words.first[text]), np.minimum(at + PASSAGE_WORDS, words.first[text + 1])
+        whole = high - low >= PASSAGE_WORDS
+        at, text, low, high = at[whole], text[whole], low[whole], high[whole]
+        around = np.zeros(len(at), np.uint64)
+        for k in [*range(1 - _WINDOW, 0), *range(_HEAD_WORDS, PASSAGE_WORDS)]:
+            inside = (at + k >= low) & (at + k < high)
+            around = around * _SPREAD + np.where(inside, hashes[np.where(inside, at + k, 0)], np.uint64(0))
+        first = words.first[text]
+        yield _suffixes(rows, text, [_runs_at(hashes, at, _HEAD_WORDS), tx.mix(around).view(np.int64), at - first, low - first, high - first])
+
+
+def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The suffixes that hold the heads at ``places`` within their first 50 words."""
+    for rows, texts in _parts(batches):
+        words, hashes = _hashed(texts)
+        places = rows["places"]
+        text = np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy())
+        at = words.first[text] + places.flatten().to_numpy()
+        start = np.unique(at[:, None] - np.arange(_WINDOW))
+        start = start[(start >= 0) & (start + PASSAGE_WORDS <= len(words))]
+        text = words.text[start]
+        whole = text == words.text[start + PASSAGE_WORDS - 1]
+        start, text = start[whole], text[whole]
+        place = start - words.first[text]
+        yield _suffixes(rows, text, [_runs_at(hashes, start, PASSAGE_WORDS), np.zeros(len(start), np.int64), place, place, place + PASSAGE_WORDS])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each of some sorted suffixes with its neighbours.  Only the first of
+    those equal to the last one is held from batch to batch."""
+    first, opening = None, True
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if first is None else pa.concat_batches([first, batch])
+        head, around, key, place = (rows[name].to_numpy() for name in ("head", "around", "row_key", "place"))
+        number = np.arange(len(rows))
+        same = np.zeros(len(rows), bool)
+        same[1:] = (head[1:] == head[:-1]) & (around[1:] == around[:-1])
+        again = same.copy()  # the very same place, of a repeated row
+        again[1:] &= (key[1:] == key[:-1]) & (place[1:] == place[:-1])
+        firsts = np.maximum.accumulate(np.where(same, 0, number))
+        new = ~again & (number >= len(rows) - len(batch))
+        in_open = (firsts == 0) & opening
+        later = new & ~in_open & ((key != key[firsts]) | (place != place[firsts]))
+        yield _judged(rows, np.flatnonzero(later), _LATER, firsts)
+        yield _judged(rows, np.flatnonzero(new & in_open), _OPEN, firsts)
+
+        # A group's head is shared if the next or the last group has it.  At the ends
+        # of what is at hand that is not known, and taken to be so.
+        groups = np.flatnonzero(~same)
+        alike = head[groups][1:] == head[groups][:-1]
+        shared = np.append(alike, True) | np.insert(alike, 0, first is None)
+        yield _judged(rows, groups[shared & new[groups]], _HEAD_ONLY, firsts)
+        if first is None:
+            yield _judged(rows, groups[:1], _EDGE, firsts)
+        opening = opening and len(groups) == 1
+        first = rows.slice(groups[-1], 1)
+    if first is not None:
+        yield _judged(first, np.zeros(1, np.int64), _EDGE, np.zeros(1, np.int64))
+
+
+def _judged(rows: pa.RecordBatch, chosen: np.ndarray, verdict: int, firsts: np.ndarray) -> pa.RecordBatch:
+    found = rows.take(pa.array(chosen))
+    source = rows["doc_id"].take(pa.array(firsts[chosen]))
+    return pa.RecordBatch.from_arrays([*found.columns, source, pa.array(np.full(len(chosen), verdict, np.int32))], [*rows.schema.names, "source", "verdict"])
+
+
+def _compared(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The suffixes equal to an earlier one, and the first ones of their kind that
+    share no more than the head with a neighbour."""
+    order = ["head", "around", F.asc_nulls_last("doc_id"), "row_key", "place"]
+    judged = staged(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, f"{_SUFFIX_COLUMNS}, source long, verdict int"), "suffixes")
+    # Two rows a partition, so small enough to be sent to all tasks.
+    edges = judged.where(F.col("verdict") == _EDGE).groupBy("head", "around")
+    edges = edges.agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "place")).alias("first"))
+    opened = judged.where(F.col("verdict") == _OPEN).join(F.broadcast(edges), ["head", "around"])
+    opened = opened.where((F.col("first.row_key") != F.col("row_key")) | (F.col("first.place") != F.col("place"))).withColumn("source", F.col("first.doc_id"))
+    columns = ["doc_id", "row_key", "start", "end", "source"]
+    later = judged.where(F.col("verdict") == _LATER).select(columns).union(opened.select(columns))
+    return later, judged.where(F.col("verdict") == _HEAD_ONLY).select("row_key", "place")
+
+
+def _joined(found: DataFrame) -> DataFrame:
+    """Per document its matches, those that overlap or touch as one passage."""
+    in_text = Window.partitionBy("row_key").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    begins = (F.col("start") > F.coalesce("reached", F.lit(-1))).cast("int")
+    numbered = found.withColumn("reached", reached).withColumn("passage", F.sum(begins).over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    passages = numbered.groupBy("row_key", "passage").agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("source").alias("sources"))
+    return passages.groupBy("row_key").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("passages"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("sources"),
+    ).select("doc_id", "row_key", "passages", "sources")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -138,35 +207,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns a row per document that has any: ``doc_id``, ``row_key``, the
     ``passages`` in order (first word, from 0, and the word after the last) and the
-    ids of the documents where their parts stand first, ``sources``.  Passages that
-    overlap or touch are one.  Rows alike in id and text are one document; null and
-    short texts have no passages."""
+    ids of earlier documents that hold parts of them, ``sources``: for each part
+    compared, the first that has it.  Passages that overlap or touch are one.  Rows
+    alike in id and text are one document; null and short texts have no passages."""
     rows = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text")
-    shared = _shared_heads(rows)
-    places = _first_places(rows, shared)
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for part in tx.slices(batch["text"], SLICE_BYTES):
-                ids, keys = batch["doc_id"].slice(done, len(part)), batch["row_key"].slice(done, len(part))
-                done += len(part)
-                text, start, runs = _runs(part, shared)
-                distinct, which = np.unique(runs, return_inverse=True)
-                first = {name: values[which] for name, values in places.find(distinct).items()}
-                later = (first["named"] > 0) & ((first["row_key"] != keys.to_numpy()[text]) | (first["start"] != start))
-                text, start, named, source = text[later], start[later], first["named"][later] == _NAMED, first["doc_id"][later]
-                if not len(text):
-                    continue
-                own, edges = np.unique(text, return_index=True)
-                found, sources = [], []
-                for low, high in zip(edges, [*edges[1:], len(text)], strict=True):
-                    at = start[low:high]
-                    breaks = np.flatnonzero(np.diff(at) > PASSAGE_WORDS)
-                    opens, ends = at[np.concatenate([[0], breaks + 1])], at[np.concatenate([breaks, [-1]])] + PASSAGE_WORDS
-                    found.append([{"start": s, "end": e} for s, e in zip(opens.tolist(), ends.tolist(), strict=True)])
-                    sources.append(np.unique(source[low:high][named[low:high]]))
-                own = pa.array(own, pa.int64())
-                yield pa.RecordBatch.from_arrays([ids.take(own), keys.take(own), pa.array(found, _PASSAGE_LIST), pa.array(sources, pa.list_(pa.int64()))], ["doc_id", "row_key", "passages", "sources"])
-
-    return rows.mapInArrow(passages, _PASSAGES).dropDuplicates(["row_key"])
+    whole, head_only = _compared(rows.mapInArrow(_retained, _SUFFIX_COLUMNS))
+    places = head_only.groupBy("row_key").agg(F.collect_set("place").alias("places"))
+    partly, _ = _compared(shuffled_join(rows, places, "row_key").mapInArrow(_extended, _SUFFIX_COLUMNS))
+    return _joined(whole.union(partly))

@@ -140,18 +140,44 @@ def test_repeated_passages(docs):
     assert suffix_dedup.repeated_passages(docs.limit(0)).isEmpty()
 
 
+def repeated_words(texts: list[list[str]]) -> dict[int, set[int]]:
+    """By comparing all runs of 50 words: the words of each text that stand in an earlier run."""
+    seen, repeated = set(), {}
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            run = tuple(text[at : at + 50])
+            if run in seen:
+                repeated.setdefault(i, set()).update(range(at, at + 50))
+            seen.add(run)
+    return repeated
+
+
 def test_passages_whose_core_has_many_surroundings(spark):
     core, rng = words(30, 40).split(), random.Random(4)
     versions = [words(100 + i, 8).split() + core + words(200 + i, 8).split() for i in range(12)]
     texts = [words(1000 + i, 20).split() + rng.choice(versions) + words(2000 + i, 20).split() for i in range(80)]
-    first, expected = {}, {}
-    for doc_id, text in enumerate(texts):
-        for at in range(len(text) - 49):
-            if first.setdefault(tuple(text[at : at + 50]), doc_id) != doc_id:
-                expected.setdefault(doc_id, set()).update(range(at, at + 50))
     rows = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
     found = suffix_dedup.repeated_passages(rows.repartition(3)).collect()
-    assert {row.doc_id: {i for p in row.passages for i in range(*p)} for row in found} == expected
+    assert {row.doc_id: {i for p in row.passages for i in range(*p)} for row in found} == repeated_words(texts)
+
+
+def test_a_passage_that_fills_many_partitions(spark):
+    """Equal suffixes are compared across the ends of partitions and batches."""
+    passage = words(50, 70)
+    texts = [passage if i % 3 else f"{words(300 + i, 20)} {passage} {words(600 + i, 20)}" for i in range(90)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = {row.doc_id: row for row in suffix_dedup.repeated_passages(rows).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 89
+    assert {i: {at for p in row.passages for at in range(*p)} for i, row in found.items()} == repeated_words([text.split() for text in texts])
+    assert all(row.sources[0] in (0, 1) for row in found.values())
 
 
 def test_piece_counts_equal_greedy_splitting(spark, docs, tmp_path):
