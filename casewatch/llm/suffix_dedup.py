@@ -39,9 +39,8 @@ _SUFFIX = pa.schema([("head", pa.int64()), ("around", pa.int64()), ("doc_id", pa
 _SUFFIX_COLUMNS = "head long, around long, doc_id long, row_key long, place int, start int, end int"
 
 # What comparing neighbours says of a suffix.
-_LATER = 1  # an earlier one is equal; source is the document of the first
-_OPEN = 2  # equal to the first of its partition, which an earlier partition may hold as well
-_EDGE = 3  # the first of those equal to the first or last of a partition
+_LATER = 1  # equal to the one before it, which is of the document source
+_FIRST, _LAST = 2, 3  # of its partition; whether the first is later shows only beside the last one before
 _HEAD_ONLY = 4  # the first of its kind, beside one with the same head and other words around
 
 
@@ -132,59 +131,49 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each of some sorted suffixes with its neighbours.  Only the first of
-    those equal to the last one is held from batch to batch."""
-    first, opening = None, True
+    """Compare each of some sorted suffixes with its neighbours.  Only the last one is
+    held from batch to batch."""
+    last = None
     for batch in batches:
         if not len(batch):
             continue
-        rows = batch if first is None else pa.concat_batches([first, batch])
+        rows = batch if last is None else pa.concat_batches([last, batch])
         head, around, key, place = (rows[name].to_numpy() for name in ("head", "around", "row_key", "place"))
-        number = np.arange(len(rows))
-        same = np.zeros(len(rows), bool)
-        same[1:] = (head[1:] == head[:-1]) & (around[1:] == around[:-1])
-        again = same.copy()  # the very same place, of a repeated row
-        again[1:] &= (key[1:] == key[:-1]) & (place[1:] == place[:-1])
-        firsts = np.maximum.accumulate(np.where(same, 0, number))
-        new = ~again & (number >= len(rows) - len(batch))
-        in_open = (firsts == 0) & opening
-        later = new & ~in_open & ((key != key[firsts]) | (place != place[firsts]))
-        yield _judged(rows, np.flatnonzero(later), _LATER, firsts)
-        yield _judged(rows, np.flatnonzero(new & in_open), _OPEN, firsts)
-
-        # A group's head is shared if the next or the last group has it.  At the ends
-        # of what is at hand that is not known, and taken to be so.
-        groups = np.flatnonzero(~same)
-        alike = head[groups][1:] == head[groups][:-1]
-        shared = np.append(alike, True) | np.insert(alike, 0, first is None)
-        yield _judged(rows, groups[shared & new[groups]], _HEAD_ONLY, firsts)
-        if first is None:
-            yield _judged(rows, groups[:1], _EDGE, firsts)
-        opening = opening and len(groups) == 1
-        first = rows.slice(groups[-1], 1)
-    if first is not None:
-        yield _judged(first, np.zeros(1, np.int64), _EDGE, np.zeros(1, np.int64))
-
-
-def _judged(rows: pa.RecordBatch, chosen: np.ndarray, verdict: int, firsts: np.ndarray) -> pa.RecordBatch:
-    found = rows.take(pa.array(chosen))
-    source = rows["doc_id"].take(pa.array(firsts[chosen]))
+        same = (head[1:] == head[:-1]) & (around[1:] == around[:-1])
+        again = same & (key[1:] == key[:-1]) & (place[1:] == place[:-1])  # the very same place, of a repeated row
+        yield _judged(rows, np.flatnonzero(same & ~again) + 1, _LATER)
+        if last is None:
+            yield _judged(rows, np.zeros(1, np.int64), _FIRST)
+
+        # A kind's head is shared if the next or the last kind has it.  At the ends of
+        # what is at hand that is not known, and taken to be so.
+        kinds = np.insert(np.flatnonzero(~same) + 1, 0, 0)
+        alike = head[kinds][1:] == head[kinds][:-1]
+        shared = kinds[np.append(alike, True) | np.insert(alike, 0, last is None)]
+        yield _judged(rows, shared[shared >= len(rows) - len(batch)], _HEAD_ONLY)
+        last = rows.slice(len(rows) - 1)
+    if last is not None:
+        yield _judged(last, np.zeros(1, np.int64), _LAST)
+
+
+def _judged(rows: pa.RecordBatch, chosen: np.ndarray, verdict: int) -> pa.RecordBatch:
+    """The ``chosen`` rows, and the documents of those before them."""
+    found, source = rows.take(pa.array(chosen)), rows["doc_id"].take(pa.array(np.maximum(chosen - 1, 0)))
     return pa.RecordBatch.from_arrays([*found.columns, source, pa.array(np.full(len(chosen), verdict, np.int32))], [*rows.schema.names, "source", "verdict"])
 
 
 def _compared(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The suffixes equal to an earlier one, and the first ones of their kind that
+    """The suffixes equal to the one before them, and the first ones of their kind that
     share no more than the head with a neighbour."""
     order = ["head", "around", F.asc_nulls_last("doc_id"), "row_key", "place"]
     judged = staged(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, f"{_SUFFIX_COLUMNS}, source long, verdict int"), "suffixes")
-    # Two rows a partition, so small enough to be sent to all tasks.
-    edges = judged.where(F.col("verdict") == _EDGE).groupBy("head", "around")
-    edges = edges.agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "place")).alias("first"))
-    opened = judged.where(F.col("verdict") == _OPEN).join(F.broadcast(edges), ["head", "around"])
-    opened = opened.where((F.col("first.row_key") != F.col("row_key")) | (F.col("first.place") != F.col("place"))).withColumn("source", F.col("first.doc_id"))
-    columns = ["doc_id", "row_key", "start", "end", "source"]
-    later = judged.where(F.col("verdict") == _LATER).select(columns).union(opened.select(columns))
-    return later, judged.where(F.col("verdict") == _HEAD_ONLY).select("row_key", "place")
+    verdict, columns = F.col("verdict"), ["doc_id", "row_key", "start", "end", "source"]
+    # Two rows a partition; of a partition with one row, they are the same place.
+    ends = judged.where(verdict.isin(_FIRST, _LAST)).groupBy(*suffixes.columns).agg(F.min("verdict").alias("verdict"))
+    in_kind = Window.partitionBy("head", "around").orderBy(*order[2:])
+    ends = ends.withColumn("source", F.lag("doc_id").over(in_kind)).withColumn("number", F.row_number().over(in_kind))
+    later = judged.where(verdict == _LATER).select(columns).union(ends.where((verdict == _FIRST) & (F.col("number") > 1)).select(columns))
+    return later, judged.where(verdict == _HEAD_ONLY).select("row_key", "place")
 
 
 def _joined(found: DataFrame) -> DataFrame:
@@ -207,9 +196,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns a row per document that has any: ``doc_id``, ``row_key``, the
     ``passages`` in order (first word, from 0, and the word after the last) and the
-    ids of earlier documents that hold parts of them, ``sources``: for each part
-    compared, the first that has it.  Passages that overlap or touch are one.  Rows
-    alike in id and text are one document; null and short texts have no passages."""
+    ids of documents that hold parts of them, ``sources``: for each part compared, the
+    last one before that has it.  Passages that overlap or touch are one.  Rows alike
+    in id and text are one document; null and short texts have no passages."""
     rows = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text")
     whole, head_only = _compared(rows.mapInArrow(_retained, _SUFFIX_COLUMNS))
     places = head_only.groupBy("row_key").agg(F.collect_set("place").alias("places"))

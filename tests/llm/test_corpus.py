@@ -177,7 +177,7 @@ def test_a_passage_that_fills_many_partitions(spark):
             spark.conf.set(name, value)
     assert len(found) == 89
     assert {i: {at for p in row.passages for at in range(*p)} for i, row in found.items()} == repeated_words([text.split() for text in texts])
-    assert all(row.sources[0] in (0, 1) for row in found.values())
+    assert all(row.sources and row.sources[-1] < i for i, row in found.items())
 
 
 def test_piece_counts_equal_greedy_splitting(spark, docs, tmp_path):
