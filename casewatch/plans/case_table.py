@@ -208,10 +208,10 @@ FROM f ORDER BY date
 def top_states_latest_month(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` states with most cases in the latest month that has cases."""
     df = cases(spark, data_dir).select("state", month_start("notified_on").alias("month"))
-    latest = df.agg(F.max("month").alias("month"))
-    # ``latest`` is a one-row aggregate; the join is a broadcast of one row.
-    in_month = df.join(F.broadcast(latest), "month").where(F.col("state").isNotNull())
-    counts = in_month.groupBy("state", "month").agg(F.count(F.lit(1)).alias("cases"))
+    monthly = df.groupBy("state", "month").agg(F.count(F.lit(1)).alias("cases"))
+    # The window sees a row per state and month, not the cases.
+    latest = monthly.withColumn("latest", F.max("month").over(Window.partitionBy()))
+    counts = latest.where((F.col("month") == F.col("latest")) & F.col("state").isNotNull())
     ranked = counts.orderBy(F.col("cases").desc(), F.col("state").asc()).limit(n)
     w = Window.orderBy(F.col("cases").desc(), F.col("state").asc())
     return ranked.select(F.row_number().over(w).alias("rank"), "state", "month", "cases")
@@ -337,17 +337,20 @@ def daily_summary(df: DataFrame) -> DataFrame:
 def headline_from_summary(summary: DataFrame) -> DataFrame:
     """Headline metrics from a daily summary (rows may repeat a date: they are summed)."""
     per_date = summary.groupBy("date").agg(*[F.sum(c).alias(c) for c in ("cases", "deaths", "icu_cases", "vaccinated")])
-    dated = per_date.where(F.col("date").isNotNull() & (F.col("cases") > 0)).select("date", "cases")
-    growth = S.growth_latest_dates(dated, "date", "cases", 7).select("growth_percent")
-    totals = per_date.agg(
+    dated = F.col("date").isNotNull() & (F.col("cases") > 0)
+    # The window sees a row per date, those with cases first.
+    latest_first = Window.orderBy(dated.desc(), F.col("date").desc())
+    ranked = per_date.withColumn("rank", F.when(dated, F.row_number().over(latest_first)))
+    totals = ranked.agg(
+        F.sum(F.when(F.col("rank") <= 7, F.col("cases"))).alias("latest7"),
+        F.when(F.max("rank") >= 14, F.sum(F.when(F.col("rank").between(8, 14), F.col("cases")))).alias("previous7"),
         F.coalesce(F.sum("cases"), F.lit(0)).cast("bigint").alias("total"),
         F.coalesce(F.sum("deaths"), F.lit(0)).cast("bigint").alias("deaths"),
         F.coalesce(F.sum("icu_cases"), F.lit(0)).cast("bigint").alias("icu_cases"),
         F.coalesce(F.sum("vaccinated"), F.lit(0)).cast("bigint").alias("vaccinated"),
     )
-    # Both sides are single-row aggregates.
-    return growth.crossJoin(totals).select(
-        "growth_percent",
+    return totals.select(
+        guarded_percent(F.col("latest7") - F.col("previous7"), F.col("previous7")).alias("growth_percent"),
         guarded_percent("deaths", "total").alias("mortality_percent"),
         guarded_percent("icu_cases", "total").alias("icu_percent"),
         guarded_percent("vaccinated", "total").alias("vaccination_percent"),
