@@ -73,7 +73,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     differing = F.col("a").bitwiseXOR(F.col("b"))
     # Equal segments meet under every blanked bit, and count under the first alone.
     met_first = F.col("blank").isin([part[0] for part in segments]) | F.expr("shiftrightunsigned(a ^ b, blank) & 1 = 1")
-    return a.join(b, ["blank", "rest"]).where((F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits) & met_first).select("a", "b")
+    # The copies look small before each is written out 64 times, so the join is not left to be planned by their size.
+    return shuffled_join(a, b, ["blank", "rest"]).where((F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits) & met_first).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def shuffled_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def shuffled_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """A join for two sides that both grow with the corpus.  It is shuffled at any
     size, so a run on a part of the corpus shows what the whole will cost, and
     adaptive execution can split a frequent key."""

@@ -17,6 +17,7 @@ import corpus_pipeline
 from casewatch.llm import byte_bpe, decontamination, jobs, kneser_ney, line_dedup, main_text, quality, simhash, suffix_dedup, token_counts, web_archives
 from casewatch.llm.components import components
 from casewatch.llm.sorted_files import SortedFiles, even_starts
+from casewatch.staging import staged
 
 SCHEMA = "doc_id long, text string, row_key string, found int, n_chars long"
 
@@ -110,6 +111,14 @@ def test_near_duplicates(spark, docs):
     assert simhash.near_duplicates(docs.limit(0), 3, 3).isEmpty()
 
 
+def test_fingerprint_variants_are_not_broadcast(spark):
+    """Stored fingerprints look small, but have 64 variants each to be joined."""
+    stored = staged(spark.createDataFrame([(v,) for v in (0, 1, 3, 2**40)], "fingerprint long"), "fingerprints")
+    links = simhash.fingerprint_links(stored, 1)
+    assert sorted(map(tuple, links.collect())) == [(0, 1), (0, 2**40), (1, 3)]
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40)], "a long, b long")
     assert {row.node: row.label for row in components(links).collect()} == {i: 0 for i in range(21)} | {40: 40, 50: 40}
