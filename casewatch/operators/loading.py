@@ -41,6 +41,7 @@ LOAD_COLUMN = "load"
 YEAR_COLUMN = "notified_year"
 VERSIONS = "_versions"  # hidden from readers of the folder above
 PROVENANCE_SCHEMA = "src_file STRING, src_line BIGINT"
+FEW_IDS = 500_000  # incoming ids that the driver and every task can hold
 
 
 def new_load_id() -> str:
@@ -173,19 +174,20 @@ def _filed(rows: DataFrame) -> DataFrame:
     return out.hint("rebalance", F.col(YEAR_COLUMN)).sortWithinPartitions(YEAR_COLUMN, "notified_on")
 
 
-def new_cases(incoming: DataFrame, stored: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+def new_cases(incoming: DataFrame, stored: DataFrame, ids: DataFrame | None = None, few: bool = False) -> DataFrame:
     """Incoming rows whose case_id the stored table does not hold.
 
     A left anti-join can only broadcast its right (stored) side, so a large
     table would be shuffled in full on every load.  Instead the stored ids are
-    first reduced to those that also arrive (a semi-join whose incoming side
-    adaptive execution broadcasts when its runtime size allows, leaving the
-    stored side a plain scan), and the anti-join runs against that small set.
-    With a large incoming side both joins fall back to shuffle joins.
+    first reduced to those that also arrive, and the anti-join runs against that
+    smaller set.  If the incoming ids are ``few``, every task gets them all and
+    the stored table is only scanned; otherwise its ids are shuffled.  Spark is
+    not left to choose: it takes ids for small beside the wide rows they come
+    from, and would gather any number of them in the driver.
     ``ids`` may supply the incoming ids from a cheaper plan than ``incoming``."""
     ids = incoming.select("case_id") if ids is None else ids.select("case_id")
-    already = stored.select("case_id").join(ids, "case_id", "left_semi")
-    return incoming.join(already, "case_id", "left_anti")
+    already = stored.select("case_id").join(ids.hint("broadcast" if few else "merge"), "case_id", "left_semi")
+    return incoming.join(already.hint("merge"), "case_id", "left_anti")
 
 
 @dataclass
@@ -250,7 +252,8 @@ def load_raw_rows(
     valid, rejected, skipped = stage_rows(raw, stage_dir, skip_col)
     firsts = decode_prepared(first_per_key(valid), keep_order=True)
     # Incoming ids by a hash aggregate of the staged rows, not by re-running the window.
-    fresh = new_cases(firsts, table.read(exclude_load=load_id), ids=valid.select("case_id").distinct())
+    ids = valid.select("case_id").distinct()
+    fresh = new_cases(firsts, table.read(exclude_load=load_id), ids, few=valid.count() <= FEW_IDS)
     appended = table.write_load(fresh, load_id)
     audit = load_audit(valid, rejected, table.read_load(load_id, provenance=True), file_col)
     return LoadResult(load_id, appended, audit, rejected, skipped, stage_dir)

@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from casewatch.operators.loading import CaseTable, load_raw_rows
+from casewatch.operators.loading import CaseTable, load_raw_rows, new_cases
 from casewatch.plans import loading as L
 from casewatch.sources.tables import read_table, table_path
+from casewatch.staging import staged
 from tests.oracle import assert_same
 
 
@@ -33,6 +34,15 @@ def test_rerun_of_same_load_id_is_idempotent(spark, small_dir, tmp_work):
     assert sum(r.raw_rows for r in audit.values()) == raw.count()
 
 
+def test_ids_are_broadcast_only_if_known_to_be_few(spark):
+    incoming, stored = (staged(spark.createDataFrame([(i, "x") for i in ids], "case_id long, state string"), "ids") for ids in ([1, 2, 3, 4], [2, 2, 4, 5]))
+    for few in (False, True):
+        fresh = new_cases(incoming, stored, incoming.select("case_id").distinct(), few=few)
+        assert sorted(row.case_id for row in fresh.collect()) == [1, 3]
+        assert ("Broadcast" in fresh._jdf.queryExecution().executedPlan().toString()) == few
+    assert "Broadcast" not in new_cases(incoming, stored)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_corrections_overwrite_stored_cases_once(spark, data_root, folder, tmp_work):
     data_dir, root = os.path.join(data_root, folder), os.path.join(tmp_work, "c")
