@@ -4,7 +4,9 @@ Encoding reduces a tree.  A text is halved until its parts are short, the parts
 are encoded, and neighbours are joined: the text around the cut is encoded
 again, in a window that grows on either side until it ends between a visible
 character and white space.  The split pattern never matches across such a
-place, so tokens outside the window can't change.  Decoding concatenates."""
+place, so tokens outside the window can't change.  For the same reason the words
+of many texts can be encoded apart, each distinct one once.  Decoding
+concatenates."""
 
 from __future__ import annotations
 
@@ -29,6 +31,10 @@ _STABLE = re.compile(r"\S(?=[ \t\r\n])")
 # White space too long for the split pattern's matcher, which fails beyond some 900,000 characters.
 _LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
+# The end of a word after which white space may go on.
+_OPEN_END = r"(^|[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}])\z"
+_PART_BYTES = 1 << 23  # of texts whose words are looked up together
+
 
 class BytePairs:
     """Encodes and decodes with one vocabulary of byte strings and their ranks."""
@@ -86,11 +92,40 @@ class BytePairs:
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as little-endian unsigned 32-bit integers in a row."""
-        ids, ends = bytearray(), [0]  # one buffer, so that the ids of a batch are held once
-        for text in texts:
-            ids += self.encode(text.as_py() or "").astype("<u4").tobytes()
-            ends.append(len(ids))
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(ids)])
+        texts = texts.fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        parts, done = [pa.array([], pa.binary())], 0
+        while done < len(texts):
+            size = _PART_BYTES + (ends[done - 1] if done else 0)
+            until = max(done + 1, int(np.searchsorted(ends, size, "right")))
+            parts.append(self._encode_words(texts.slice(done, until - done)))
+            done = until
+        return pa.concat_arrays(parts)
+
+    def _encode_words(self, texts: pa.Array) -> pa.Array:
+        """Like :meth:`encode_all`, but each distinct word is encoded once.  Words are what
+        stands between spaces, and are encoded with the space before them.  Texts where
+        white space stands before a space or at the end are encoded whole."""
+        split = pc.split_pattern(texts, " ")
+        starts = split.offsets.to_numpy().astype(np.int64)
+        starts, words = starts - starts[0], split.flatten().dictionary_encode()
+        chosen, distinct = words.indices.to_numpy().astype(np.int64), words.dictionary
+        open_ended = pc.match_substring_regex(distinct, _OPEN_END).to_numpy(zero_copy_only=False)
+        whole = np.logical_or.reduceat(open_ended[chosen], starts[:-1])
+        # The first word has no space before it; where a text is encoded whole, its ids take that place.
+        leading = pc.if_else(pa.array(whole), texts, distinct.take(pa.array(chosen[starts[:-1]])))
+        firsts = [self.encode(text) for text in leading.to_pylist()]
+        spaced = pc.if_else(pa.array(open_ended), "", pc.binary_join_element_wise("", distinct, " "))
+        ids = self.encode("".join(spaced.to_pylist()))
+        sizes = pc.binary_length(spaced).to_numpy(zero_copy_only=False)
+        word_ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(sizes, dtype=np.int64), "right")
+        ends = np.concatenate([[0], word_ends, len(ids) + np.cumsum([len(first) for first in firsts])]).astype(np.int64) * 4
+        known = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate([ids, *firsts]).astype("<u4"))])
+        chosen[np.repeat(whole, np.diff(starts))] = np.argmax(open_ended)  # a word without ids here
+        chosen[starts[:-1]] = len(distinct) + np.arange(len(texts))
+        joined = known.take(pa.array(chosen))
+        offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset :][starts]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), joined.buffers()[2]])
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each value's ids stand for."""

@@ -96,6 +96,26 @@ def test_each_block_of_items_is_indexed_once(monkeypatch):
     assert len(built) == 5
 
 
+def test_each_distinct_word_is_encoded_once(monkeypatch):
+    with open(jobs.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        pairs = byte_bpe.BytePairs(file.read())
+    rng = random.Random(5)
+    parts = ["a", "b1", "'s", ".", "é", "日", " ", "  ", "\n", "\u3000", "\x1c"]
+    texts = [None, "", " ", "a ", " a", "a \n b", *("".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000))]
+
+    def expected(texts):
+        return [np.array(pairs.coder.encode_ordinary(text or ""), "<u4").tobytes() for text in texts]
+
+    monkeypatch.setattr(byte_bpe, "_PART_BYTES", 5000)
+    assert pairs.encode_all(pa.array(texts)[1:]).to_pylist() == expected(texts[1:])
+    monkeypatch.undo()
+    lengths, encode = [], pairs.encode
+    monkeypatch.setattr(pairs, "encode", lambda text: lengths.append(len(text)) or encode(text))
+    repeated = [f"{i} {words(9, 200)}" for i in range(100)]
+    assert pairs.encode_all(pa.array(repeated)).to_pylist() == expected(repeated)
+    assert sum(lengths) < 20 * len(repeated) + len(repeated[0])
+
+
 def test_near_duplicates(spark, docs):
     rng = random.Random(3)
     values = [rng.getrandbits(64) for _ in range(40)]
