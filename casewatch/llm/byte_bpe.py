@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -33,7 +34,7 @@ _LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\
 
 # The end of a word after which white space may go on.
 _OPEN_END = r"(^|[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}])\z"
-_PART_BYTES = 1 << 23  # of texts whose words are looked up together
+_PART_BYTES = 1 << 22  # of texts whose words are looked up together
 
 
 class BytePairs:
@@ -90,20 +91,26 @@ class BytePairs:
         """How many of the first ids make up ``size`` bytes."""
         return int(np.searchsorted(np.cumsum(self.lengths[ids[:size]]), size)) + 1 if size else 0
 
-    def encode_all(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text as little-endian unsigned 32-bit integers in a row."""
+    def encode_parts(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """Consecutive parts of ``texts``, nulls as empty texts, each with its ids as
+        little-endian unsigned 32-bit integers in a row.  A part can be passed on before
+        the next is encoded, so the ids of a large batch need not be held together."""
         texts = texts.fill_null("")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-        parts, done = [pa.array([], pa.binary())], 0
+        done = 0
         while done < len(texts):
             size = _PART_BYTES + (ends[done - 1] if done else 0)
             until = max(done + 1, int(np.searchsorted(ends, size, "right")))
-            parts.append(self._encode_words(texts.slice(done, until - done)))
+            part = texts.slice(done, until - done)
+            yield part, self._encode_words(part)
             done = until
-        return pa.concat_arrays(parts)
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of all texts in one array."""
+        return pa.concat_arrays([pa.array([], pa.binary()), *(ids for _, ids in self.encode_parts(texts))])
 
     def _encode_words(self, texts: pa.Array) -> pa.Array:
-        """Like :meth:`encode_all`, but each distinct word is encoded once.  Words are what
+        """The ids of each text; each distinct word is encoded once.  Words are what
         stands between spaces, and are encoded with the space before them.  Texts where
         white space stands before a space or at the end are encoded whole."""
         split = pc.split_pattern(texts, " ")
@@ -153,8 +160,10 @@ def encode(spark: SparkSession, text: Column, rank_path: str) -> Column:
     ranks = _ranks(spark, rank_path)
 
     @F.arrow_udf(BinaryType())
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return _byte_pairs(ranks.value).encode_all(texts)
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for _, packed in _byte_pairs(ranks.value).encode_parts(texts):
+                yield packed
 
     # Marked so that several uses of the ids don't each encode the text again.
     return token_ids.asNondeterministic()(text)
@@ -166,12 +175,12 @@ def encode_checked(spark: SparkSession, text: Column, rank_path: str) -> Column:
     ranks = _ranks(spark, rank_path)
 
     @F.arrow_udf(StructType([StructField("token_ids", BinaryType()), StructField("restored", BooleanType())]))
-    def checked(texts: pa.Array) -> pa.Array:
-        pairs = _byte_pairs(ranks.value)
-        packed = pairs.encode_all(texts)
-        step = 256  # texts at once
-        same = [pc.equal(pairs.decode(packed.slice(i, step)), texts.slice(i, step).fill_null("").cast(pa.large_binary())) for i in range(0, len(texts), step)]
-        return pa.StructArray.from_arrays([packed, pa.concat_arrays(same) if same else pa.array([], pa.bool_())], ["token_ids", "restored"])
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pairs, step = _byte_pairs(ranks.value), 256  # texts decoded at once
+        for batch in batches:
+            for texts, packed in pairs.encode_parts(batch):
+                same = [pc.equal(pairs.decode(packed.slice(i, step)), texts.slice(i, step).cast(pa.large_binary())) for i in range(0, len(texts), step)]
+                yield pa.StructArray.from_arrays([packed, pa.concat_arrays(same)], ["token_ids", "restored"])
 
     return checked.asNondeterministic()(text)
 

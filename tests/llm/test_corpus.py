@@ -116,6 +116,21 @@ def test_each_distinct_word_is_encoded_once(monkeypatch):
     assert sum(lengths) < 20 * len(repeated) + len(repeated[0])
 
 
+def test_ids_of_a_large_batch_leave_in_parts(spark, monkeypatch):
+    """A worker passes ids on before it has encoded the whole batch."""
+    functions, arrow_udf = [], byte_bpe.F.arrow_udf
+    monkeypatch.setattr(byte_bpe.F, "arrow_udf", lambda kind: lambda f: functions.append(f) or arrow_udf(kind)(f))
+    monkeypatch.setattr(byte_bpe, "_PART_BYTES", 5000)
+    path = jobs.tokenizer_file("byte_bpe_50k.tiktoken")
+    byte_bpe.encode(spark, F.col("text"), path)
+    byte_bpe.encode_checked(spark, F.col("text"), path)
+    texts = pa.array([words(i, 100) for i in range(50)] + [None, ""])
+    ids, checked = (list(f(iter([texts, texts[:0]]))) for f in functions)
+    assert len(ids) == len(checked) > 5 and max(map(len, ids)) < 20
+    assert pa.concat_arrays(ids) == pa.concat_arrays([part.field("token_ids") for part in checked])
+    assert pa.concat_arrays([part.field("restored") for part in checked]).to_pylist() == [True] * len(texts)
+
+
 def test_near_duplicates(spark, docs):
     rng = random.Random(3)
     values = [rng.getrandbits(64) for _ in range(40)]
