@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.llm.staging import shuffled_join
 from casewatch.staging import staged
 
 
@@ -14,14 +15,15 @@ def components(links: DataFrame) -> DataFrame:
     Each round gives a node the smallest label among its neighbours' and then
     that label's own label, which halves the remaining distance.  Links join a
     plain table of labels, so adaptive execution can split a node with very many
-    links, and labels are reduced before they are shuffled."""
+    links, and labels are reduced before they are shuffled.  Labels grow with the
+    links, so no join sends them through the driver."""
     ends = staged(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     labels = staged(ends.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "labels")
     while True:
-        near = ends.join(labels, ends.b == labels.node).groupBy("a").agg(F.min("label").alias("near"))
-        lowered = labels.join(near, labels.node == near.a).select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        near = shuffled_join(ends, labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
+        lowered = shuffled_join(labels, near, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         onward = labels.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-        following = lowered.join(onward, "label").select("node", "old", F.least("label", "onward").alias("label"))
+        following = shuffled_join(lowered, onward, "label").select("node", "old", F.least("label", "onward").alias("label"))
         following = staged(following, "labels")
         labels = following.select("node", "label")
         if following.where("label != old").isEmpty():

@@ -90,10 +90,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, doc_id:
     marks = staged(marks, "fingerprints")
     document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     copies = staged(marks.groupBy("fingerprint").agg(F.min(document).alias("least")), "copies")
-    labels = components(fingerprint_links(copies, max_bits))
-    linked = copies.join(labels, copies.fingerprint == labels.node)
-    groups = linked.groupBy("label").agg(F.min("least").alias("group"))
-    grouped = labels.join(groups, "label").select(F.col("node").alias("fingerprint"), "group")
+    labels = components(fingerprint_links(copies, max_bits)).withColumnRenamed("node", "fingerprint")
+    groups = shuffled_join(copies, labels, "fingerprint").groupBy("label").agg(F.min("least").alias("group"))
+    grouped = shuffled_join(labels, groups, "label").select("fingerprint", "group")
     resolved = shuffled_join(copies, grouped, "fingerprint", "left").select("fingerprint", F.coalesce("group", "least").alias("group"))
     return shuffled_join(marks, staged(resolved, "groups"), "fingerprint").select(
         "doc_id",

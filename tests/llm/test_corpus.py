@@ -154,6 +154,18 @@ def test_fingerprint_variants_are_not_broadcast(spark):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_linked_documents_are_not_broadcast(spark):
+    """Labels and groups grow with the corpus, so none may go through the driver."""
+    text = words(2, 400)
+    assert 0 < (simhash.text_fingerprint(text, 3) ^ simhash.text_fingerprint(f"{text} end", 3)).bit_count() <= 3
+    docs = spark.createDataFrame([(1, text), (2, f"{text} end"), (3, words(3, 400))], "doc_id long, text string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert sorted(row.doc_id for row in simhash.drop_near_duplicates(docs, 3, 3).collect()) == [1, 3]
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40)], "a long, b long")
     assert {row.node: row.label for row in components(links).collect()} == {i: 0 for i in range(21)} | {40: 40, 50: 40}
